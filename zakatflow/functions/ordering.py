@@ -1,64 +1,166 @@
 """Positions and running sums in a sort order, without funnelling a group into one task.
 
 A window partitioned by a hot key (one unit holding a third of all payments, or
-no key at all) sends the whole group to one task. Here the rows are
-range-partitioned on (group, order) instead, so a large group is split across
-many partitions. Each partition numbers and sums its slice locally; the slice
-totals form a table of at most (partitions + groups) rows whose running totals
-are the offsets added back.
+no key at all) sends the whole group to one task. Here the sort order is cut
+into buckets at boundary keys drawn from a bounded sample, so a large group
+spans many buckets. Each (group, bucket) is numbered and summed on its own;
+the bucket totals form a table of at most (groups + buckets) rows whose running
+totals are added back as offsets.
+
+The bucket of a row is a pure function of its key (a binary search over the
+boundaries), so every evaluation of the plan, including a recomputation after
+a lost executor, puts a row in the same bucket.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
+import functools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Sampled keys per bucket when choosing boundaries.
+SAMPLE_PER_BUCKET = 64
+
+
+def asc(c: Column | str) -> tuple[Column, bool]:
+    """Ascending, NULLs first."""
+    return (F.col(c) if isinstance(c, str) else c, False)
+
+
+def desc(c: Column | str) -> tuple[Column, bool]:
+    """Descending, NULLs last."""
+    return (F.col(c) if isinstance(c, str) else c, True)
+
+
+def sort_columns(order: list[tuple[Column, bool]]) -> list[Column]:
+    """The Spark sort expressions of an order spec."""
+    return [c.desc_nulls_last() if d else c.asc_nulls_first() for c, d in order]
+
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _cmp(a, b, descending: bool) -> int:
+    if a is None or b is None:
+        if a is None and b is None:
+            return 0
+        first = -1 if a is None else 1
+        return -first if descending else first
+    r = (a > b) - (a < b)
+    return -r if descending else r
+
+
+def _literal(v, dtype) -> Column:
+    if isinstance(v, (dt.datetime, dt.date, decimal.Decimal)):
+        return F.lit(str(v)).cast(dtype)
+    return F.lit(v).cast(dtype)
+
+
+def _before(keys, boundary, types) -> Column:
+    """Row key strictly before ``boundary`` in the order (never NULL)."""
+    acc = F.lit(False)
+    for (name, descending), v, dtype in reversed(list(zip(keys, boundary, types))):
+        c = F.col(name)
+        if v is None:
+            lt = c.isNotNull() if descending else F.lit(False)
+            eq = c.isNull()
+        else:
+            lv = _literal(v, dtype)
+            lt = (c.isNotNull() & (c > lv)) if descending else (c.isNull() | (c < lv))
+            eq = c.isNotNull() & (c == lv)
+        acc = lt | (eq & acc)
+    return acc
+
+
+def _bucket(keys, boundaries, types) -> Column:
+    def search(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(~_before(keys, boundaries[mid], types), search(mid + 1, hi)).otherwise(search(lo, mid))
+
+    return search(0, len(boundaries))
+
+
+def _boundaries(work: DataFrame, keys, buckets: int, seed: int) -> list[tuple]:
+    names = [k for k, _ in keys]
+    total = work.select(*names).count()
+    if total == 0 or buckets <= 1:
+        return []
+    target = SAMPLE_PER_BUCKET * buckets
+    fraction = min(1.0, target / total)
+    sample = [tuple(r) for r in work.select(*names).sample(False, fraction, seed).collect()]
+
+    def compare(a, b):
+        for (_, d), x, y in zip(keys, a, b):
+            c = _cmp(x, y, d)
+            if c:
+                return c
+        return 0
+
+    sample.sort(key=functools.cmp_to_key(compare))
+    picked = []
+    for i in range(1, buckets):
+        b = sample[len(sample) * i // buckets] if sample else None
+        if b is not None and (not picked or compare(picked[-1], b) < 0):
+            picked.append(b)
+    return picked
+
+
 def running(
     df: DataFrame,
     group: list[str],
-    order: list[Column],
+    order: list[tuple[Column, bool]],
     rank: str | None = "rank",
     sums: dict[str, Column] | None = None,
-    partitions: int | None = None,
+    buckets: int | None = None,
+    seed: int = 17,
 ) -> DataFrame:
     """Add ``rank`` (1-based position of the row within its group in ``order``)
     and, for each ``name: expr`` in ``sums``, the inclusive running sum of
     ``expr`` within the group up to and including the row.
 
-    ``order`` must be a total order within the group (end it with a unique key).
-    NULL group values form their own group.
+    ``order`` is a list of :func:`asc` / :func:`desc` items and must be a total
+    order within the group (end it with a unique key). NULL group values form
+    their own group. Drawing the boundaries runs two small jobs (a count and a
+    bounded sample of the key columns).
     """
     sums = sums or {}
-    n = partitions or _partitions(df)
+    n = buckets or _partitions(df)
     cols = df.columns
     work = df
+    keys = [(g, False) for g in group]
+    for i, (c, d) in enumerate(order):
+        work = work.withColumn(f"__k{i}", c)
+        keys.append((f"__k{i}", d))
     for i, (name, expr) in enumerate(sums.items()):
         work = work.withColumn(f"__v{i}", expr)
-    gcols = [F.col(g) for g in group]
-    work = work.repartitionByRange(n, *gcols, *order).withColumn("__part", F.spark_partition_id())
+    types = [work.schema[k].dataType for k, _ in keys]
+    bounds = _boundaries(work, keys, n, seed)
+    work = work.withColumn("__b", _bucket(keys, bounds, types))
 
-    local = Window.partitionBy("__part", *group).orderBy(*order)
+    local_order = sort_columns([(F.col(f"__k{i}"), d) for i, (_, d) in enumerate(order)])
+    local = Window.partitionBy(*group, "__b").orderBy(*local_order)
     upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     numbered = work.withColumn("__n", F.row_number().over(local))
     for i in range(len(sums)):
         numbered = numbered.withColumn(f"__c{i}", F.sum(f"__v{i}").over(upto))
 
-    blocks = work.groupBy("__part", *group).agg(
+    blocks = work.groupBy(*group, "__b").agg(
         F.count(F.lit(1)).alias("__bn"), *[F.sum(f"__v{i}").alias(f"__bs{i}") for i in range(len(sums))]
     )
-    before = Window.partitionBy(*group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*group).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select(
-        "__part",
+        F.col("__b").alias("__ob"),
         *[F.col(g).alias(f"__g{j}") for j, g in enumerate(group)],
         F.coalesce(F.sum("__bn").over(before), F.lit(0)).alias("__on"),
         *[F.sum(f"__bs{i}").over(before).alias(f"__os{i}") for i in range(len(sums))],
     )
-    cond = numbered["__part"] == offsets["__part"]
+    cond = numbered["__b"] == offsets["__ob"]
     for j, g in enumerate(group):
         cond = cond & numbered[g].eqNullSafe(offsets[f"__g{j}"])
     joined = numbered.join(offsets, cond, "inner")
@@ -74,16 +176,18 @@ def running(
     return joined.select(*out)
 
 
-def ranked(df: DataFrame, order: list[Column], rank: str = "rank", group: list[str] | None = None) -> DataFrame:
+def ranked(df: DataFrame, order: list[tuple[Column, bool]], rank: str = "rank",
+           group: list[str] | None = None) -> DataFrame:
     """``rank`` numbering rows from 1 in ``order`` (within ``group`` when given)."""
     return running(df, group or [], order, rank=rank)
 
 
-def top_n(df: DataFrame, order: list[Column], n: int, rank: str = "rank") -> DataFrame:
+def top_n(df: DataFrame, order: list[tuple[Column, bool]], n: int, rank: str = "rank") -> DataFrame:
     """The first ``n`` rows in ``order`` with ``rank`` 1..n.
 
     Each task keeps its own best ``n`` before anything moves, so only
     ``n × tasks`` rows reach the final step.
     """
-    head = df.orderBy(*order).limit(n)
-    return head.withColumn(rank, F.row_number().over(Window.orderBy(*order)).cast("int"))
+    cols = sort_columns(order)
+    head = df.orderBy(*cols).limit(n)
+    return head.withColumn(rank, F.row_number().over(Window.orderBy(*cols)).cast("int"))

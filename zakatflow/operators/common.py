@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.money import payment_value
-from ..functions.ordering import ranked
+from ..functions.ordering import asc, ranked
 
 
 def scalar(df: DataFrame, expr: Column) -> Column:
@@ -43,7 +43,7 @@ def valued_payments(payment: DataFrame, rice_price: int | float) -> DataFrame:
 
 def units_in_code_order(unit: DataFrame, rank: str = "sort_order") -> DataFrame:
     """Units numbered by code compared ignoring case, then id."""
-    return ranked(unit, [F.lower(F.col("code")), F.col("id")], rank=rank).withColumn(
+    return ranked(unit, [asc(F.lower(F.col("code"))), asc("id")], rank=rank).withColumn(
         rank, F.col(rank).cast("int")
     )
 

@@ -23,7 +23,7 @@ from ..functions.money import (
     sum_when,
     surplus,
 )
-from ..functions.ordering import ranked
+from ..functions.ordering import asc, desc, ranked
 from ..functions.text import category_key, category_order, norm_lower
 from ..ledger import Ledger
 from .common import not_cancelled, one_row, payer_names, scalar, units_in_code_order, valued_payments
@@ -430,7 +430,7 @@ def disbursement_by_unit(L: Ledger) -> DataFrame:
         sum0(F.col("cash")).alias("cash"),
     ).withColumn("unit_code", F.coalesce("unit_code", F.lit(NO_UNIT_LABEL)))
     ordered = ranked(
-        g, [F.col("unit_id").isNotNull(), F.col("unit_code"), F.col("unit_id")], rank="sort_order"
+        g, [asc(F.col("unit_id").isNotNull()), asc("unit_code"), asc("unit_id")], rank="sort_order"
     )
     return ordered.select("unit_id", "unit_code", F.col("sort_order").cast("int"), "count", "rice", "cash")
 
@@ -535,7 +535,7 @@ def top_recipients(L: Ledger, n: int = 10) -> DataFrame:
     from ..functions.ordering import top_n
 
     per = _live_per_recipient(L.disbursement).select("recipient_id", "count", "rice", "cash")
-    order = [F.desc("count"), F.desc("cash"), F.desc("rice"), F.asc("recipient_id")]
+    order = [desc("count"), desc("cash"), desc("rice"), asc("recipient_id")]
     head = top_n(per, order, n)
     r = L.recipient.select(F.col("id").alias("r_id"), "name")
     j = head.join(r, head["recipient_id"] == r["r_id"], "left")
@@ -615,7 +615,7 @@ def dashboard_units(L: Ledger, n: int = 10, rice_price: int | float = RICE_PRICE
     """Settlement measures of the first ``n`` units by code (not by size)."""
     from ..functions.ordering import top_n
 
-    head = top_n(L.unit.select("id", "code"), [F.lower(F.col("code")), F.col("id")], n)
+    head = top_n(L.unit.select("id", "code"), [asc(F.lower(F.col("code"))), asc("id")], n)
     chosen = L.payment.join(head.select(F.col("id").alias("unit_id")), "unit_id", "left_semi")
     per = _settlement_per_unit(chosen, rice_price)
     j = head.join(per, head["id"] == per["unit_id"], "left")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from . import reports
+from . import listings, reports
 
 JOBS = {
     name: getattr(reports, name)
@@ -16,3 +16,15 @@ JOBS = {
         "value_payments", "dashboard_units",
     ]
 }
+JOBS.update(
+    {
+        name: getattr(listings, name)
+        for name in [
+            "lookup_by_key", "filter_payments", "selection_totals", "filter_recipients", "filter_staff",
+            "filter_disbursements", "disbursement_summary", "payment_detail", "payment_roster",
+            "donation_ledger", "recipient_directory", "disbursement_detail", "recipient_history",
+            "donation_candidates", "recent_payments", "page_disbursements", "other_disbursements",
+            "list_units", "list_tariffs", "payer_name_preview",
+        ]
+    }
+)
