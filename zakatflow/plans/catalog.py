@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from . import listings, reports
+from . import changes, listings, reports
 
 JOBS = {
     name: getattr(reports, name)
@@ -28,3 +28,4 @@ JOBS.update(
         ]
     }
 )
+JOBS.update({name: getattr(changes, name) for name in ["payment_intake", "payment_amendment", "payment_audit_log"]})
