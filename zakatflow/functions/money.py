@@ -87,4 +87,4 @@ def plain_decimal(text: Column) -> Column:
 
     Exponents, thousands separators and decimal commas are rejected.
     """
-    return F.when(text.rlike(PLAIN_DECIMAL), F.trim(text).try_cast(MONEY))
+    return F.when(text.rlike(PLAIN_DECIMAL), F.regexp_replace(text, r"^\s+|\s+$", "").try_cast(MONEY))

@@ -119,6 +119,7 @@ def running(
     sums: dict[str, Column] | None = None,
     buckets: int | None = None,
     seed: int = 17,
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Add ``rank`` (1-based position of the row within its group in ``order``)
     and, for each ``name: expr`` in ``sums``, the inclusive running sum of
@@ -127,7 +128,10 @@ def running(
     ``order`` is a list of :func:`asc` / :func:`desc` items and must be a total
     order within the group (end it with a unique key). NULL group values form
     their own group. Drawing the boundaries runs two small jobs (a count and a
-    bounded sample of the key columns).
+    bounded sample of the key columns). A caller that knows a balanced bucket
+    of its order (such as ``seq`` cut into equal ranges) passes it as
+    ``bucket``, an integer that never decreases along the order; then nothing
+    is sampled.
     """
     sums = sums or {}
     n = buckets or _partitions(df)
@@ -139,9 +143,11 @@ def running(
         keys.append((f"__k{i}", d))
     for i, (name, expr) in enumerate(sums.items()):
         work = work.withColumn(f"__v{i}", expr)
-    types = [work.schema[k].dataType for k, _ in keys]
-    bounds = _boundaries(work, keys, n, seed)
-    work = work.withColumn("__b", _bucket(keys, bounds, types))
+    if bucket is None:
+        types = [work.schema[k].dataType for k, _ in keys]
+        bounds = _boundaries(work, keys, n, seed)
+        bucket = _bucket(keys, bounds, types)
+    work = work.withColumn("__b", bucket)
 
     local_order = sort_columns([(F.col(f"__k{i}"), d) for i, (_, d) in enumerate(order)])
     local = Window.partitionBy(*group, "__b").orderBy(*local_order)

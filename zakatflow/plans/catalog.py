@@ -28,4 +28,13 @@ JOBS.update(
         ]
     }
 )
-JOBS.update({name: getattr(changes, name) for name in ["payment_intake", "payment_amendment", "payment_audit_log"]})
+JOBS.update(
+    {
+        name: getattr(changes, name)
+        for name in [
+            "payment_intake", "payment_amendment", "payment_audit_log", "disbursement_intake",
+            "stock_after_admission", "disbursement_amendment", "disbursement_status_update",
+            "disbursement_deletion",
+        ]
+    }
+)

@@ -27,3 +27,41 @@ def payment_amendment(spark: SparkSession, root: str) -> DataFrame:
 def payment_audit_log(spark: SparkSession, root: str) -> DataFrame:
     L = load_ledger(spark, root, _INTAKE_TABLES)
     return I.payment_audit_log(L, L.payment_submission)
+
+
+_ADMISSION_TABLES = ("disbursement_request", "recipient", "payment", "disbursement")
+
+
+def disbursement_intake(spark: SparkSession, root: str) -> DataFrame:
+    from ..operators import disbursements as D
+
+    L = load_ledger(spark, root, _ADMISSION_TABLES)
+    return D.disbursement_intake(L, L.disbursement_request).outcomes
+
+
+def stock_after_admission(spark: SparkSession, root: str) -> DataFrame:
+    from ..operators import disbursements as D
+
+    L = load_ledger(spark, root, _ADMISSION_TABLES)
+    return D.stock_after_admission(L, L.disbursement_request)
+
+
+def disbursement_amendment(spark: SparkSession, root: str) -> DataFrame:
+    from ..operators import disbursements as D
+
+    L = load_ledger(spark, root, ("disbursement_request", "disbursement", "recipient"))
+    return D.disbursement_amendment(L, L.disbursement_request)[0]
+
+
+def disbursement_status_update(spark: SparkSession, root: str) -> DataFrame:
+    from ..operators import disbursements as D
+
+    L = load_ledger(spark, root, ("disbursement_request", "disbursement"))
+    return D.disbursement_status_update(L, L.disbursement_request)[0]
+
+
+def disbursement_deletion(spark: SparkSession, root: str) -> DataFrame:
+    from ..operators import disbursements as D
+
+    L = load_ledger(spark, root, ("disbursement_request", "disbursement"))
+    return D.disbursement_deletion(L, L.disbursement_request)[0]
