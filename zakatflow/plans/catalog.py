@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from . import changes, listings, reports
+from . import changes, listings, quality, reports
 
 JOBS = {
     name: getattr(reports, name)
@@ -34,7 +34,17 @@ JOBS.update(
         for name in [
             "payment_intake", "payment_amendment", "payment_audit_log", "disbursement_intake",
             "stock_after_admission", "disbursement_amendment", "disbursement_status_update",
-            "disbursement_deletion",
+            "disbursement_deletion", "reconcile_auto_donations", "donate_change", "batch_change_donation",
+            "overbooked_donations",
+        ]
+    }
+)
+JOBS.update(
+    {
+        name: getattr(quality, name)
+        for name in [
+            "ledger_integrity_check", "key_conflicts", "delete_blockers", "validate_dimensions",
+            "normalize_area_codes", "normalize_phones",
         ]
     }
 )

@@ -65,3 +65,28 @@ def disbursement_deletion(spark: SparkSession, root: str) -> DataFrame:
 
     L = load_ledger(spark, root, ("disbursement_request", "disbursement"))
     return D.disbursement_deletion(L, L.disbursement_request)[0]
+
+
+def reconcile_auto_donations(spark: SparkSession, root: str) -> DataFrame:
+    from ..operators import donations as G
+
+    return G.reconcile_auto_donations(load_ledger(spark, root, ("payment", "donation")))[0]
+
+
+def donate_change(spark: SparkSession, root: str) -> DataFrame:
+    from ..operators import donations as G
+
+    return G.donate_change(load_ledger(spark, root, ("payment", "donation")))[0]
+
+
+def batch_change_donation(spark: SparkSession, root: str) -> DataFrame:
+    from ..operators import donations as G
+
+    L = load_ledger(spark, root, ("donation_request", "payment", "donation"))
+    return G.batch_change_donation(L, L.donation_request).outcomes
+
+
+def overbooked_donations(spark: SparkSession, root: str) -> DataFrame:
+    from ..operators import donations as G
+
+    return G.overbooked_donations(load_ledger(spark, root, ("payment", "tariff", "donation")))
