@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from . import changes, listings, quality, reports
+from . import changes, listings, quality, reports, streams
 
 JOBS = {
     name: getattr(reports, name)
@@ -48,3 +48,9 @@ JOBS.update(
         ]
     }
 )
+JOBS.update(
+    {
+        name: getattr(streams, name)
+        for name in ["live_collection_report", "payment_intake_stream", "disbursement_admission_stream"]
+    }
+)
