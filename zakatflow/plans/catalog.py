@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from . import changes, listings, quality, reports, streams
+from . import changes, listings, maintenance, quality, reports, streams
 
 JOBS = {
     name: getattr(reports, name)
@@ -54,3 +54,4 @@ JOBS.update(
         for name in ["live_collection_report", "payment_intake_stream", "disbursement_admission_stream"]
     }
 )
+JOBS.update({name: getattr(maintenance, name) for name in ["backfill_tariffs", "unit_export", "format_report"]})
