@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 # Sampled keys per bucket when choosing boundaries.
 SAMPLE_PER_BUCKET = 64
+# Up to this many rows (a counted, checked size) one task numbers them with a plain window.
+SMALL_ROWS = 100_000
 
 
 def asc(c: Column | str) -> tuple[Column, bool]:
@@ -86,11 +88,13 @@ def _bucket(keys, boundaries, types) -> Column:
     return search(0, len(boundaries))
 
 
-def _boundaries(work: DataFrame, keys, buckets: int, seed: int) -> list[tuple]:
+def _boundaries(work: DataFrame, keys, buckets: int, seed: int, small_rows: int) -> list[tuple] | None:
+    """Bucket boundaries for ``work`` in key order; None when the rows are few
+    enough for one task."""
     names = [k for k, _ in keys]
     total = work.select(*names).count()
-    if total == 0 or buckets <= 1:
-        return []
+    if total <= small_rows or buckets <= 1:
+        return None
     target = SAMPLE_PER_BUCKET * buckets
     fraction = min(1.0, target / total)
     sample = [tuple(r) for r in work.select(*names).sample(False, fraction, seed).collect()]
@@ -120,6 +124,7 @@ def running(
     buckets: int | None = None,
     seed: int = 17,
     bucket: Column | None = None,
+    small_rows: int = SMALL_ROWS,
 ) -> DataFrame:
     """Add ``rank`` (1-based position of the row within its group in ``order``)
     and, for each ``name: expr`` in ``sums``, the inclusive running sum of
@@ -143,13 +148,15 @@ def running(
         keys.append((f"__k{i}", d))
     for i, (name, expr) in enumerate(sums.items()):
         work = work.withColumn(f"__v{i}", expr)
+    local_order = sort_columns([(F.col(f"__k{i}"), d) for i, (_, d) in enumerate(order)])
     if bucket is None:
         types = [work.schema[k].dataType for k, _ in keys]
-        bounds = _boundaries(work, keys, n, seed)
+        bounds = _boundaries(work, keys, n, seed, small_rows)
+        if bounds is None:
+            return _plain(work, cols, group, local_order, rank, sums)
         bucket = _bucket(keys, bounds, types)
     work = work.withColumn("__b", bucket)
 
-    local_order = sort_columns([(F.col(f"__k{i}"), d) for i, (_, d) in enumerate(order)])
     local = Window.partitionBy(*group, "__b").orderBy(*local_order)
     upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     numbered = work.withColumn("__n", F.row_number().over(local))
@@ -182,6 +189,18 @@ def running(
     return joined.select(*out)
 
 
+def _plain(work: DataFrame, cols, group, local_order, rank, sums) -> DataFrame:
+    """Rank and running sums with one window per group, for a counted small input."""
+    w = Window.partitionBy(*group).orderBy(*local_order)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = [F.col(c) for c in cols]
+    if rank:
+        out.append(F.row_number().over(w).cast("bigint").alias(rank))
+    for i, name in enumerate(sums):
+        out.append(F.sum(f"__v{i}").over(upto).alias(name))
+    return work.select(*out)
+
+
 def ranked(df: DataFrame, order: list[tuple[Column, bool]], rank: str = "rank",
            group: list[str] | None = None) -> DataFrame:
     """``rank`` numbering rows from 1 in ``order`` (within ``group`` when given)."""

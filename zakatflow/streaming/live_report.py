@@ -1,75 +1,63 @@
 """The per-unit collection report kept current while payments stream in.
 
-Payments are keyed by id in Spark's state store (distributed by key, kept in
-the checkpoint). When a payment arrives, its previous version, if any, is
-taken back and the new one added: the stateful step emits signed deltas
-(-old, +new) per unit. Each micro-batch sums its deltas per unit (map-side
-partial aggregation, so a busy unit costs one row per task) and adds them to
-the unit totals of the previous batch, a table with one row per unit.
+A payment id seen again counts once, its last arrival winning, so a new
+version must take back what the previous version added. Each micro-batch:
+
+1. keeps the last arrival per payment id in the batch (``max_by`` over the
+   arrival position: file time, file, row);
+2. looks up the previous version of those ids in the version table, which is
+   partitioned by a hash bucket of the id so the look-up reads only the
+   buckets the batch touches;
+3. sums ``new − old`` per unit (map-side partial aggregation, so a busy unit
+   costs one row per task) and adds it to the unit totals of the previous
+   batch, a table with one row per unit;
+4. appends its versions under its own batch id.
+
+Everything runs in the JVM; replaying a batch overwrites exactly its own outputs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.money import money, zero
 from ..operators.common import units_in_code_order
 from ..schemas import MONEY
 from ..sources.tables import load_ledger
-from .common import latest_before, run_available, state_folder, stream_table, write_batch
+from .common import exists, latest_before, run_available, state_folder, stream_table, write_batch
 
 MEASURES = ["rice_kg", "cash_due", "paid", "change_due"]
+# Hash buckets of the version table; a batch reads only the buckets of its ids.
+VERSION_BUCKETS = 256
+
+
+def _contribution(prefix: str = "") -> list:
+    """A payment's share of its unit's totals."""
+    p = prefix
+    return [
+        F.col(f"{p}unit_id").alias("unit_id"),
+        F.when(F.col(f"{p}kind") == "rice", F.col(f"{p}rice_kg")).alias("rice_kg"),
+        F.when(F.col(f"{p}kind") == "cash", F.col(f"{p}cash_due")).alias("cash_due"),
+        F.col(f"{p}paid").alias("paid"),
+        F.col(f"{p}change_due").alias("change_due"),
+    ]
+
+
+def _signed(df: DataFrame, sign: int) -> DataFrame:
+    return df.select(
+        "unit_id", F.lit(sign).alias("payments"),
+        *[(F.col(m) * sign).alias(m) for m in MEASURES],
+        F.when(F.col("paid").isNotNull(), F.lit(sign)).otherwise(F.lit(0)).alias("paid_n"),
+        F.when(F.col("change_due").isNotNull(), F.lit(sign)).otherwise(F.lit(0)).alias("change_n"),
+    )
 
-_STATE = T.StructType(
-    [T.StructField("unit_id", T.LongType())] + [T.StructField(m, T.StringType()) for m in MEASURES]
-)
-_DELTA = T.StructType(
-    [T.StructField("unit_id", T.LongType()), T.StructField("payments", T.LongType())]
-    + [T.StructField(m, MONEY) for m in MEASURES]
-    + [T.StructField("paid_n", T.LongType()), T.StructField("change_n", T.LongType())]
-)
-
-
-def _contribution(row) -> dict:
-    rice = row["rice_kg"] if row["kind"] == "rice" else None
-    cash = row["cash_due"] if row["kind"] == "cash" else None
-    return {"unit_id": row["unit_id"], "rice_kg": rice, "cash_due": cash, "paid": row["paid"],
-            "change_due": row["change_due"]}
-
-
-def _delta(c: dict, sign: int) -> dict:
-    def signed(v):
-        return None if v is None or pd.isna(v) else Decimal(v) * sign
-
-    return {
-        "unit_id": c["unit_id"], "payments": sign,
-        "rice_kg": signed(c["rice_kg"]), "cash_due": signed(c["cash_due"]),
-        "paid": signed(c["paid"]), "change_due": signed(c["change_due"]),
-        "paid_n": 0 if c["paid"] is None or pd.isna(c["paid"]) else sign,
-        "change_n": 0 if c["change_due"] is None or pd.isna(c["change_due"]) else sign,
-    }
-
-
-def _latest(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    batch = pd.concat(list(pdfs))
-    last = batch.sort_values(["arrival_time", "arrival_file", "arrival_row"]).iloc[-1]
-    rows = []
-    if state.exists:
-        old = dict(zip(["unit_id", *MEASURES], state.get))
-        old = {k: (None if v is None else (v if k == "unit_id" else Decimal(v))) for k, v in old.items()}
-        rows.append(_delta(old, -1))
-    new = _contribution(last)
-    rows.append(_delta(new, 1))
-    state.update(tuple([None if new["unit_id"] is None or pd.isna(new["unit_id"]) else int(new["unit_id"])]
-                       + [None if new[m] is None or pd.isna(new[m]) else str(new[m]) for m in MEASURES]))
-    yield pd.DataFrame(rows, columns=[f.name for f in _DELTA.fields])
+
+def _sum_by_unit(df: DataFrame) -> DataFrame:
+    return df.groupBy("unit_id").agg(
+        F.sum("payments").cast("bigint").alias("payments"), *[money(F.sum(m)).alias(m) for m in MEASURES],
+        F.sum("paid_n").cast("bigint").alias("paid_n"), F.sum("change_n").cast("bigint").alias("change_n"),
+    )
 
 
 def live_collection_report(spark: SparkSession, root: str, source: str | None = None,
@@ -81,33 +69,43 @@ def live_collection_report(spark: SparkSession, root: str, source: str | None =
     L = load_ledger(spark, root, ("unit",))
     pay = stream_table(spark, source, "payment", max_files).select(
         "id", "unit_id", "kind", "rice_kg", "cash_due", "paid", "change_due",
-        F.col("_metadata.file_modification_time").alias("arrival_time"),
-        F.col("_metadata.file_path").alias("arrival_file"),
-        F.col("_metadata.row_index").alias("arrival_row"),
-    )
-    deltas = pay.groupBy("id").applyInPandasWithState(
-        _latest, _DELTA, _STATE, "append", GroupStateTimeout.NoTimeout
+        F.struct(
+            F.col("_metadata.file_modification_time"), F.col("_metadata.file_path"), F.col("_metadata.row_index")
+        ).alias("arrival"),
     )
+    versions_path = f"{folder}/versions"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        d = batch.groupBy("unit_id").agg(
-            F.sum("payments").alias("payments"), *[F.sum(m).alias(m) for m in MEASURES],
-            F.sum("paid_n").alias("paid_n"), F.sum("change_n").alias("change_n"),
-        )
+        latest = batch.groupBy("id").agg(
+            F.max_by(F.struct("unit_id", "kind", "rice_kg", "cash_due", "paid", "change_due"), "arrival").alias("v")
+        ).select("id", "v.*").withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(VERSION_BUCKETS)))
+        new = _signed(latest.select(*_contribution()), 1)
+        deltas = new
+        if exists(spark, versions_path):
+            touched = [r[0] for r in latest.select("bucket").distinct().collect()]
+            history = spark.read.parquet(versions_path).filter(
+                (F.col("batch_id") < batch_id) & F.col("bucket").isin(touched)
+            )
+            previous = history.join(latest.select("id"), "id", "left_semi").groupBy("id").agg(
+                F.max_by(F.struct("unit_id", "kind", "rice_kg", "cash_due", "paid", "change_due"), "batch_id").alias("v")
+            ).select("v.*")
+            deltas = deltas.unionByName(_signed(previous.select(*_contribution()), -1))
+        d = _sum_by_unit(deltas)
         prev = latest_before(spark, folder, "totals", batch_id)
         if prev is not None:
-            d = d.unionByName(prev).groupBy("unit_id").agg(
-                F.sum("payments").alias("payments"), *[F.sum(m).alias(m) for m in MEASURES],
-                F.sum("paid_n").alias("paid_n"), F.sum("change_n").alias("change_n"),
-            )
-        d = d.select("unit_id", F.col("payments").cast("bigint"), *[money(F.col(m)).alias(m) for m in MEASURES],
-                     F.col("paid_n").cast("bigint"), F.col("change_n").cast("bigint"))
+            d = _sum_by_unit(d.unionByName(prev))
         write_batch(d, folder, "totals", batch_id)
+        latest.drop("bucket").withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(VERSION_BUCKETS))).write.mode(
+            "overwrite"
+        ).partitionBy("bucket").parquet(f"{versions_path}/batch_id={batch_id}")
 
-    run_available(deltas, folder, handle)
+    run_available(pay, folder, handle)
     totals = latest_before(spark, folder, "totals", 1 << 62)
     if totals is None:
-        totals = spark.createDataFrame([], _DELTA)
+        totals = spark.createDataFrame(
+            [], "unit_id bigint, payments bigint, rice_kg decimal(18,2), cash_due decimal(18,2), "
+                "paid decimal(18,2), change_due decimal(18,2), paid_n bigint, change_n bigint"
+        )
     units = units_in_code_order(L.unit.select("id", "code"))
     j = units.join(totals, units["id"] == totals["unit_id"], "left")
     return j.select(
