@@ -335,3 +335,24 @@ def audit_rows(audit: DataFrame, audit_table: DataFrame | None) -> DataFrame:
     """Audit rows as stored: ids continue after the largest existing audit id."""
     base = _max_id(audit_table) if audit_table is not None else F.lit(0)
     return audit.select((base + F.col("seq")).alias("id"), *[c for c in audit.columns if c != "seq"])
+
+
+def clean_submissions(submissions: DataFrame) -> DataFrame:
+    """Typed, trimmed submissions, one per seq: ``paid_value`` from the digits
+    of the typed text (display text only: signs and decimal commas are lost),
+    blank optional text as NULL, payer names trimmed, and the payer count."""
+    s = dedupe_requests(submissions)
+    entries = F.transform(
+        F.col("payers"),
+        lambda p: F.struct(
+            trim_ws(p["name"]).alias("name"),
+            F.when(~is_blank(p["lineage"]), trim_ws(p["lineage"])).alias("lineage"),
+            F.when(~is_blank(p["parent_name"]), trim_ws(p["parent_name"])).alias("parent_name"),
+        ),
+    )
+    return s.select(
+        "seq", "requested_at", "id", "unit_id", "tariff_id", "headcount",
+        rupiah_digits(F.col("paid")).alias("paid_value"),
+        F.when(~is_blank(F.col("note")), F.col("note")).alias("note"), "staff_id",
+        entries.alias("payers"), F.size("payers").cast("int").alias("payer_count"),
+    )

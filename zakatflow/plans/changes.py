@@ -90,3 +90,15 @@ def overbooked_donations(spark: SparkSession, root: str) -> DataFrame:
     from ..operators import donations as G
 
     return G.overbooked_donations(load_ledger(spark, root, ("payment", "tariff", "donation")))
+
+
+def clean_submissions(spark: SparkSession, root: str) -> DataFrame:
+    L = load_ledger(spark, root, ("payment_submission",))
+    return I.clean_submissions(L.payment_submission)
+
+
+def proof_file_check(spark: SparkSession, root: str) -> DataFrame:
+    from ..operators import disbursements as D
+
+    L = load_ledger(spark, root, ("disbursement_request",))
+    return D.proof_file_check(L.disbursement_request)

@@ -35,10 +35,14 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files: int | Non
     return reader.parquet(os.path.join(root, name))
 
 
+# Version of the state and output layout; a new layout starts in a new folder.
+STATE_LAYOUT = "v1"
+
+
 def state_folder(spark: SparkSession, job: str, source: str) -> str:
     """The job's folder for one input source, under the shared checkpoint root."""
     key = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:16]
-    return job_folder(spark, job, key)
+    return job_folder(spark, job, STATE_LAYOUT, key)
 
 
 def _fs_path(spark: SparkSession, path: str):
