@@ -19,48 +19,43 @@ VALUE_RULES = {
 }
 
 
-def _count(df: DataFrame) -> Column:
-    return df.select(F.count(F.lit(1))).scalar()
-
-
-def _rows(spark, rows: list[tuple[str, str, Column]]) -> DataFrame:
-    out = None
-    for table, rule, value in rows:
-        one = spark.range(1).select(
-            F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), value.cast("bigint").alias("violations")
-        )
-        out = one if out is None else out.unionByName(one)
-    return out
-
-
 def ledger_integrity_check(L: Ledger) -> DataFrame:
     """Per (table, rule): rows breaking key uniqueness, not-null rules,
-    references and value sets, zero counts included."""
-    spark = L.payment.sparkSession
-    checks: list[tuple[str, str, Column]] = []
+    references and value sets, zero counts included.
+
+    Each table is scanned once: id counts and the parents' id sets are joined
+    on, and one aggregate counts every rule of the table.
+    """
+    out = None
     for t in LEDGER_TABLES:
         df = L[t]
-        dup = df.groupBy("id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
-        checks.append((t, "duplicate_id", F.coalesce(dup.select(F.sum("n")).scalar(), F.lit(0))))
+        copies = df.groupBy("id").agg(F.count(F.lit(1)).alias("__copies"))
+        j = df.join(copies, df["id"].eqNullSafe(copies["id"]), "left").drop(copies["id"])
+        rules: list[tuple[str, Column]] = [("duplicate_id", F.col("__copies") > 1)]
         nulls = F.lit(False)
         for c in REQUIRED[t]:
             nulls = nulls | F.col(c).isNull()
-        checks.append((t, "null_required", _count(df.filter(nulls))))
+        rules.append(("null_required", nulls))
         refs = [(c, parent) for child, c, parent in REFERENCES if child == t]
         if refs:
-            j = df.select("id", *[c for c, _ in refs])
             broken = F.lit(False)
             for i, (c, parent) in enumerate(refs):
                 ids = L[parent].select(F.col("id").alias(f"__p{i}")).distinct()
                 j = j.join(ids, j[c] == ids[f"__p{i}"], "left")
                 broken = broken | (F.col(c).isNotNull() & F.col(f"__p{i}").isNull())
-            checks.append((t, "orphan", _count(j.filter(broken))))
+            rules.append(("orphan", broken))
         if t in VALUE_RULES:
             bad = F.lit(False)
             for c, values in VALUE_RULES[t]:
                 bad = bad | ~F.coalesce(F.col(c).isin(values), F.lit(False))
-            checks.append((t, "bad_value", _count(df.filter(bad))))
-    return _rows(spark, checks)
+            rules.append(("bad_value", bad))
+        counts = j.agg(*[F.count(F.when(cond, F.lit(1))).alias(name) for name, cond in rules])
+        stacked = counts.select(
+            F.explode(F.array(*[F.struct(F.lit(name).alias("rule"), F.col(name).alias("n")) for name, _ in rules]))
+            .alias("r")
+        ).select(F.lit(t).alias("table_name"), F.col("r.rule").alias("rule"), F.col("r.n").cast("bigint").alias("violations"))
+        out = stacked if out is None else out.unionByName(stacked)
+    return out
 
 
 def key_conflicts(L: Ledger) -> DataFrame:

@@ -107,7 +107,7 @@ def export_with_totals(rows: DataFrame, labels: DataFrame) -> DataFrame:
     ).select(
         "label", (F.col("last") + 1).alias("order"), F.lit("").alias("number"), F.lit("TOTAL").alias("payer_names"),
         F.col("h").cast("string").alias("headcount"), F.lit("").alias("kind"),
-        F.format_string("%.2f", F.round("rk", 2)).alias("rice_kg"),
+        F.round("rk", 2).cast("decimal(20,2)").cast("string").alias("rice_kg"),
         F.round("cd", 0).cast("decimal(20,0)").cast("string").alias("cash_due"),
         F.round("pd", 0).cast("decimal(20,0)").cast("string").alias("paid"),
         F.round("ch", 0).cast("decimal(20,0)").cast("string").alias("change_due"),

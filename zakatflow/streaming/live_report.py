@@ -95,9 +95,10 @@ def live_collection_report(spark: SparkSession, root: str, source: str | None =
         if prev is not None:
             d = _sum_by_unit(d.unionByName(prev))
         write_batch(d, folder, "totals", batch_id)
-        latest.drop("bucket").withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(VERSION_BUCKETS))).write.mode(
-            "overwrite"
-        ).partitionBy("bucket").parquet(f"{versions_path}/batch_id={batch_id}")
+        # One task per bucket writes it, so a batch adds at most one file per bucket.
+        latest.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(
+            f"{versions_path}/batch_id={batch_id}"
+        )
 
     run_available(pay, folder, handle)
     totals = latest_before(spark, folder, "totals", 1 << 62)
