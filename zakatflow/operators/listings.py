@@ -424,3 +424,21 @@ def payer_name_preview(L: Ledger, n: int = 4) -> DataFrame:
         F.slice("__parts", 1, n).alias("preview"),
         F.greatest(F.size("__parts") - F.lit(n), F.lit(0)).cast("int").alias("more"),
     )
+
+
+def list_dimension(L: Ledger, table: str, order: str | None = None) -> DataFrame:
+    """A dimension table as pick lists show it: units and districts by code as
+    text ignoring case, tariffs by name (or id) with derived kind, staff and
+    recipients newest first; ``rank`` from 1."""
+    if table == "unit":
+        return list_units(L)
+    if table == "tariff":
+        return list_tariffs(L, order or "name")
+    df = L[table]
+    if table == "district":
+        keys = [asc(F.lower(F.col("code"))), asc("id")]
+    elif table in ("staff", "recipient"):
+        keys = _newest_first()
+    else:
+        raise ValueError(f"no pick list for {table}")
+    return ranked(df, keys, rank="rank")
