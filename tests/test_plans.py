@@ -28,3 +28,8 @@ def test_scans_read_only_needed_columns(spark, sf001):
     text = plan_text(JOBS["collection_report"](spark, sf001))
     assert "ReadSchema: struct<unit_id:bigint,kind:string,rice_kg" in text
     assert "note" not in text and "created_at" not in text
+
+
+def test_newest_per_recipient_is_cut_before_the_shuffle(spark, sf001):
+    text = plan_text(JOBS["other_disbursements"](spark, sf001))
+    assert "WindowGroupLimit" in text and "Partial" in text

@@ -23,7 +23,7 @@ from ..functions.money import (
     sum_when,
     surplus,
 )
-from ..functions.ordering import asc, desc, ranked
+from ..functions.ordering import asc, desc, ranked, running
 from ..functions.text import category_key, category_order, norm_lower
 from ..ledger import Ledger
 from .common import not_cancelled, one_row, payer_names, scalar, units_in_code_order, valued_payments
@@ -627,3 +627,33 @@ def dashboard_units(L: Ledger, n: int = 10, rice_price: int | float = RICE_PRICE
         F.coalesce("unsettled", F.lit(0)).cast("bigint").alias("unsettled"),
     )
 
+
+
+def daily_stock_flow(L: Ledger) -> DataFrame:
+    """Per kind and calendar day with any movement: obligations collected
+    (rice kg or cash due of that day's payments), live disbursements handed
+    out, cash donations booked, the day's net and the running stock after it.
+
+    Movements are summed per (kind, day) first; the running stock then runs
+    over at most two rows per day.
+    """
+    p = L.payment.filter(F.col("kind").isin("rice", "cash")).select(
+        "kind", F.to_date("created_at").alias("day"),
+        F.when(F.col("kind") == "rice", F.col("rice_kg")).otherwise(F.col("cash_due")).alias("collected"),
+        F.lit(None).cast("decimal(18,2)").alias("disbursed"), F.lit(None).cast("decimal(18,2)").alias("donations"),
+    )
+    d = L.disbursement.filter(F.col("kind").isin("rice", "cash") & not_cancelled()).select(
+        "kind", F.to_date("created_at").alias("day"), F.lit(None).cast("decimal(18,2)").alias("collected"),
+        F.col("amount").alias("disbursed"), F.lit(None).cast("decimal(18,2)").alias("donations"),
+    )
+    g = L.donation.select(
+        F.lit("cash").alias("kind"), F.to_date("created_at").alias("day"),
+        F.lit(None).cast("decimal(18,2)").alias("collected"), F.lit(None).cast("decimal(18,2)").alias("disbursed"),
+        F.col("amount").alias("donations"),
+    )
+    days = p.unionByName(d).unionByName(g).groupBy("kind", "day").agg(
+        sum0(F.col("collected")).alias("collected"), sum0(F.col("disbursed")).alias("disbursed"),
+        sum0(F.col("donations")).alias("donations"),
+    ).withColumn("net", money(F.col("collected") - F.col("disbursed")))
+    out = running(days, ["kind"], [asc("day")], rank=None, sums={"stock": F.col("net")})
+    return out.select("kind", "day", "collected", "disbursed", "donations", "net", money(F.col("stock")).alias("stock"))

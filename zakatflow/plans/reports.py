@@ -126,3 +126,7 @@ def value_payments(spark: SparkSession, root: str) -> DataFrame:
 
 def dashboard_units(spark: SparkSession, root: str) -> DataFrame:
     return R.dashboard_units(_ledger(spark, root, "unit", "payment"))
+
+
+def daily_stock_flow(spark: SparkSession, root: str) -> DataFrame:
+    return R.daily_stock_flow(_ledger(spark, root, "payment", "disbursement", "donation"))
