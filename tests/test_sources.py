@@ -65,3 +65,15 @@ def test_pick_lists(spark, sf001):
     assert [r["rank"] for r in staff] == list(range(1, len(staff) + 1))
     assert staff[0]["created_at"] >= staff[-1]["created_at"]
     assert list_dimension(L, "district").count() == L.district.count()
+
+
+def test_wrong_column_type_fails_at_load(spark):
+    import pytest
+
+    from zakatflow.sources.tables import SchemaMismatch, read_table
+
+    root = tempfile.mkdtemp(prefix="zakatflow-bad-")
+    spark.createDataFrame([(1, "x", "RT 01", "Ketua", None)], "id long, district_id string, code string, head string, note string") \
+        .write.parquet(os.path.join(root, "unit.parquet"))
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, root, "unit")
