@@ -41,7 +41,7 @@ def disbursement_admission_stream(spark: SparkSession, root: str, source: str |
             start = {r["kind"]: r["start"] for r in stock_start(L).collect()}
         else:
             start = {r["kind"]: r["available"] for r in prev.collect()}
-        outcomes, new, quarantine, left = decide_creates(L, batch, start)
+        outcomes, new, quarantine, left = decide_creates(L, batch, start, stock_left=True)
         write_batch(outcomes, folder, "outcomes", batch_id)
         write_batch(new, folder, "disbursement", batch_id)
         write_batch(quarantine, folder, "quarantine", batch_id)
