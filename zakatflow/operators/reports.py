@@ -657,3 +657,20 @@ def daily_stock_flow(L: Ledger) -> DataFrame:
     ).withColumn("net", money(F.col("collected") - F.col("disbursed")))
     out = running(days, ["kind"], [asc("day")], rank=None, sums={"stock": F.col("net")})
     return out.select("kind", "day", "collected", "disbursed", "donations", "net", money(F.col("stock")).alias("stock"))
+
+
+def recipient_coverage(L: Ledger) -> DataFrame:
+    """Per recipient unit (NULL for none or unknown) and normalised category:
+    recipients registered, recipients served by at least one disbursement
+    that is not cancelled, and the share served in percent (one decimal, half
+    up), to spot areas the distribution has not reached."""
+    served = L.disbursement.filter(not_cancelled()).groupBy("recipient_id").agg(F.lit(True).alias("served"))
+    u = L.unit.select(F.col("id").alias("u_id"))
+    r = L.recipient.select("id", "unit_id", category_key(F.col("category")).alias("category"))
+    r = r.join(u, r["unit_id"] == u["u_id"], "left").join(served, r["id"] == served["recipient_id"], "left")
+    g = r.groupBy(F.col("u_id").alias("unit_id"), "category").agg(
+        F.count(F.lit(1)).cast("bigint").alias("recipients"),
+        count_when(F.col("served")).cast("bigint").alias("served"),
+    )
+    tenths = F.floor((F.col("served") * 2000 + F.col("recipients")) / (F.col("recipients") * 2))
+    return g.withColumn("share", (tenths / 10).cast("decimal(4,1)"))

@@ -130,3 +130,7 @@ def dashboard_units(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_stock_flow(spark: SparkSession, root: str) -> DataFrame:
     return R.daily_stock_flow(_ledger(spark, root, "payment", "disbursement", "donation"))
+
+
+def recipient_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return R.recipient_coverage(_ledger(spark, root, "recipient", "unit", "disbursement"))
