@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 SAMPLE_PER_BUCKET = 64
 # Up to this many rows (a counted, checked size) one task numbers them with a plain window.
 SMALL_ROWS = 100_000
+# Most sampled buckets: the bucket expression is a binary search with one comparison per boundary.
+MAX_BUCKETS = 1024
 
 
 def asc(c: Column | str) -> tuple[Column, bool]:
@@ -139,7 +141,7 @@ def running(
     is sampled.
     """
     sums = sums or {}
-    n = buckets or _partitions(df)
+    n = min(buckets or _partitions(df), MAX_BUCKETS)
     cols = df.columns
     work = df
     keys = [(g, False) for g in group]
