@@ -19,7 +19,6 @@ from ..functions.money import money, rupiah_digits
 from ..functions.ordering import asc, running
 from ..functions.text import is_blank, trim_ws
 from ..ledger import Ledger
-from ..schemas import MONEY
 from .common import dedupe_requests, scalar
 
 NOTE_MAX = 255

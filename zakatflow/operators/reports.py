@@ -23,10 +23,10 @@ from ..functions.money import (
     sum_when,
     surplus,
 )
-from ..functions.ordering import asc, desc, ranked, running
+from ..functions.ordering import asc, desc, ranked, running, top_n
 from ..functions.text import category_key, category_order, norm_lower
 from ..ledger import Ledger
-from .common import not_cancelled, one_row, payer_names, scalar, units_in_code_order, valued_payments
+from .common import not_cancelled, one_row, scalar, units_in_code_order, valued_payments
 
 
 def _unit_collection(payment: DataFrame) -> DataFrame:
@@ -532,8 +532,6 @@ def recipient_latest_status(L: Ledger) -> DataFrame:
 
 def top_recipients(L: Ledger, n: int = 10) -> DataFrame:
     """The ``n`` recipients with most live disbursements (then cash, rice, id)."""
-    from ..functions.ordering import top_n
-
     per = _live_per_recipient(L.disbursement).select("recipient_id", "count", "rice", "cash")
     order = [desc("count"), desc("cash"), desc("rice"), asc("recipient_id")]
     head = top_n(per, order, n)
@@ -613,8 +611,6 @@ def value_payments(L: Ledger, rice_price: int | float = RICE_PRICE) -> DataFrame
 
 def dashboard_units(L: Ledger, n: int = 10, rice_price: int | float = RICE_PRICE) -> DataFrame:
     """Settlement measures of the first ``n`` units by code (not by size)."""
-    from ..functions.ordering import top_n
-
     head = top_n(L.unit.select("id", "code"), [asc(F.lower(F.col("code"))), asc("id")], n)
     chosen = L.payment.join(head.select(F.col("id").alias("unit_id")), "unit_id", "left_semi")
     per = _settlement_per_unit(chosen, rice_price)
