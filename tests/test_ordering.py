@@ -22,11 +22,12 @@ def skewed(spark):
     return spark.createDataFrame(rows, "id bigint, g bigint, t int, v decimal(18,2)")
 
 
-@pytest.mark.parametrize("small_rows", [0, 10**9])
+@pytest.mark.parametrize("small_rows,large_rows", [(0, 10**9), (10**9, 10**9), (0, 0)])
 @pytest.mark.parametrize("group", [[], ["g"]])
-def test_matches_plain_window(spark, skewed, small_rows, group):
+def test_matches_plain_window(spark, skewed, small_rows, large_rows, group):
     order = [desc("t"), asc("id")]
-    got = running(skewed, group, order, rank="r", sums={"s": F.col("v")}, buckets=7, small_rows=small_rows)
+    got = running(skewed, group, order, rank="r", sums={"s": F.col("v")}, buckets=7, small_rows=small_rows,
+                  large_rows=large_rows)
     w = Window.partitionBy(*group).orderBy(*sort_columns(order))
     want = skewed.select(
         "*", F.row_number().over(w).alias("r"),

@@ -27,6 +27,9 @@ SAMPLE_PER_BUCKET = 64
 SMALL_ROWS = 100_000
 # Most sampled buckets: the bucket expression is a binary search with one comparison per boundary.
 MAX_BUCKETS = 1024
+# Above this many rows the order is range partitioned into as many buckets as shuffle partitions,
+# and the partition of each row is stored once in the checkpoint folder.
+LARGE_ROWS = 50_000_000
 
 
 def asc(c: Column | str) -> tuple[Column, bool]:
@@ -90,11 +93,13 @@ def _bucket(keys, boundaries, types) -> Column:
     return search(0, len(boundaries))
 
 
-def _boundaries(work: DataFrame, keys, buckets: int, seed: int, small_rows: int) -> list[tuple] | None:
+def _boundaries(work: DataFrame, keys, buckets: int, seed: int, small_rows: int,
+                total: int | None = None) -> list[tuple] | None:
     """Bucket boundaries for ``work`` in key order; None when the rows are few
     enough for one task."""
     names = [k for k, _ in keys]
-    total = work.select(*names).count()
+    if total is None:
+        total = work.select(*names).count()
     if total <= small_rows or buckets <= 1:
         return None
     target = SAMPLE_PER_BUCKET * buckets
@@ -127,6 +132,7 @@ def running(
     seed: int = 17,
     bucket: Column | None = None,
     small_rows: int = SMALL_ROWS,
+    large_rows: int = LARGE_ROWS,
 ) -> DataFrame:
     """Add ``rank`` (1-based position of the row within its group in ``order``)
     and, for each ``name: expr`` in ``sums``, the inclusive running sum of
@@ -141,7 +147,8 @@ def running(
     is sampled.
     """
     sums = sums or {}
-    n = min(buckets or _partitions(df), MAX_BUCKETS)
+    parts = buckets or _partitions(df)
+    n = min(parts, MAX_BUCKETS)
     cols = df.columns
     work = df
     keys = [(g, False) for g in group]
@@ -152,12 +159,22 @@ def running(
         work = work.withColumn(f"__v{i}", expr)
     local_order = sort_columns([(F.col(f"__k{i}"), d) for i, (_, d) in enumerate(order)])
     if bucket is None:
-        types = [work.schema[k].dataType for k, _ in keys]
-        bounds = _boundaries(work, keys, n, seed, small_rows)
-        if bounds is None:
-            return _plain(work, cols, group, local_order, rank, sums)
-        bucket = _bucket(keys, bounds, types)
-    work = work.withColumn("__b", bucket)
+        total = work.select(*[k for k, _ in keys]).count()
+        if total > large_rows and parts > 1:
+            # Spark's range partitioner draws the boundaries; storing the partition id once makes
+            # every later pass (and any recomputation) see the same buckets.
+            from ..session import cut_lineage
+
+            ranged = work.repartitionByRange(parts, *sort_columns([(F.col(k), d) for k, d in keys]))
+            work = cut_lineage(ranged.withColumn("__b", F.spark_partition_id()))
+        else:
+            types = [work.schema[k].dataType for k, _ in keys]
+            bounds = _boundaries(work, keys, n, seed, small_rows, total)
+            if bounds is None:
+                return _plain(work, cols, group, local_order, rank, sums)
+            work = work.withColumn("__b", _bucket(keys, bounds, types))
+    else:
+        work = work.withColumn("__b", bucket)
 
     local = Window.partitionBy(*group, "__b").orderBy(*local_order)
     upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
