@@ -100,3 +100,22 @@ def test_unit_export_writes_one_folder_per_label(spark, sf001):
         assert per_label.get(m["label"], 0) == expected
     totals = written.filter(F.col("payer_names") == "TOTAL").count()
     assert totals == manifest.filter("rows > 0").count()
+
+
+def test_deletes_equal_one_at_a_time(spark, odd):
+    from zakatflow.operators.maintenance import delete_rows
+
+    L = ledger(spark, odd)
+    # Made-up request batch: a payment, then its unit, then staff and a tariff.
+    p = L.payment.orderBy("id").first()
+    rows = [(1, None, "payment", p["id"], 999), (2, None, "unit", p["unit_id"], 999),
+            (3, None, "staff", p["staff_id"], p["staff_id"]), (4, None, "payment", p["id"], 999)]
+    req = spark.createDataFrame(rows, "seq bigint, requested_at timestamp_ntz, table_name string, id bigint, staff_id bigint")
+    out = {r["seq"]: r["outcome"] for r in delete_rows(L, req)[0].collect()}
+    others = L.payment.filter((F.col("unit_id") == p["unit_id"]) & (F.col("id") != p["id"])).count()
+    assert out[1] == "deleted"
+    assert out[2] == ("deleted" if others == 0 else "blocked")
+    assert out[3] == "self_delete" and out[4] == "not_found"
+    _, after = delete_rows(L, req)
+    assert after.payment.filter(F.col("id") == p["id"]).count() == 0
+    assert after.payer.filter(F.col("payment_id") == p["id"]).count() == 0

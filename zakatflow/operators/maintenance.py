@@ -113,20 +113,7 @@ def upgrade_legacy_tables(spark: SparkSession, tables: dict[str, DataFrame]) ->
     return out["unit"].select(F.col("id").alias("unit_id"), "code", "district_id"), out
 
 
-# Parent table → (child table, reference column, rule) for deletes; the
-# application refuses deletes that these blockers name.
-BLOCKERS = {
-    "district": [("unit", "district_id")],
-    "unit": [("payment", "unit_id")],
-    "tariff": [("payment", "tariff_id")],
-    "recipient": [("disbursement", "recipient_id")],
-}
-CASCADES = {
-    "staff": [("payment", "staff_id"), ("disbursement", "staff_id")],
-    "payment": [("donation", "payment_id"), ("payer", "payment_id")],
-    "unit": [("payment", "unit_id")],
-    "recipient": [("disbursement", "recipient_id")],
-}
+# Parent table → (child table, reference column) whose reference a delete clears.
 SET_NULL = {
     "unit": [("recipient", "unit_id")],
     "staff": [("tariff", "created_by"), ("tariff", "updated_by")],
@@ -135,55 +122,110 @@ SET_NULL = {
 DELETABLE = ["district", "unit", "staff", "tariff", "recipient", "payment"]
 
 
-def delete_rows(L: Ledger, requests: DataFrame) -> tuple[DataFrame, Ledger]:
-    """Delete requested rows (seq, table_name, id, staff_id of the actor).
+NEVER = 1 << 62  # removal time of a row no request removes
 
-    Outcome per request: not_found, blocked (children the application keeps),
-    self_delete (staff deleting their own account), else deleted. Deletes then
-    cascade down the key graph and set references to NULL by the delete rules;
-    every request is judged against the ledger as it was before the batch.
+
+def _removal_times(L: Ledger, r: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Outcome of every delete request, and for every table the ``seq`` at
+    which each removed row goes (directly or by cascade), as if the requests
+    ran one at a time in ``seq`` order.
+
+    Deletes only remove rows, so a request is blocked exactly when some child
+    of its row is removed later than the request (or never), and the first
+    request of a row that is present and not blocked removes it; later ones
+    find nothing. Children are resolved before parents: staff, then payments
+    and disbursements, then units, tariffs and recipients, then districts.
     """
-    r = dedupe_requests(requests)
-    parts = []
-    for t in DELETABLE:
-        rt = r.filter(F.col("table_name") == t)
-        ids = L[t].select(F.col("id").alias("__id")).distinct()
+    gone: dict[str, DataFrame] = {}
+    outcomes = []
+
+    def decide(table: str, blockers: list[tuple[str, str]]) -> None:
+        rt = r.filter(F.col("table_name") == table).select("seq", "table_name", "id", "staff_id")
+        ids = L[table].select(F.col("id").alias("__id")).distinct()
         rt = rt.join(ids, rt["id"] == ids["__id"], "left")
-        blocked = F.lit(False)
-        for i, (child, col) in enumerate(BLOCKERS.get(t, [])):
-            keys = L[child].select(F.col(col).alias(f"__b{i}")).filter(F.col(f"__b{i}").isNotNull()).distinct()
-            rt = rt.join(keys, rt["id"] == keys[f"__b{i}"], "left")
-            blocked = blocked | F.col(f"__b{i}").isNotNull()
+        # Latest removal time among the row's children (NEVER when one stays).
+        latest = None
+        for child, col in blockers:
+            times = L[child].select("id", F.col(col).alias("__parent")).filter(F.col("__parent").isNotNull())
+            if child in gone:
+                times = times.join(gone[child], "id", "left")
+            else:
+                times = times.withColumn("__t", F.lit(None).cast("bigint"))
+            times = times.select("__parent", F.coalesce("__t", F.lit(NEVER)).alias("__t"))
+            latest = times if latest is None else latest.unionByName(times)
+        if latest is not None:
+            latest = latest.groupBy("__parent").agg(F.max("__t").alias("__child_gone"))
+            rt = rt.join(latest, rt["id"] == latest["__parent"], "left")
+        else:
+            rt = rt.withColumn("__child_gone", F.lit(None).cast("bigint"))
+        earlier = gone.get(table)
+        if earlier is not None:
+            rt = rt.join(earlier.select(F.col("id").alias("__eid"), F.col("__t").alias("__earlier")),
+                         rt["id"] == F.col("__eid"), "left")
+        else:
+            rt = rt.withColumn("__earlier", F.lit(None).cast("bigint"))
+        present = F.col("__id").isNotNull() & (F.col("__earlier").isNull() | (F.col("__earlier") > F.col("seq")))
+        blocked = F.coalesce(F.col("__child_gone") > F.col("seq"), F.lit(False))
+        self_delete = (F.lit(table) == "staff") & F.col("id").eqNullSafe(F.col("staff_id"))
+        can = present & ~blocked & ~self_delete
+        first = rt.filter(can).groupBy(F.col("id").alias("__fid")).agg(F.min("seq").alias("__first"))
+        rt = rt.join(first, rt["id"] == F.col("__fid"), "left")
         outcome = (
-            F.when(F.col("__id").isNull(), "not_found").when(blocked, "blocked")
-            .when((F.lit(t) == "staff") & (F.col("id") == F.col("staff_id")), "self_delete").otherwise("deleted")
+            F.when(~present | (F.col("__first").isNotNull() & (F.col("seq") > F.col("__first"))), "not_found")
+            .when(blocked, "blocked").when(self_delete, "self_delete").otherwise("deleted")
         )
-        parts.append(rt.select("seq", "table_name", "id", outcome.alias("outcome")))
-    outcomes = parts[0]
-    for p in parts[1:]:
-        outcomes = outcomes.unionByName(p)
-    outcomes = outcomes.unionByName(
-        r.filter(~F.col("table_name").isin(DELETABLE)).select("seq", "table_name", "id", F.lit("not_found").alias("outcome"))
-    )
-    gone = {t: outcomes.filter((F.col("table_name") == t) & (F.col("outcome") == "deleted")).select("id").distinct()
-            for t in DELETABLE}
-    # Cascade in dependency order: a deleted payment takes its payers and donations.
-    order = ["district", "unit", "staff", "tariff", "recipient", "payment", "disbursement", "donation", "payer"]
-    removed = dict(gone)
-    for parent in order:
-        for child, col in CASCADES.get(parent, []):
-            if parent in removed:
-                more = L[child].join(removed[parent].withColumnRenamed("id", col), col, "left_semi").select("id")
-                removed[child] = more if child not in removed else removed[child].unionByName(more).distinct()
+        outcomes.append(rt.select("seq", "table_name", "id", outcome.alias("outcome")))
+        direct = first.select(F.col("__fid").alias("id"), F.col("__first").alias("__t"))
+        gone[table] = direct if earlier is None else earlier.unionByName(direct).groupBy("id").agg(
+            F.min("__t").alias("__t"))
+
+    def cascade(parent: str, child: str, col: str) -> None:
+        via = L[child].select("id", F.col(col).alias("__p")).join(
+            gone[parent].select(F.col("id").alias("__p"), "__t"), "__p"
+        ).select("id", "__t")
+        gone[child] = via if child not in gone else gone[child].unionByName(via).groupBy("id").agg(
+            F.min("__t").alias("__t"))
+
+    decide("staff", [])
+    cascade("staff", "payment", "staff_id")
+    cascade("staff", "disbursement", "staff_id")
+    decide("payment", [])
+    cascade("payment", "donation", "payment_id")
+    cascade("payment", "payer", "payment_id")
+    decide("unit", [("payment", "unit_id")])
+    decide("tariff", [("payment", "tariff_id")])
+    decide("recipient", [("disbursement", "recipient_id")])
+    decide("district", [("unit", "district_id")])
+    out = outcomes[0]
+    for o in outcomes[1:]:
+        out = out.unionByName(o)
+    other = r.filter(~F.col("table_name").isin(DELETABLE)).select(
+        "seq", "table_name", "id", F.lit("not_found").alias("outcome"))
+    return out.unionByName(other), gone
+
+
+def delete_rows(L: Ledger, requests: DataFrame) -> tuple[DataFrame, Ledger]:
+    """Delete requested rows (seq, table_name, id, staff_id of the actor).
+
+    Outcome per request: not_found (no such row, or an earlier request or
+    cascade removed it), blocked (children the application keeps: a
+    district's units, a unit's or tariff's payments, a recipient's
+    disbursements), self_delete (staff deleting their own account), else
+    deleted. Deleting staff removes their payments (with payers and
+    donations) and disbursements and clears tariff authorship; deleting a
+    unit clears its recipients' unit. The result equals handling the
+    requests one at a time in ``seq`` order.
+    """
+    outcomes, gone = _removal_times(L, dedupe_requests(requests))
     tables = {}
     for t in L.names:
         df = L[t]
-        if t in removed:
-            df = df.join(removed[t], "id", "left_anti")
+        if t in gone:
+            df = df.join(gone[t].select("id"), "id", "left_anti")
         for parent, rules in SET_NULL.items():
             for child, col in rules:
-                if child == t and parent in removed:
-                    flag = removed[parent].select(F.col("id").alias("__nulled"))
+                if child == t and parent in gone:
+                    flag = gone[parent].select(F.col("id").alias("__nulled"))
                     df = df.join(flag, df[col] == flag["__nulled"], "left").withColumn(
                         col, F.when(F.col("__nulled").isNotNull(), F.lit(None)).otherwise(F.col(col))
                     ).drop("__nulled")
