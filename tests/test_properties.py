@@ -119,3 +119,14 @@ def test_deletes_equal_one_at_a_time(spark, odd):
     _, after = delete_rows(L, req)
     assert after.payment.filter(F.col("id") == p["id"]).count() == 0
     assert after.payer.filter(F.col("payment_id") == p["id"]).count() == 0
+
+
+def test_new_payer_ids_do_not_depend_on_batching(spark, sf001):
+    L = ledger(spark, sf001)
+    subs = L.payment_submission
+    whole = intake.payment_intake(L, subs).new_payers.select("id", "payment_id", "name")
+    halves = [intake.payment_intake(L, subs.filter(cond)).new_payers.select("id", "payment_id", "name")
+              for cond in (F.col("seq") % 2 == 0, F.col("seq") % 2 == 1)]
+    split = halves[0].unionByName(halves[1])
+    assert split.select("id").distinct().count() == split.count()
+    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, whole.collect()))

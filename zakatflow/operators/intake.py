@@ -108,6 +108,13 @@ def _quarantine(ev: DataFrame, submissions: DataFrame) -> DataFrame:
     return ev.filter(F.col("outcome") == "rejected").select(*cols, "reason")
 
 
+def payer_id_offset(seq: Column, pos: Column) -> Column:
+    """A distinct number for every (seq, array position) pair, however the
+    requests are split into batches: the Cantor pairing (s + p)(s + p + 1) / 2 + p."""
+    t = (seq + pos).cast("bigint")
+    return F.shiftright(t * (t + 1), 1) + pos
+
+
 def _max_id(df: DataFrame) -> Column:
     return F.coalesce(scalar(df, F.max("id")), F.lit(0))
 
@@ -152,10 +159,9 @@ def payment_intake(L: Ledger, submissions: DataFrame) -> IntakeResult:
         F.when(~is_blank(F.col("note")), F.col("note")).alias("note"), "staff_id",
         F.col("requested_at").alias("created_at"), F.col("requested_at").alias("updated_at"),
     )
-    width = F.greatest(F.coalesce(scalar(acc, F.max(F.size("payers"))), F.lit(1)), F.lit(1))
     exploded = acc.select("seq", pay_id.alias("payment_id"), F.posexplode("payers").alias("pos", "p"))
     new_payers = exploded.select(
-        (_max_id(L.payer) + F.col("seq") * width + F.col("pos") + 1).alias("id"),
+        (_max_id(L.payer) + 1 + payer_id_offset(F.col("seq"), F.col("pos"))).alias("id"),
         "payment_id",
         trim_ws(F.col("p.name")).alias("name"),
         F.when(~is_blank(F.col("p.lineage")), trim_ws(F.col("p.lineage"))).alias("lineage"),
@@ -253,9 +259,8 @@ def payment_amendment(L: Ledger, submissions: DataFrame) -> AmendResult:
     )
     ids = fin.select(F.col("id").alias("pid"))
     payment = L.payment.join(ids, L.payment["id"] == ids["pid"], "left_anti").unionByName(edited)
-    width = F.greatest(F.coalesce(scalar(fin, F.max(F.size("payers"))), F.lit(1)), F.lit(1))
     new_payers = fin.select("seq", "id", F.posexplode("payers").alias("pos", "p")).select(
-        (_max_id(L.payer) + F.col("seq") * width + F.col("pos") + 1).alias("id"),
+        (_max_id(L.payer) + 1 + payer_id_offset(F.col("seq"), F.col("pos"))).alias("id"),
         F.col("id").alias("payment_id"),
         trim_ws(F.col("p.name")).alias("name"),
         F.when(~is_blank(F.col("p.lineage")), trim_ws(F.col("p.lineage"))).alias("lineage"),
