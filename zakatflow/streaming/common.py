@@ -36,7 +36,7 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files: int | Non
 
 
 # Version of the state and output layout; a new layout starts in a new folder.
-STATE_LAYOUT = "v2"
+STATE_LAYOUT = "v3"
 
 
 def state_folder(spark: SparkSession, job: str, source: str) -> str:
