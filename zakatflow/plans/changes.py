@@ -1,7 +1,8 @@
 """Jobs that apply a request batch to a ledger folder and return the outcome per request.
 
-Each job only plans the change; ``commit_*`` helpers in
-:mod:`zakatflow.sources.commit` write the resulting tables to a new folder.
+Each job returns the outcome per request; the operators behind them also
+return the changed ledger, which :func:`zakatflow.sources.commit.commit_ledger`
+writes to a new folder together with the outcomes and quarantined requests.
 """
 
 from __future__ import annotations
