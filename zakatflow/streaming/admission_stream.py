@@ -3,9 +3,9 @@
 The stock left per kind is the stream's state: each micro-batch starts from
 the stock the previous batch left (or the ledger's stock for the first),
 decides its create requests in ``seq`` order with the same rounds as the batch
-admission, and writes its decisions and the stock it leaves. Replaying a batch
-after a restart reads the same starting stock and overwrites its own outputs,
-so no request is decided twice.
+admission, and writes its decisions and the stock it leaves. A batch replayed
+after a restart reads the same starting stock and keeps the outputs it
+committed before, so no request is decided twice.
 """
 
 from __future__ import annotations

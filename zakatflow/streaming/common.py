@@ -1,10 +1,13 @@
 """Shared pieces of the streaming jobs: table streams, per-batch outputs and
 the folders that hold their state.
 
-Every micro-batch writes its outputs to ``<folder>/<output>/batch_id=<n>``
-with overwrite, so replaying a batch after a restart replaces exactly what it
-wrote before; Spark's checkpoint under ``<folder>/checkpoint`` records which
-input has been committed.
+Every micro-batch writes its outputs to ``<folder>/<output>/batch_id=<n>``.
+A batch replayed after a restart finds its committed outputs (Spark's
+``_SUCCESS`` marker) and leaves them as they are, since the same input gives
+the same rows; an attempt that died before committing left only Spark's
+hidden temporary files, which readers skip, so the replay simply writes.
+Nothing is ever deleted. Spark's checkpoint under ``<folder>/checkpoint``
+records which input has been committed.
 """
 
 from __future__ import annotations
@@ -62,8 +65,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def write_batch(df: DataFrame, folder: str, output: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{folder}/{output}/batch_id={batch_id}")
+def write_batch(df: DataFrame, folder: str, output: str, batch_id: int, partition_by: str | None = None) -> None:
+    """Write one batch's output once; a replay of a committed batch writes nothing."""
+    path = f"{folder}/{output}/batch_id={batch_id}"
+    if exists(df.sparkSession, f"{path}/_SUCCESS"):
+        return
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
 
 
 def read_outputs(spark: SparkSession, folder: str, output: str, schema) -> DataFrame:

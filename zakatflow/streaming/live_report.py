@@ -13,7 +13,7 @@ version must take back what the previous version added. Each micro-batch:
    batch, a table with one row per unit;
 4. appends its versions under its own batch id.
 
-Everything runs in the JVM; replaying a batch overwrites exactly its own outputs.
+Everything runs in the JVM; a replayed batch keeps the outputs it committed before.
 """
 
 from __future__ import annotations
@@ -96,9 +96,7 @@ def live_collection_report(spark: SparkSession, root: str, source: str | None =
             d = _sum_by_unit(d.unionByName(prev))
         write_batch(d, folder, "totals", batch_id)
         # One task per bucket writes it, so a batch adds at most one file per bucket.
-        latest.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(
-            f"{versions_path}/batch_id={batch_id}"
-        )
+        write_batch(latest.repartition("bucket"), folder, "versions", batch_id, partition_by="bucket")
 
     run_available(pay, folder, handle)
     totals = latest_before(spark, folder, "totals", 1 << 62)
