@@ -670,3 +670,29 @@ def recipient_coverage(L: Ledger) -> DataFrame:
     )
     tenths = F.floor((F.col("served") * 2000 + F.col("recipients")) / (F.col("recipients") * 2))
     return g.withColumn("share", (tenths / 10).cast("decimal(4,1)"))
+
+
+def staff_activity(L: Ledger) -> DataFrame:
+    """Per staff member: payments recorded with their headcount, rice kg and
+    cash paid, and disbursements handed out (not cancelled) with rice and cash,
+    so the committee sees who collected and distributed what. Staff without
+    activity show zeros."""
+    p = L.payment.groupBy("staff_id").agg(
+        F.count(F.lit(1)).alias("payments"), F.sum("headcount").alias("headcount"),
+        sum_when(F.col("kind") == "rice", F.col("rice_kg")).alias("rice_collected"),
+        sum_when(F.col("kind") == "cash", F.col("paid")).alias("cash_paid"),
+    )
+    d = L.disbursement.filter(not_cancelled()).groupBy("staff_id").agg(
+        F.count(F.lit(1)).alias("disbursements"),
+        sum_when(F.col("kind") == "rice", F.col("amount")).alias("rice_out"),
+        sum_when(F.col("kind") == "cash", F.col("amount")).alias("cash_out"),
+    )
+    s = L.staff.select("id", "name", "role")
+    j = s.join(p, s["id"] == p["staff_id"], "left").drop("staff_id").join(d, s["id"] == d["staff_id"], "left")
+    return j.select(
+        F.col("id").alias("staff_id"), "name", "role",
+        _z(F.col("payments")).alias("payments"), _z(F.col("headcount")).alias("headcount"),
+        F.coalesce("rice_collected", zero()).alias("rice_collected"), F.coalesce("cash_paid", zero()).alias("cash_paid"),
+        _z(F.col("disbursements")).alias("disbursements"),
+        F.coalesce("rice_out", zero()).alias("rice_out"), F.coalesce("cash_out", zero()).alias("cash_out"),
+    )

@@ -13,7 +13,7 @@ JOBS = {
         "disbursement_stats", "disbursement_by_category", "disbursement_by_unit", "recipient_totals",
         "recipient_category_counts", "staff_role_counts", "monthly_disbursements", "disbursement_shares",
         "recipient_latest_status", "top_recipients", "recipient_profile", "unit_scorecard",
-        "value_payments", "dashboard_units", "daily_stock_flow", "recipient_coverage",
+        "value_payments", "dashboard_units", "daily_stock_flow", "recipient_coverage", "staff_activity",
     ]
 }
 JOBS.update(

@@ -134,3 +134,7 @@ def daily_stock_flow(spark: SparkSession, root: str) -> DataFrame:
 
 def recipient_coverage(spark: SparkSession, root: str) -> DataFrame:
     return R.recipient_coverage(_ledger(spark, root, "recipient", "unit", "disbursement"))
+
+
+def staff_activity(spark: SparkSession, root: str) -> DataFrame:
+    return R.staff_activity(_ledger(spark, root, "staff", "payment", "disbursement"))
