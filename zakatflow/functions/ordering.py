@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 # Sampled keys per bucket when choosing boundaries.
 SAMPLE_PER_BUCKET = 64
 # Up to this many rows (a counted, checked size) one task numbers them with a plain window.
-SMALL_ROWS = 100_000
+SMALL_ROWS = 1_000_000
 # Most sampled buckets: the bucket expression is a binary search with one comparison per boundary.
 MAX_BUCKETS = 1024
 # Above this many rows the order is range partitioned into as many buckets as shuffle partitions,
