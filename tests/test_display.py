@@ -22,3 +22,18 @@ def test_display_formats(spark):
     assert r["k"] == "12,5 kg"
     assert r["s"] == "28/3/2025" and r["l"] == "Jumat, 28 Maret 2025"
     assert r["p"] == "#000042" and r["c"] == "Pending"
+
+
+def test_normalising_twice_equals_once(spark):
+    import random
+
+    from zakatflow.functions.text import area_code, phone_digits
+
+    rnd = random.Random(11)
+    alphabet = "0123456789 +-()rtRT/:\t ١٢x"
+    values = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 14))) for _ in range(400)]
+    values += ["7", "007", "123", "rt 7", "", " 62 800 ", "0"]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    once = df.select("v", area_code(F.col("v"), "RT").alias("a"), phone_digits(F.col("v")).alias("p"))
+    twice = once.select("a", "p", area_code(F.col("a"), "RT").alias("a2"), phone_digits(F.col("p")).alias("p2"))
+    assert twice.filter("a != a2 OR p != p2").count() == 0

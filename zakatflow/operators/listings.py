@@ -50,14 +50,6 @@ def missing_keys(keys: DataFrame, table: DataFrame, key: str = "id") -> DataFram
     return keys.join(table.select(F.col("id").alias(key)), key, "left_anti")
 
 
-def payment_roster_names(L: Ledger) -> DataFrame:
-    """Payments with their joined payer names (NULL when none) and payer count."""
-    names = payer_names(L.payer)
-    p = L.payment
-    j = p.join(names, p["id"] == names["payment_id"], "left").drop("payment_id")
-    return j.withColumn("payer_count", F.coalesce("payer_count", F.lit(0)))
-
-
 def filter_payments(L: Ledger, text: str | None = None, start=None, end=None) -> DataFrame:
     """Payments whose joined payer names contain ``text`` (trimmed, any case) and
     whose created_at date lies in [start, end]; each condition optional."""
