@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_folder
-from . import byte_bpe, chat, decontaminate, quality, secrets, token_archive
+from . import byte_bpe, chat, decontaminate, jaccard_join, quality, secrets, token_archive
 from .text import text_or_empty
 from .token_counts import token_counts
 
@@ -94,3 +94,8 @@ def archived_tokens(spark: SparkSession, folder: str) -> DataFrame:
     path = fresh_folder(spark, "token_archive")
     token_archive.write_archive(read(spark, folder, "documents").select("doc_id", "text"), vocabulary(WORD_VOCABULARY), path, END_ID)
     return token_archive.checksums(token_archive.read_archive(spark, path))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of shingles and the group of near copies that it belongs to."""
+    return jaccard_join.near_copies(read(spark, folder, "documents").select("doc_id", "text"))
