@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_folder
-from . import byte_bpe, chat, decontaminate, jaccard_join, quality, secrets, token_archive
+from . import byte_bpe, chat, decontaminate, jaccard_join, quality, repeats, secrets, token_archive
 from .text import text_or_empty
 from .token_counts import token_counts
 
@@ -99,3 +99,9 @@ def archived_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of shingles and the group of near copies that it belongs to."""
     return jaccard_join.near_copies(read(spark, folder, "documents").select("doc_id", "text"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document that repeat earlier passages of the corpus, and a digest of what is left."""
+    kept = repeats.remove_repeats(read(spark, folder, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
