@@ -224,10 +224,14 @@ def near_copies(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with one row of each component: that of the smallest doc_id, the first by text where ids repeat.
+    """``docs`` with one document of each component: that of the smallest doc_id.
 
-    Rows without words stand alone and stay.
+    Of rows that repeat an id and its text, one stays. Rows without words stand alone
+    and stay, and so do rows with a null id, which can't be told apart.
     """
     found = near_copies(docs, text_col)
     later = found.where("n_shingles > 0 AND doc_id != component_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti")
+    often = found.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 AND doc_id IS NOT NULL").select("doc_id")
+    kept = docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    once, again = kept.join(often, "doc_id", "left_anti"), kept.join(often, "doc_id", "left_semi")
+    return once.select(*docs.columns).union(again.select(*docs.columns).dropDuplicates(["doc_id", text_col]))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_folder
-from . import byte_bpe, chat, decontaminate, jaccard_join, quality, repeats, secrets, token_archive
+from . import byte_bpe, chat, decontaminate, jaccard_join, ngram_lm, quality, repeats, secrets, token_archive
 from .text import text_or_empty
 from .token_counts import token_counts
 
@@ -22,6 +22,8 @@ BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 CONTEXT_TOKENS = 2048
 #: Id that ends every document in the token archive.
 END_ID = 2
+#: Documents whose id has this remainder of its CRC-32 are kept from the language model's training.
+FOLDS, HELD_OUT = 7, 2
 
 
 def vocabulary(name: str) -> str:
@@ -105,3 +107,12 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes of every document that repeat earlier passages of the corpus, and a digest of what is left."""
     kept = repeats.remove_repeats(read(spark, folder, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a bigram model of the documents outside the held-out fold."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % FOLDS == HELD_OUT
+    docs = read(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    model = ngram_lm.train(docs.where("NOT held_out"))
+    scored = ngram_lm.score(docs, model)
+    return scored.select("doc_id", "held_out", "lm.n_tokens", "lm.n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "lm.base_score", "lm.score")
