@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import components, store
-from .shingles import FACTORS, U, WordHashes, mix, shingle_set
+from .shingles import FACTORS, U, Words, mix
 from .text import as_bytes, text_or_empty
 
 #: Texts link when 100 * shared >= SIMILAR * all of their shingles.
@@ -41,16 +41,15 @@ def _frequencies(texts: DataFrame) -> np.ndarray:
     """How often shingles occur, in counters that share a fixed number of places."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, found = WordHashes(), np.zeros(1 << COUNTER_BITS, np.int64)
+        words, found = Words(), np.zeros(1 << COUNTER_BITS, "<u4")
         for batch in batches:
-            for text in as_bytes(batch["text"]):
-                places = (shingle_set(text, hashes) >> U(64 - COUNTER_BITS)).astype(np.int64)
-                np.add.at(found, places, 1)
+            for shingles in words.shingle_sets(as_bytes(batch["text"])):
+                np.add.at(found, (shingles >> U(64 - COUNTER_BITS)).astype(np.int64), 1)
         parts = found.reshape(COUNTER_PARTS, -1)
         yield pa.RecordBatch.from_arrays([pa.array(range(COUNTER_PARTS), pa.int32()), pa.array([x.tobytes() for x in parts], pa.binary())], ["part", "counts"])
 
     def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x.as_buffer(), np.int64) for x in table["counts"])
+        total = sum(np.frombuffer(x.as_buffer(), "<u4").astype(np.int64) for x in table["counts"])
         return pa.table({"part": table["part"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
 
     kind = "part int, counts binary"
@@ -73,12 +72,11 @@ def _classes(texts: DataFrame, counts: np.ndarray) -> DataFrame:
     levels = texts.sparkSession.sparkContext.broadcast(np.ceil(np.log2(counts + 1)).astype(np.uint8))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, level = WordHashes(), levels.value
+        words, level = Words(), levels.value
         seeds = mix(np.arange(1, MINIMA + 1, dtype=U) * U(FACTORS[0]))[:, None] | U(1)
         for batch in batches:
             rows = []
-            for text in as_bytes(batch["text"]):
-                s = shingle_set(text, hashes)
+            for s in words.shingle_sets(as_bytes(batch["text"])):
                 if not len(s):
                     rows.append((0, None, None, None))
                     continue
@@ -103,11 +101,11 @@ def _compare(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     held = texts.sparkSession.sparkContext.broadcast(filled)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, filled = WordHashes(), held.value
+        words, filled = Words(), held.value
         for batch in batches:
             found = {}
-            for text in as_bytes(batch["text"]):
-                if len(s := shingle_set(text, hashes)):
+            for s in words.shingle_sets(as_bytes(batch["text"])):
+                if len(s):
                     place = (key := _key(s)) & ((1 << FILTER_BITS) - 1)
                     if filled[place >> 5] >> (place & 31) & 1:
                         found[key] = s.tobytes()
@@ -140,13 +138,16 @@ def _centres(texts: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _candidates(placed: DataFrame) -> DataFrame:
-    """Pairs of centres (a, b) of different components that share a rare shingle, from ``placed`` rows.
+    """Pairs of centres (a, b) of different components that may link, by the rare shingles they share.
 
-    ``placed``: rare, centre, distance, component. Carries the largest distance of the
-    members concerned. A task sends a shingle once per centre, however many copies it has.
+    ``placed``: rare, n, centre, distance, component. ``spread`` is the largest distance
+    of the members concerned. A task sends a shingle once per centre, however many copies
+    it has. Texts that link share 3/7 of the sum of their sizes or more, of which at most
+    the frequent three quarters of the larger one can lie outside the columns counted
+    here: pairs of single texts with a smaller count, or sizes too far apart, are dropped.
     """
     blocks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    entry = np.dtype([("shingle", "<u8"), ("centre", "<i8"), ("component", "<i8"), ("distance", "<f4")])
+    entry = np.dtype([("shingle", "<u8"), ("centre", "<i8"), ("component", "<i8"), ("distance", "<f4"), ("n", "<u4")])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,7 +156,7 @@ def _candidates(placed: DataFrame) -> DataFrame:
             rare = [np.frombuffer(x.as_buffer(), U) for x in batch["rare"]]
             rows = np.zeros(sum(map(len, rare)), entry)
             rows["shingle"] = np.concatenate(rare)
-            for name in ("centre", "component", "distance"):
+            for name in ("centre", "component", "distance", "n"):
                 rows[name] = np.repeat(batch[name].to_numpy(), [len(x) for x in rare])
             order = np.lexsort((-rows["distance"], rows["centre"], rows["shingle"]))
             rows = rows[order]
@@ -176,17 +177,21 @@ def _candidates(placed: DataFrame) -> DataFrame:
         step, at = 1, np.arange(len(rows) - 1)
         while len(at := at[at + step < len(rows)]) and len(at := at[rows["shingle"][at] == rows["shingle"][at + step]]):
             x, y = rows[at], rows[at + step]
-            other = x["component"] != y["component"]
+            close = 100 * np.minimum(x["n"], y["n"]).astype(np.int64) >= SIMILAR * np.maximum(x["n"], y["n"]).astype(np.int64)
+            other = (x["component"] != y["component"]) & (close | (x["distance"] + y["distance"] > 0))
             x, y = x[other], y[other]
             swap = x["centre"] > y["centre"]
-            pairs = [np.where(swap, y["centre"], x["centre"]), np.where(swap, x["centre"], y["centre"]), x["distance"] + y["distance"]]
+            pairs = [np.where(swap, y["centre"], x["centre"]), np.where(swap, x["centre"], y["centre"]), x["distance"] + y["distance"], x["n"], y["n"]]
             if len(x):
-                yield pa.RecordBatch.from_arrays([pa.array(v) for v in (*pairs[:2], pairs[2].astype(np.float64))], ["a", "b", "spread"])
+                yield pa.RecordBatch.from_arrays([pa.array(v) for v in (*pairs[:2], pairs[2].astype(np.float64), *(v.astype(np.int64) for v in pairs[3:]))], ["a", "b", "spread", "n", "m"])
             step += 1
 
-    dealt = placed.select("rare", "centre", "component", "distance").mapInArrow(deal, "block int, entries binary")
-    pairs = dealt.repartition(blocks, "block").mapInArrow(multiply, "a long, b long, spread double")
-    return pairs.groupBy("a", "b").agg(F.max("spread").alias("spread"), F.count("*").alias("columns"))
+    dealt = placed.select("rare", "n", "centre", "component", "distance").mapInArrow(deal, "block int, entries binary")
+    pairs = dealt.repartition(blocks, "block").mapInArrow(multiply, "a long, b long, spread double, n long, m long")
+    summed = pairs.groupBy("a", "b").agg(F.max("spread").alias("spread"), F.count("*").alias("columns"), F.max("n").alias("n"), F.max("m").alias("m"))
+    linked = F.ceil(SIMILAR * (F.col("n") + F.col("m")) / (100 + SIMILAR))
+    outside = F.ceil(SIMILAR * F.greatest("n", "m") / 100) - 1
+    return summed.where((F.col("spread") > 0) | (F.col("columns") >= linked - outside)).select("a", "b", "spread")
 
 
 def near_copies(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -203,8 +208,8 @@ def near_copies(docs: DataFrame, text_col: str = "text") -> DataFrame:
     links = centres.selectExpr("key a", "centre b")
     roots = components(links, "near_copies")
 
-    known = classes.where("key IS NOT NULL").select("key", "rare").join(centres, "key", "left").join(roots.withColumnRenamed("node", "key"), "key", "left")
-    placed = known.select("key", "rare", F.coalesce("centre", "key").alias("centre"), F.coalesce("distance", F.lit(0.0)).alias("distance"), F.coalesce("root", "key").alias("component"))
+    known = classes.where("key IS NOT NULL").select("key", "n", "rare").join(centres, "key", "left").join(roots.withColumnRenamed("node", "key"), "key", "left")
+    placed = known.select("key", "n", "rare", F.coalesce("centre", "key").alias("centre"), F.coalesce("distance", F.lit(0.0)).alias("distance"), F.coalesce("root", "key").alias("component"))
     compared = store(_similar(_compare(texts, store(_candidates(placed), "near_copies"))), "near_copies")
     more = compared.where("linked").select("a", "b")
     # Centres too far apart to link, but not far enough to rule out their members.

@@ -24,30 +24,20 @@ from pyspark.sql import functions as F
 
 from ..session import fresh_folder
 from .components import store
-from .shingles import FACTORS, U, WordHashes, mix
+from .shingles import BATCH_BYTES, FACTORS, U, Words, mix
 from .text import as_bytes, byte_groups, text_or_empty
 
 #: Hashes of the start and the end of a text; no word hashes to them but by chance.
-START, END = 0x5354415254, 0x454E44
-#: Bytes of text that are counted or scored together.
-BATCH_BYTES = 8 << 20
+START, END = U(0x5354415254), U(0x454E44)
 WORD = np.dtype([("count", "<i8"), ("before", "<i8")])
 CONTEXT = np.dtype([("total", "<i8"), ("once", "<i4"), ("twice", "<i4"), ("more", "<i4")])
 
 
-def bigrams_of(texts: list[bytes], hashes: WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def bigrams_of(texts: list[bytes], words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First and second words of all bigrams, and the number of each text's bigrams."""
-    sizes, parts = np.zeros(len(texts), np.int64), []
-    for i, text in enumerate(texts):
-        words = text.lower().split()
-        sizes[i] = len(words) + 1
-        row = np.empty(len(words) + 2, U)
-        row[0], row[-1] = START, END
-        row[1:-1] = np.fromiter(map(hashes.__getitem__, words), U, len(words))
-        parts.append(row)
-    flat = np.concatenate(parts)
-    last = np.cumsum(sizes + 1) - 1
-    return np.delete(flat, last), np.delete(flat, last - sizes), sizes
+    hashes, counts = words.read(texts)
+    ends = np.cumsum(counts)
+    return np.insert(hashes, ends - counts, START), np.insert(hashes, ends, END), counts + 1
 
 
 def joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -132,11 +122,11 @@ def train(docs: DataFrame, text_col: str = "text") -> BigramModel:
     folder = folder if "://" in folder or folder.startswith("file:") else f"file://{os.path.abspath(folder)}"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        reader = Words()
         for batch in batches:
             texts = as_bytes(batch["text"])
             for a, b in byte_groups(texts, BATCH_BYTES):
-                first, second, _ = bigrams_of(texts[a:b], hashes)
+                first, second, _ = bigrams_of(texts[a:b], reader)
                 order = np.lexsort((second, first))
                 first, second = first[order], second[order]
                 new = np.flatnonzero(np.append(True, (first[1:] != first[:-1]) | (second[1:] != second[:-1])))
@@ -240,14 +230,14 @@ def score(docs: DataFrame, model: BigramModel, text_col: str = "text", out_col:
 
     @F.arrow_udf("n_tokens long, n_known long, base_score double, score double")
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        m, hashes = SimpleNamespace(**held.value), WordHashes()
+        m, reader = SimpleNamespace(**held.value), Words()
         pairs = {b: _map(m.folder, name, n, U, np.dtype("<u4")) for b, name, n, _, _ in m.pairs}
         contexts = {b: _map(m.folder, name, n, U, CONTEXT) for b, _, _, name, n in m.pairs}
         words = {b: _map(m.folder, name, n, U, WORD) for b, name, n in m.words}
         for batch in batches:
             texts, parts = as_bytes(batch), []
             for a, b in byte_groups(texts, BATCH_BYTES):
-                first, second, sizes = bigrams_of(texts[a:b], hashes)
+                first, second, sizes = bigrams_of(texts[a:b], reader)
                 known, place = np.unique(np.concatenate([first, second]), return_inverse=True)
                 home = mix(known) % U(m.blocks)
                 word, context = look_up(words, home, known, WORD), look_up(contexts, home, known, CONTEXT)

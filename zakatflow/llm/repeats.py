@@ -27,14 +27,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import store
-from .shingles import U, mix
+from .shingles import Rolling, U, mix
 from .text import as_bytes, text_or_empty
 
 LENGTH = 100
 #: Bytes under the rolling hash, and strings that are parsed at a time.
 TRIGGER = 24
 PARSED = 1 << 20
-BASE = 0x9E3779B97F4A7C13
 #: Bits of the filter of wanted documents: 2 MB at any size of the corpus.
 FILTER_BITS = 24
 #: A run of ``count`` strings from ``start``; ``known``: its earlier copy was seen by the same task.
@@ -42,28 +41,6 @@ ENTRY = np.dtype([("key", "<u8"), ("trigger", "<u4"), ("doc", "<i8"), ("tie", "<
 RUN = np.dtype([("start", "<u4"), ("count", "<u4")])
 
 
-class Rolling:
-    """Hashes of all substrings of a text, from sums over its prefixes modulo 2**64."""
-
-    def __init__(self) -> None:
-        factors = np.full(PARSED + LENGTH + 1, BASE, U)
-        inverse = np.full(PARSED + LENGTH + 1, pow(BASE, -1, 1 << 64), U)
-        factors[0] = inverse[0] = 1
-        self.up, self.down = np.cumprod(factors), np.cumprod(inverse)
-
-    def read(self, text: np.ndarray) -> None:
-        self.sums = np.zeros(len(text) + 1, U)
-        np.cumsum((text.astype(U) + U(1)) * self.up[: len(text)], out=self.sums[1:])
-
-    def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mix((self.sums[end] - self.sums[start]) * self.down[start])
-
-    def every(self, size: int) -> np.ndarray:
-        """Hashes of all substrings of one size."""
-        n = len(self.sums) - size
-        return mix((self.sums[size:] - self.sums[:n]) * self.down[:n])
-
-
 def parse(text: np.ndarray, rolling: Rolling) -> tuple[np.ndarray, ...]:
     """The phrases of up to ``PARSED`` strings: start, count of strings, hash of the phrase, hash of its trigger."""
     rolling.read(text)
