@@ -35,6 +35,8 @@ MINIMA = 8
 #: Bits of the counters of shingle frequencies, and of the filter of wanted texts: 4 MB and 2 MB at any size of the table.
 COUNTER_BITS, FILTER_BITS = 20, 24
 COUNTER_PARTS = 64
+#: Bytes of shingle sets that a task hands over at a time.
+SENT_BYTES = 4 << 20
 
 
 def _frequencies(texts: DataFrame) -> np.ndarray:
@@ -100,16 +102,23 @@ def _compare(texts: DataFrame, pairs: DataFrame) -> DataFrame:
         filled[word] = value
     held = texts.sparkSession.sparkContext.broadcast(filled)
 
+    def rows_of(found: dict[int, bytes]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.binary())], ["key", "shingles"])
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, filled = Words(), held.value
         for batch in batches:
-            found = {}
+            found, held_bytes = {}, 0
             for s in words.shingle_sets(as_bytes(batch["text"])):
+                if held_bytes > SENT_BYTES:
+                    yield rows_of(found)
+                    found, held_bytes = {}, 0
                 if len(s):
                     place = (key := _key(s)) & ((1 << FILTER_BITS) - 1)
                     if filled[place >> 5] >> (place & 31) & 1:
                         found[key] = s.tobytes()
-            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.binary())], ["key", "shingles"])
+                        held_bytes += s.nbytes
+            yield rows_of(found)
 
     @F.arrow_udf("long")
     def shared(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

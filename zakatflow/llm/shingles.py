@@ -14,7 +14,7 @@ SHINGLE_WORDS = 5
 FACTORS = [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD]
 BASE = 0x9E3779B97F4A7C13
 #: Bytes of text that are hashed together.
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 19
 U = np.uint64
 
 
