@@ -32,7 +32,7 @@ from .text import as_bytes, text_or_empty
 
 LENGTH = 100
 #: Bytes under the rolling hash, and strings that are parsed at a time.
-TRIGGER = 24
+TRIGGER = 40
 PARSED = 1 << 20
 #: Bits of the filter of wanted documents: 2 MB at any size of the corpus.
 FILTER_BITS = 24
@@ -89,8 +89,11 @@ def _runs(rows: np.ndarray) -> dict[tuple[int, int], bytes]:
     return {(int(rows["doc"][a]), int(rows["tie"][a])): x.tobytes() for a, x in zip(new, np.split(runs, new[1:]))}
 
 
-def _sort_blocks(dealt: DataFrame, blocks: int) -> DataFrame:
-    """(doc, tie, repeats, unsure): runs that repeat earlier ones, and first phrases whose trigger others share."""
+def _sort_blocks(dealt: DataFrame, blocks: int, phrases: bool) -> DataFrame:
+    """(doc, tie, repeats, unsure): runs that repeat earlier ones, and first phrases whose trigger others share.
+
+    Not for ``phrases``, entries are single strings and none is unsure.
+    """
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [np.frombuffer(x.as_buffer(), ENTRY) for batch in batches for x in batch["entries"]]
@@ -100,7 +103,7 @@ def _sort_blocks(dealt: DataFrame, blocks: int) -> DataFrame:
         fresh = rows[rows["known"] == 0]
         later = _known(fresh, np.lexsort((fresh["start"], fresh["tie"], fresh["doc"], fresh["key"])))
         repeats = _runs(np.concatenate([rows[rows["known"] > 0], fresh[later]]))
-        first = fresh[~later]
+        first = fresh[~later & phrases]
         first = first[np.argsort(first["trigger"], kind="stable")]
         same = first["trigger"][1:] == first["trigger"][:-1]
         unsure = _runs(first[np.append(same, False) | np.append(False, same)] if len(first) else first)
@@ -172,14 +175,14 @@ def repeated_spans(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame,
                     if len(some):
                         rolling.read(data[at : at + PARSED + LENGTH - 1])
                         key = rolling.hashes(some - at, some - at + LENGTH)
-                        found.append(entries(doc, tie, some, 1, key, np.arange(len(some))))
+                        found.append(entries(doc, tie, some, 1, key, 0))
             yield from _deal(np.concatenate(found), "key", blocks)
 
     columns = texts.select("doc", "tie", "text")
-    whole = store(_sort_blocks(columns.mapInArrow(phrases, "block int, entries binary"), blocks), "repeats")
+    whole = store(_sort_blocks(columns.mapInArrow(phrases, "block int, entries binary"), blocks, True), "repeats")
     marked, runs = _having(columns, whole, "unsure")
     cut = marked.where("wanted").join(runs, ["doc", "tie"]).select("doc", "tie", "text", "runs").mapInArrow(suffixes, "block int, entries binary")
-    ends = store(_sort_blocks(cut, blocks).select("doc", "tie", "repeats"), "repeats")
+    ends = store(_sort_blocks(cut, blocks, False).select("doc", "tie", "repeats"), "repeats")
     return texts, whole.select("doc", "tie", "repeats").union(ends).where("repeats IS NOT NULL")
 
 
