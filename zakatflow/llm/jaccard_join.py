@@ -37,6 +37,8 @@ COUNTER_BITS, FILTER_BITS = 20, 24
 COUNTER_PARTS = 64
 #: Bytes of shingle sets that a task hands over at a time.
 SENT_BYTES = 4 << 20
+#: Texts whose rare shingles are sorted together before they are dealt out.
+SORTED_ROWS = 2000
 
 
 def _frequencies(texts: DataFrame) -> np.ndarray:
@@ -159,9 +161,7 @@ def _candidates(placed: DataFrame) -> DataFrame:
     entry = np.dtype([("shingle", "<u8"), ("centre", "<i8"), ("component", "<i8"), ("distance", "<f4"), ("n", "<u4")])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (b.slice(i, SORTED_ROWS) for b in batches for i in range(0, b.num_rows, SORTED_ROWS)):
             rare = [np.frombuffer(x.as_buffer(), U) for x in batch["rare"]]
             rows = np.zeros(sum(map(len, rare)), entry)
             rows["shingle"] = np.concatenate(rare)
