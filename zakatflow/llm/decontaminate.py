@@ -161,7 +161,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text_col: str = "text"
                         merged[-1][1] = max(b, merged[-1][1])
                     else:
                         merged.append([a, b])
-                places = [m.span() for m in WORD.finditer(text)] if merged else []
+                places = [m.span() for m in WORD.finditer(text.lower())] if merged else []
                 found.append({
                     "n_words": len(words), "n_hit": sum(b - a for a, b in merged), "items": sorted(items, key=str),
                     "spans": [{"start": places[a][0], "end": places[b - 1][1]} for a, b in merged],
