@@ -31,8 +31,8 @@ class Predictor:
     def __init__(self, vocabulary: int) -> None:
         self.counts = np.zeros(vocabulary, np.int64)
         self.fresh: list[np.ndarray] = []
-        self.guess = [np.zeros(vocabulary, np.int64), np.zeros(1 << TABLE_BITS, np.int64)]
-        self.trust = [np.zeros(vocabulary, np.int64), np.zeros(1 << TABLE_BITS, np.int64)]
+        self.guess = [np.zeros(vocabulary, np.int32), np.zeros(1 << TABLE_BITS, np.int32)]
+        self.trust = [np.zeros(vocabulary, np.int8), np.zeros(1 << TABLE_BITS, np.int8)]
         self.judged = np.full((3, (SURE + 1) ** 2), [[16], [1], [1]], np.float64)  # seen, order 1 right, order 2 right
         self.step = 0
         self._refit()
@@ -53,7 +53,7 @@ class Predictor:
         self.keys = last, (last * 40503 + before * 30011) & ((1 << TABLE_BITS) - 1)
         self.guesses = [guess[key] for guess, key in zip(self.guess, self.keys)]
         self.levels = [trust[key] for trust, key in zip(self.trust, self.keys)]
-        self.context = self.levels[0] * (SURE + 1) + self.levels[1]
+        self.context = self.levels[0].astype(np.int64) * (SURE + 1) + self.levels[1]
         room = (1 << WEIGHT_BITS) - 8
         first, second = (self.judged[1:] / self.judged[0] * (room / 2)).astype(np.int64) * 2
         second = np.minimum(second, room)
@@ -109,7 +109,7 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
     table = np.ascontiguousarray(table.reshape(lanes, STEPS).T)
     model, each = Predictor(vocabulary), np.arange(lanes)
     low, span = np.zeros(lanes, U), np.full(lanes, ~U(0))
-    words, used = np.zeros((lanes, 2 * STEPS + 5), np.int64), np.ones(lanes, np.int64)  # word 0 takes no carry
+    words, used = np.zeros((lanes, 2 * STEPS + 5), np.int32), np.ones(lanes, np.int64)  # word 0 takes no carry
     last = before = np.zeros(lanes, np.int64)
 
     def emit(who: np.ndarray) -> None:

@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .range_coder import decode_block, encode_block
-from .text import as_bytes, text_or_empty
-from .token_counts import BATCH_BYTES, PieceEncoder, slices
+from .text import as_bytes, byte_groups, text_or_empty
+from .token_counts import BATCH_BYTES, PieceEncoder, pieces_of, slices
 
 #: Ids after which a block is closed, at the next end of a document.
-BLOCK_IDS = 1 << 20
+BLOCK_IDS = 1 << 19
 BLOCKS = "part int, block int, start_in_part long, doc_ids array<long>, sizes array<long>, payload binary"
 
 
@@ -48,19 +48,21 @@ def write_archive(docs: DataFrame, tokenizer_file: str, path: str, end_id: int,
 
         for batch in batches:
             part = batch["part"][0].as_py() if batch.num_rows else part
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), as_bytes(batch["text"])):
-                found = []
-                for piece in slices(text, BATCH_BYTES):
-                    words = piece.split()
-                    if not encoder.known.keys() >= (distinct := set(words)):
-                        encoder.learn(distinct)
-                    found += map(encoder.known.__getitem__, words)
-                ids.append(b"".join([*found, end]))
-                doc_ids.append(doc_id)
-                held += len(ids[-1]) // 4
-                if held >= BLOCK_IDS:
-                    yield close()
-                    doc_ids, ids, held, before, block = [], [], 0, before + held, block + 1
+            names, texts = batch["doc_id"].to_pylist(), as_bytes(batch["text"])
+            for a, b in byte_groups(texts, BATCH_BYTES):
+                found: list[list[bytes]] = [[] for _ in range(a, b)]
+                for group in [texts[a:b]] if b - a > 1 else ([x] for x in slices(texts[a], BATCH_BYTES)):
+                    pieces = [pieces_of(x) for x in group]
+                    encoder.learn(set().union(*pieces))
+                    for i, words in enumerate(pieces):
+                        found[i].append(b"".join(map(encoder.known.__getitem__, words)))
+                for doc_id, parts in zip(names[a:b], found):
+                    ids.append(b"".join([*parts, end]))
+                    doc_ids.append(doc_id)
+                    held += len(ids[-1]) // 4
+                    if held >= BLOCK_IDS:
+                        yield close()
+                        doc_ids, ids, held, before, block = [], [], 0, before + held, block + 1
         if ids:
             yield close()
 

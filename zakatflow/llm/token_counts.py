@@ -2,13 +2,14 @@
 
 Texts arrive in Arrow batches, are regrouped into batches of about equal bytes,
 and only lengths go back to Spark. The vocabulary drops white space and never
-joins tokens across it, so every text may be cut there: a count is the sum over
-the pieces between white space. Each distinct piece of a batch is encoded once
+joins tokens across it or from a letter to a mark, so every text may be cut there:
+a count is the sum over the pieces. Each distinct piece of a batch is encoded once
 and its length remembered, within a bounded memory.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -23,6 +24,17 @@ BATCH_BYTES = 4 << 20
 REMEMBERED = 1 << 20
 #: White space at which a text may be cut: ASCII only, a subset of what the vocabulary drops.
 SPACE = b" \t\n\r\x0b\x0c"
+#: Where a letter meets a mark that never joins it in a token.
+MARK = re.compile(rb"(?<=[a-z])(?=[.,;:!?])")
+
+
+def pieces_of(text: bytes) -> list[bytes]:
+    """``text`` cut wherever no token can span the cut, in few distinct pieces.
+
+    The vocabulary has lower case only. Texts that may hold special strings, which
+    match as they are written, are cut at white space alone.
+    """
+    return text.split() if b"<|" in text else MARK.sub(b" ", text.lower()).split()
 
 
 class PieceEncoder:
@@ -78,13 +90,11 @@ def token_counts(docs: DataFrame, tokenizer_file: str, text_col: str = "text", o
             texts, counts = as_bytes(batch), []
             for a, b in byte_groups(texts, BATCH_BYTES):
                 totals = [0] * (b - a)
-                for i, text in enumerate(texts[a:b]) if b - a > 1 else ((0, s) for s in slices(texts[a], BATCH_BYTES)):
-                    pieces = text.split()
-                    try:
-                        totals[i] += sum(map(encoder.known.__getitem__, pieces))
-                    except KeyError:
-                        encoder.learn(set(pieces))
-                        totals[i] += sum(map(encoder.known.__getitem__, pieces))
+                for group in [texts[a:b]] if b - a > 1 else ([x] for x in slices(texts[a], BATCH_BYTES)):
+                    pieces = [pieces_of(x) for x in group]
+                    encoder.learn(set().union(*pieces))
+                    for i, found in enumerate(pieces):
+                        totals[i] += sum(map(encoder.known.__getitem__, found))
                 counts += totals
             yield pa.array(counts, pa.int64())
 
