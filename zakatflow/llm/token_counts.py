@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from .text import as_bytes, byte_groups, text_or_empty
 
 #: Bytes of text that are encoded together, and pieces whose result is remembered.
-BATCH_BYTES = 4 << 20
-REMEMBERED = 1 << 20
+BATCH_BYTES = 1 << 20
+REMEMBERED = 1 << 18
 #: White space at which a text may be cut: ASCII only, a subset of what the vocabulary drops.
 SPACE = b" \t\n\r\x0b\x0c"
 #: Where a letter meets a mark that never joins it in a token.
