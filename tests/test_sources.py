@@ -11,7 +11,7 @@ from zakatflow.operators.intake import payment_intake
 from zakatflow.operators.listings import list_dimension
 from zakatflow.sources.commit import commit_ledger, unapplied
 from zakatflow.sources.source_names import load_source_ledger
-from zakatflow.sources.tables import load_ledger
+from zakatflow.sources.tables import load_ledger, read_table
 
 
 def test_source_names_are_renamed_and_recoded(spark):
@@ -77,3 +77,8 @@ def test_wrong_column_type_fails_at_load(spark):
         .write.parquet(os.path.join(root, "unit.parquet"))
     with pytest.raises(SchemaMismatch):
         read_table(spark, root, "unit")
+
+
+def test_both_folder_layouts_load_through_a_uri(spark, sf001, tmp_path):
+    read_table(spark, sf001, "tariff").write.parquet(str(tmp_path / "tariff"))
+    assert read_table(spark, f"file://{tmp_path}", "tariff").count() == read_table(spark, f"file://{sf001}", "tariff").count()

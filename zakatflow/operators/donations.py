@@ -172,7 +172,7 @@ def overbooked_donations(L: Ledger) -> DataFrame:
     """Payments whose donations exceed the change their intake produced
     (max(0, paid − headcount × tariff price)), as when change is booked twice."""
     t = L.tariff.select(F.col("id").alias("t_id"), F.col("price").alias("t_price"))
-    p = L.payment.filter(F.col("paid").isNotNull()).join(F.broadcast(t), F.col("tariff_id") == F.col("t_id"), "inner")
+    p = L.payment.filter(F.col("paid").isNotNull()).join(t, F.col("tariff_id") == F.col("t_id"), "inner")
     p = p.select("id", money(F.greatest(F.col("paid") - F.col("headcount") * F.col("t_price"), F.lit(0))).alias("intake_change"))
     sums = _donation_sums(L.donation)
     j = p.join(sums, p["id"] == sums["payment_id"], "inner")

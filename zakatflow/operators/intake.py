@@ -41,8 +41,7 @@ def validate_submissions(L: Ledger, subs: DataFrame) -> DataFrame:
     price and kg, and ``reason``: the first failing rule, NULL when valid."""
     s = subs.withColumnRenamed("paid", "paid_text").withColumn("paid_value", rupiah_digits(F.col("paid_text")))
     t = L.tariff.select(F.col("id").alias("t_id"), F.col("price").alias("t_price"), F.col("kg").alias("t_kg"))
-    # The tariff table has a fixed handful of rows, so it is broadcast.
-    s = s.join(F.broadcast(t), s["tariff_id"] == t["t_id"], "left")
+    s = s.join(t, s["tariff_id"] == t["t_id"], "left")
     s = s.join(_exists(L.unit, "u"), s["unit_id"] == F.col("u"), "left")
     s = s.join(_exists(L.staff, "st"), s["staff_id"] == F.col("st"), "left")
     payers = F.col("payers")

@@ -23,13 +23,19 @@ class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or stores it with another type."""
 
 
-def table_path(root: str, name: str, fmt: str = "parquet") -> str:
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it names it."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store, store.makeQualified(place)
+
+
+def table_path(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> str:
     """Location of table ``name`` under ``root``: ``root/name.parquet`` when that
-    exists, else the directory ``root/name``."""
+    exists in the store that holds it, else the directory ``root/name``."""
     candidate = os.path.join(root, f"{name}.{fmt}")
-    if "://" in root or os.path.exists(candidate):
-        return candidate
-    return os.path.join(root, name)
+    store, place = file_system(spark, candidate)
+    return candidate if store.exists(place) else os.path.join(root, name)
 
 
 def _compatible(stored: T.DataType, declared: T.DataType) -> bool:
@@ -69,7 +75,7 @@ def read_table(
     order with declared types, so later column pruning reaches the scan.
     """
     declared = ALL_SCHEMAS[name]
-    path = table_path(root, name, fmt)
+    path = table_path(spark, root, name, fmt)
     reader = spark.read.options(**(options or {}))
     if fmt in ("parquet", "orc"):
         df = reader.format(fmt).load(path)
@@ -106,13 +112,17 @@ def read_jdbc_table(
 ) -> DataFrame:
     """Read one ledger table over JDBC, split into ``num_partitions`` id ranges.
 
-    ``id_bounds`` gives the (lowest, highest) id; the slices only balance the read
-    and never filter rows. Without bounds the table is read as one slice.
+    ``id_bounds`` gives the (lowest, highest) id, by default asked from the database;
+    the slices only balance the read and never filter rows.
     """
     declared = ALL_SCHEMAS[name]
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", source_table or name)
     for k, v in (properties or {}).items():
         reader = reader.option(k, v)
+    if id_bounds is None:
+        bounds = f"(SELECT min(id) AS low, max(id) AS high FROM {source_table or name}) bounds"
+        found = spark.read.format("jdbc").option("url", url).option("dbtable", bounds).options(**(properties or {})).load().first()
+        id_bounds = tuple(map(int, found)) if found and found[0] is not None else None
     if id_bounds is not None:
         reader = (
             reader.option("partitionColumn", "id")

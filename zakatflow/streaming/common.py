@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..schemas import ALL_SCHEMAS
 from ..session import job_folder
+from ..sources.tables import file_system
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -39,23 +40,17 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files: int | Non
 
 
 # Version of the state and output layout; a new layout starts in a new folder.
-STATE_LAYOUT = "v3"
+STATE_LAYOUT = "v4"
 
 
 def state_folder(spark: SparkSession, job: str, source: str) -> str:
     """The job's folder for one input source, under the shared checkpoint root."""
-    key = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:16]
+    key = hashlib.sha1(file_system(spark, source)[1].toString().encode()).hexdigest()[:16]
     return job_folder(spark, job, STATE_LAYOUT, key)
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def is_file(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
+    fs, p = file_system(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
