@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .text import text_or_empty
+from .text import in_parts, text_or_empty
 
 #: How the rank files expect texts to be split before the merges.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -110,7 +110,7 @@ def _encode_long(texts: DataFrame, ranks, chunk: int, overlap: int) -> DataFrame
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(ranks.value)
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
                 done = encode_chunk(encoding, row["start"], row["then"], row["piece"], overlap)
                 yield pa.RecordBatch.from_pylist([{"_key": row["_key"], "start": row["start"], **done}], schema=encoded)
 
@@ -139,7 +139,7 @@ def encode(docs: DataFrame, ranks_file: str, text_col: str = "text", out_col: st
     def whole(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = load_encoding(ranks.value)
         for batch in batches:
-            yield pa.array([np.asarray(encoding.encode_to_numpy(x, disallowed_special=()), "<u4").tobytes() for x in batch.to_pylist()], pa.binary())
+            yield in_parts(batch, lambda x: np.asarray(encoding.encode_to_numpy(x, disallowed_special=()), "<u4").tobytes(), pa.binary())
 
     text, columns = text_or_empty(text_col), [c for c in docs.columns if c != out_col]
     short = docs.where(F.length(text) <= chunk).withColumn(out_col, whole(text)).select(*columns, out_col)
@@ -156,7 +156,7 @@ def decode(docs: DataFrame, ranks_file: str, ids_col: str = "token_ids", out_col
     def join(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         by_rank = {rank: token for token, rank in read_ranks(ranks.value).items()}
         for batch in batches:
-            yield pa.array([None if x is None else b"".join(map(by_rank.__getitem__, np.frombuffer(x, "<u4").tolist())) for x in batch.to_pylist()], pa.binary())
+            yield in_parts(batch, lambda x: None if x is None else b"".join(map(by_rank.__getitem__, np.frombuffer(x, "<u4").tolist())), pa.binary())
 
     return docs.withColumn(out_col, join(F.col(ids_col)))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -26,6 +26,12 @@ def byte_groups(texts: list[bytes], most: int) -> Iterator[tuple[int, int]]:
         yield begin, len(texts)
 
 
+def in_parts(values: pa.Array, change: Callable, kind: pa.DataType, rows: int = 256) -> pa.Array:
+    """``change`` of every value, held as Python objects for a few rows at a time."""
+    parts = (values.slice(i, rows).to_pylist() for i in range(0, max(len(values), 1), rows))
+    return pa.concat_arrays([pa.array([change(x) for x in part], kind) for part in parts])
+
+
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of every text of an Arrow array; null is empty."""
     kind = pa.large_binary() if pa.types.is_large_string(texts.type) else pa.binary()
