@@ -33,10 +33,10 @@ def write_archive(docs: DataFrame, tokenizer_file: str, path: str, end_id: int,
     Null texts are empty. Null ids come first; rows with equal ids follow each other in
     order of a hash of their texts, each with its own entry.
     """
-    model = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    shared = docs.sparkSession.sparkContext.broadcast({"model": Path(tokenizer_file).read_text(encoding="utf-8")})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(model.value, lambda x: np.array(x.ids, "<u4").tobytes())
+        encoder = PieceEncoder.of_worker(shared.value, lambda x: np.array(x.ids, "<u4").tobytes())
         vocabulary = encoder.tokenizer.get_vocab_size()
         end = np.array([end_id], "<u4").tobytes()
         doc_ids, ids, held, before, block, part = [], [], 0, 0, 0, 0

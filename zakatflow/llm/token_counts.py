@@ -3,8 +3,8 @@
 Texts arrive in Arrow batches, are regrouped into batches of about equal bytes,
 and only lengths go back to Spark. The vocabulary drops white space and never
 joins tokens across it or from a letter to a mark, so every text may be cut there:
-a count is the sum over the pieces. Each distinct piece of a batch is encoded once
-and its length remembered, within a bounded memory.
+a count is the sum over the pieces. Each distinct piece is encoded once and its
+length remembered, within a bounded memory that outlasts the task.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ REMEMBERED = 1 << 18
 #: White space at which a text may be cut: ASCII only, a subset of what the vocabulary drops.
 SPACE = b" \t\n\r\x0b\x0c"
 #: Where a letter meets a mark that never joins it in a token.
-MARK = re.compile(rb"(?<=[a-z])(?=[.,;:!?])")
+MARK = re.compile(rb"(?<=[a-z])(?=[!-/:-@\[-`{-~])")
 
 
 def pieces_of(text: bytes) -> list[bytes]:
@@ -49,13 +49,31 @@ class PieceEncoder:
 
         self.tokenizer, self.value = Tokenizer.from_str(tokenizer_json), value
         self.known: dict[bytes, object] = {}
+        self.older: dict[bytes, object] = {}
+
+    @classmethod
+    def of_worker(cls, shared: dict, value) -> PieceEncoder:
+        """The encoder that earlier tasks of this Python worker left in ``shared``, or a new one.
+
+        ``shared`` is the value of a broadcast, of which every worker keeps its own copy.
+        """
+        if "encoder" not in shared:
+            shared["encoder"] = cls(shared["model"], value)
+        return shared["encoder"]
 
     def learn(self, pieces: set[bytes]) -> None:
-        """Encode the pieces not seen before, in batches of equal bytes."""
-        new = [x for x in pieces if x not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = list(pieces)
+        """Put all ``pieces`` into ``known``; encode those not remembered, in batches of equal bytes.
+
+        When half of the memory is full, pieces not used since it was last half full are forgotten.
+        """
+        if len(self.known) > REMEMBERED // 2:
+            self.known, self.older = {}, self.known
+        new = []
+        for piece in pieces.difference(self.known):
+            if piece in self.older:
+                self.known[piece] = self.older[piece]
+            else:
+                new.append(piece)
         for a, b in byte_groups(new, BATCH_BYTES // 8):
             texts = [x.decode() for x in new[a:b]]
             for piece, encoded in zip(new[a:b], self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
@@ -81,11 +99,11 @@ def token_counts(docs: DataFrame, tokenizer_file: str, text_col: str = "text", o
     Null and empty texts have 0 tokens. An existing ``out_col`` is replaced; other
     columns and repeated rows stay as they are.
     """
-    model = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    shared = docs.sparkSession.sparkContext.broadcast({"model": Path(tokenizer_file).read_text(encoding="utf-8")})
 
     @F.arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = PieceEncoder(model.value, len)
+        encoder = PieceEncoder.of_worker(shared.value, len)
         for batch in batches:
             texts, counts = as_bytes(batch), []
             for a, b in byte_groups(texts, BATCH_BYTES):
