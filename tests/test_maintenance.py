@@ -52,6 +52,21 @@ def test_upsert_units(spark):
     assert len(units) == 3
 
 
+def test_keys_count_as_held_at_the_time_of_the_request(spark):
+    t = T0 + dt.timedelta(days=1)
+    save = lambda seq, id, code: (seq, t, 1, id, 1, code, "Ketua", None)
+    cases = [
+        ([save(1, 1, "RT 01"), save(2, 1, "RT 01")], ["updated", "updated"]),           # the same row twice
+        ([save(1, 2, "RT 01"), save(2, 1, "RT 01")], ["key_conflict", "updated"]),      # a refused request takes nothing
+        ([save(1, 1, "RT 05"), save(2, None, "RT 01")], ["updated", "inserted"]),       # a key given up is free
+        ([save(1, None, "RT 01"), save(2, 1, "RT 05"), save(3, 2, "RT 01"), save(4, 1, "RT 02"), save(5, None, "RT 01")],
+         ["key_conflict", "updated", "updated", "updated", "key_conflict"]),
+    ]
+    for rows, want in cases:
+        out, _ = upsert_dimension(base(spark), "unit", upsert_rows(spark, rows))
+        assert [r["outcome"] for r in out.orderBy("seq").collect()] == want
+
+
 def test_upsert_tariff_keeps_its_author(spark):
     L = base(spark)
     t = T0 + dt.timedelta(days=2)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.text import natural_key, phone_digits
 from ..ledger import Ledger
 from ..schemas import TABLES
+from ..session import cut_lineage
 from .common import dedupe_requests, scalar
 from .quality import validate_rows
 
@@ -242,12 +243,46 @@ UPSERT_COLUMNS = {
 }
 
 
+def _refuse_held_keys(stored: DataFrame, r: DataFrame) -> DataFrame:
+    """Requests ``r`` with ``key_conflict`` as the reason where another id holds the
+    key ``__k`` when the request's turn comes.
+
+    A decision depends on earlier decisions only. All valid requests count as granted
+    at first; each round decides them anew by the grants of the round before, until
+    nothing changes. The rounds needed are those of the longest chain of requests that
+    turn on each other, not the number of requests.
+    """
+    asked = cut_lineage(r.filter(F.col("reason").isNull()).select("seq", "target_id", "__k", F.lit(True).alias("ok")))
+    later = Window.partitionBy("target_id").orderBy(F.desc("seq")).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("__k").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    while True:
+        # A granted key is held until the next grant to the same id.
+        until = F.coalesce(F.min(F.when(F.col("ok"), F.col("seq"))).over(later), F.lit(NEVER))
+        held = asked.withColumn("until", until)
+        taken = F.last(F.when(F.col("ok"), F.struct("until", F.col("target_id").alias("id"))), ignorenulls=True).over(earlier)
+        # Stored keys are held until the first grant to their id. Of several holders, the last two to let go matter.
+        first = asked.filter("ok").groupBy(F.col("target_id").alias("id")).agg(F.min("seq").alias("until"))
+        holders = stored.join(first, "id", "left").select("__k", F.struct(F.coalesce("until", F.lit(NEVER)).alias("until"), "id").alias("h"))
+        last = holders.groupBy("__k").agg(F.max("h").alias("h1"))
+        second = holders.join(last, "__k").filter(F.col("h") != F.col("h1")).groupBy("__k").agg(F.max("h").alias("h2"))
+        found = held.withColumn("h0", taken).join(last, "__k", "left").join(second, "__k", "left")
+        by_other = [F.coalesce((F.col(h)["id"] != F.col("target_id")) & (F.col(h)["until"] > F.col("seq")), F.lit(False)) for h in ("h0", "h1", "h2")]
+        decided = found.select("seq", "target_id", "__k", (~(by_other[0] | by_other[1] | by_other[2])).alias("ok"), F.col("ok").alias("was"))
+        decided = cut_lineage(decided)
+        asked = decided.drop("was")
+        if decided.filter("ok != was").isEmpty():
+            break
+    refused = asked.filter("NOT ok").select(F.col("seq").alias("__refused"))
+    r = r.join(refused, r["seq"] == refused["__refused"], "left")
+    return r.withColumn("reason", F.when(F.col("__refused").isNotNull(), "key_conflict").otherwise(F.col("reason")))
+
+
 def upsert_dimension(L: Ledger, table: str, rows: DataFrame) -> tuple[DataFrame, Ledger]:
     """Insert (NULL id) or update dimension rows after the entry-form rules and
     natural-key checks. ``rows`` carries seq, requested_at, staff_id, id and
     the table's columns. Outcome: unknown_id, the failed form rule,
-    key_conflict (the key belongs to another id, or an earlier row of the
-    batch took it), else inserted or updated. Updates keep created_at; tariffs
+    key_conflict (another id holds the key when the request's turn comes in
+    ``seq`` order), else inserted or updated. Updates keep created_at; tariffs
     record their author."""
     cols = UPSERT_COLUMNS[table]
     r = dedupe_requests(rows)
@@ -256,23 +291,14 @@ def upsert_dimension(L: Ledger, table: str, rows: DataFrame) -> tuple[DataFrame,
                             *([F.col("created_by").alias("__by")] if table == "tariff" else []))
     r = r.join(known, r["id"] == known["__known"], "left")
     reason = F.when(F.col("id").isNotNull() & F.col("__known").isNull(), "unknown_id").otherwise(validate_rows(r, table))
-    r = r.withColumn("reason", reason)
+    r = r.withColumn("reason", reason).withColumn("target_id", F.coalesce(F.col("id"), _max_id(existing) + F.col("seq")))
     if table in ("unit", "district", "staff"):
         key = phone_digits if table == "staff" else natural_key
         kcol = "phone" if table == "staff" else "code"
-        others = existing.select(F.col("id").alias("__oid"), key(F.col(kcol)).alias("__k"))
-        r = r.withColumn("__k", key(F.col(kcol)))
-        taken = r.join(others, (r["__k"] == others["__k"]) & ~r["id"].eqNullSafe(others["__oid"]), "left_semi") \
-            .select(F.col("seq").alias("__taken"))
-        r = r.join(taken, r["seq"] == taken["__taken"], "left")
-        first = r.filter(F.col("reason").isNull()).groupBy("__k").agg(F.min("seq").alias("__first"))
-        r = r.join(first, "__k", "left")
-        conflict = F.col("__taken").isNotNull() | (F.col("__first").isNotNull() & (F.col("seq") > F.col("__first")))
-        r = r.withColumn("reason", F.when(F.col("reason").isNull() & conflict, "key_conflict").otherwise(F.col("reason")))
+        r = _refuse_held_keys(existing.select("id", key(F.col(kcol)).alias("__k")), r.withColumn("__k", key(F.col(kcol))))
     ok = F.col("reason").isNull()
-    new_id = _max_id(existing) + F.col("seq")
     outcome = F.when(~ok, F.col("reason")).when(F.col("id").isNull(), "inserted").otherwise("updated")
-    r = r.withColumn("outcome", outcome).withColumn("target_id", F.coalesce(F.col("id"), new_id))
+    r = r.withColumn("outcome", outcome)
     last = r.filter(ok).groupBy(F.col("target_id").alias("__t")).agg(F.max("seq").alias("__last"))
     final = r.join(last, (r["target_id"] == last["__t"]) & (r["seq"] == last["__last"]), "left_semi")
     extra = {}
