@@ -1,5 +1,4 @@
-"""Skew-safe positions and running sums equal a plain window, on both the
-counted-small path and the sampled-bucket path."""
+"""Skew-safe positions and running sums equal a plain window."""
 
 import random
 from decimal import Decimal
@@ -8,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from zakatflow.functions.ordering import asc, desc, running, sort_columns
+from zakatflow.functions.ordering import asc, desc, even_bucket, running, sort_columns
 
 
 @pytest.fixture(scope="module")
@@ -22,12 +21,11 @@ def skewed(spark):
     return spark.createDataFrame(rows, "id bigint, g bigint, t int, v decimal(18,2)")
 
 
-@pytest.mark.parametrize("small_rows,large_rows", [(0, 10**9), (10**9, 10**9), (0, 0)])
+@pytest.mark.parametrize("buckets", [1, 7, 100])
 @pytest.mark.parametrize("group", [[], ["g"]])
-def test_matches_plain_window(spark, skewed, small_rows, large_rows, group):
+def test_matches_plain_window(spark, skewed, buckets, group):
     order = [desc("t"), asc("id")]
-    got = running(skewed, group, order, rank="r", sums={"s": F.col("v")}, buckets=7, small_rows=small_rows,
-                  large_rows=large_rows)
+    got = running(skewed, group, order, rank="r", sums={"s": F.col("v")}, buckets=buckets)
     w = Window.partitionBy(*group).orderBy(*sort_columns(order))
     want = skewed.select(
         "*", F.row_number().over(w).alias("r"),
@@ -39,5 +37,14 @@ def test_matches_plain_window(spark, skewed, small_rows, large_rows, group):
 
 
 def test_empty_input(spark, skewed):
-    got = running(skewed.limit(0), ["g"], [asc("id")], small_rows=0)
+    got = running(skewed.limit(0), ["g"], [asc("id")])
     assert got.count() == 0
+
+
+def test_even_buckets_of_large_numbers(spark):
+    """Request numbers may be times in milliseconds: they still spread over all buckets."""
+    df = spark.range(1_700_000_000_000, 1_700_000_001_000).toDF("seq")
+    bucketed = df.select("seq", even_bucket(df, "seq").alias("b"))
+    assert bucketed.select("b").distinct().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    got = running(df, [], [asc("seq")], rank="r", bucket=even_bucket(df, "seq"))
+    assert got.filter("r != seq - 1700000000000 + 1").count() == 0

@@ -23,13 +23,6 @@ from pyspark.sql import functions as F
 
 # Sampled keys per bucket when choosing boundaries.
 SAMPLE_PER_BUCKET = 64
-# Up to this many rows (a counted, checked size) one task numbers them with a plain window.
-SMALL_ROWS = 1_000_000
-# Most sampled buckets: the bucket expression is a binary search with one comparison per boundary.
-MAX_BUCKETS = 1024
-# Above this many rows the order is range partitioned into as many buckets as shuffle partitions,
-# and the partition of each row is stored once in the checkpoint folder.
-LARGE_ROWS = 50_000_000
 
 
 def asc(c: Column | str) -> tuple[Column, bool]:
@@ -93,17 +86,13 @@ def _bucket(keys, boundaries, types) -> Column:
     return search(0, len(boundaries))
 
 
-def _boundaries(work: DataFrame, keys, buckets: int, seed: int, small_rows: int,
-                total: int | None = None) -> list[tuple] | None:
-    """Bucket boundaries for ``work`` in key order; None when the rows are few
-    enough for one task."""
+def _boundaries(work: DataFrame, keys, buckets: int, seed: int) -> list[tuple]:
+    """At most ``buckets`` - 1 bucket boundaries for ``work`` in key order."""
     names = [k for k, _ in keys]
-    if total is None:
-        total = work.select(*names).count()
-    if total <= small_rows or buckets <= 1:
-        return None
-    target = SAMPLE_PER_BUCKET * buckets
-    fraction = min(1.0, target / total)
+    if buckets <= 1:
+        return []
+    total = work.select(*names).count()
+    fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / max(total, 1))
     sample = [tuple(r) for r in work.select(*names).sample(False, fraction, seed).collect()]
 
     def compare(a, b):
@@ -131,8 +120,6 @@ def running(
     buckets: int | None = None,
     seed: int = 17,
     bucket: Column | None = None,
-    small_rows: int = SMALL_ROWS,
-    large_rows: int = LARGE_ROWS,
 ) -> DataFrame:
     """Add ``rank`` (1-based position of the row within its group in ``order``)
     and, for each ``name: expr`` in ``sums``, the inclusive running sum of
@@ -148,7 +135,6 @@ def running(
     """
     sums = sums or {}
     parts = buckets or _partitions(df)
-    n = min(parts, MAX_BUCKETS)
     cols = df.columns
     work = df
     keys = [(g, False) for g in group]
@@ -159,20 +145,8 @@ def running(
         work = work.withColumn(f"__v{i}", expr)
     local_order = sort_columns([(F.col(f"__k{i}"), d) for i, (_, d) in enumerate(order)])
     if bucket is None:
-        total = work.select(*[k for k, _ in keys]).count()
-        if total > large_rows and parts > 1:
-            # Spark's range partitioner draws the boundaries; storing the partition id once makes
-            # every later pass (and any recomputation) see the same buckets.
-            from ..session import cut_lineage
-
-            ranged = work.repartitionByRange(parts, *sort_columns([(F.col(k), d) for k, d in keys]))
-            work = cut_lineage(ranged.withColumn("__b", F.spark_partition_id()))
-        else:
-            types = [work.schema[k].dataType for k, _ in keys]
-            bounds = _boundaries(work, keys, n, seed, small_rows, total)
-            if bounds is None:
-                return _plain(work, cols, group, local_order, rank, sums)
-            work = work.withColumn("__b", _bucket(keys, bounds, types))
+        types = [work.schema[k].dataType for k, _ in keys]
+        work = work.withColumn("__b", _bucket(keys, _boundaries(work, keys, parts, seed), types))
     else:
         work = work.withColumn("__b", bucket)
 
@@ -208,16 +182,12 @@ def running(
     return joined.select(*out)
 
 
-def _plain(work: DataFrame, cols, group, local_order, rank, sums) -> DataFrame:
-    """Rank and running sums with one window per group, for a counted small input."""
-    w = Window.partitionBy(*group).orderBy(*local_order)
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = [F.col(c) for c in cols]
-    if rank:
-        out.append(F.row_number().over(w).cast("bigint").alias(rank))
-    for i, name in enumerate(sums):
-        out.append(F.sum(f"__v{i}").over(upto).alias(name))
-    return work.select(*out)
+def even_bucket(df: DataFrame, name: str) -> Column:
+    """A ``bucket`` for :func:`running`: the range of the integer column ``name`` of
+    ``df``, cut into as many equal parts as there are shuffle partitions."""
+    low, high = df.select(F.min(name)).scalar(), df.select(F.max(name)).scalar()
+    width = F.ceil((high - low + 1) / F.lit(_partitions(df)))
+    return F.floor((F.col(name) - low) / width).cast("bigint")
 
 
 def ranked(df: DataFrame, order: list[tuple[Column, bool]], rank: str = "rank",
