@@ -7,8 +7,10 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from zakatflow.ledger import Ledger
+from zakatflow.operators.intake import payment_intake
 from zakatflow.operators.maintenance import backfill_tariffs, upgrade_legacy_tables, upsert_dimension
 from zakatflow.schemas import TABLES
+from zakatflow.sources.tables import load_ledger
 
 T0 = dt.datetime(2025, 3, 1)
 
@@ -113,3 +115,12 @@ def test_backfill_adds_standard_tariffs_once(spark):
     again, _ = backfill_tariffs(after)
     assert again.count() == 0
     assert after.payment.filter(F.col("tariff_id").isNull()).count() == 0
+
+
+def test_payers_are_numbered_on_without_gaps(spark, sf001):
+    """Also where request numbers are times in milliseconds, and after payers that the ledger doesn't hold yet."""
+    L = load_ledger(spark, sf001, ["payment_submission", "tariff", "unit", "staff", "payment", "payer", "donation"])
+    last = L.payer.agg(F.max("id")).first()[0] + 100
+    late = L.payment_submission.withColumn("seq", F.col("seq") + 1_700_000_000_000)
+    low, high, n, ids = payment_intake(L, late, last).new_payers.agg(F.min("id"), F.max("id"), F.count("*"), F.countDistinct("id")).first()
+    assert (low, high, ids) == (last + 1, last + n, n) and n > 0

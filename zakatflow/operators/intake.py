@@ -4,7 +4,7 @@ tariff, book payments, payers, automatic change donations and audit rows.
 A batch of submissions is handled as one set-based plan and gives the same
 result as handling the requests one at a time in ``seq`` order: copies of a
 ``seq`` count once, ids are ``largest stored id + seq`` (so they do not depend
-on how the batch is split), and repeated edits of one payment chain in ``seq``
+on how the batch is split), payers are numbered on without gaps, and repeated edits of one payment chain in ``seq``
 order through a position join rather than a sequential loop.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.money import money, rupiah_digits
-from ..functions.ordering import asc, running
+from ..functions.ordering import asc, even_bucket, running
 from ..functions.text import is_blank, trim_ws
 from ..ledger import Ledger
 from .common import dedupe_requests, scalar
@@ -107,17 +107,25 @@ def _quarantine(ev: DataFrame, submissions: DataFrame) -> DataFrame:
     return ev.filter(F.col("outcome") == "rejected").select(*cols, "reason")
 
 
-def payer_id_offset(seq: Column, pos: Column) -> Column:
-    """A distinct number for every (seq, array position) pair, however the
-    requests are split into batches: the Cantor pairing (s + p)(s + p + 1) / 2 + p."""
-    t = (seq + pos).cast("bigint")
-    return F.shiftright(t * (t + 1), 1) + pos
-
-
 def _max_id(df: DataFrame) -> Column:
     return F.coalesce(scalar(df, F.max("id")), F.lit(0))
 
 
+def _payer_rows(L: Ledger, booked: DataFrame, last_payer: int) -> DataFrame:
+    """One payer per element of ``payers`` of the requests ``booked`` (seq, payment_id,
+    payers), numbered after the largest stored id and ``last_payer`` in ``seq`` and array order."""
+    booked = booked.withColumn("n", F.greatest(F.size("payers"), F.lit(0)).cast("bigint"))
+    counted = running(booked, [], [asc("seq")], rank=None, sums={"upto": F.col("n")}, bucket=even_bucket(booked, "seq"))
+    before = F.greatest(_max_id(L.payer), F.lit(last_payer)) + F.col("upto") - F.col("n")
+    return counted.select("payment_id", before.alias("before"), F.posexplode("payers").alias("pos", "p")).select(
+        (F.col("before") + F.col("pos") + 1).alias("id"),
+        "payment_id",
+        trim_ws(F.col("p.name")).alias("name"),
+        F.when(~is_blank(F.col("p.lineage")), trim_ws(F.col("p.lineage"))).alias("lineage"),
+        F.when(~is_blank(F.col("p.parent_name")), trim_ws(F.col("p.parent_name"))).alias("parent_name"),
+    )
+
+
 def _audit_json(name: Column, headcount: Column, kind: Column, paid: Column) -> Column:
     return F.to_json(
         F.struct(name.alias("name"), headcount.alias("headcount"), kind.alias("kind"), money(paid).alias("paid")),
@@ -140,12 +148,13 @@ def evaluate_intake(L: Ledger, submissions: DataFrame) -> DataFrame:
     ).withColumn("donation_amount", F.when(F.col("change_due") > 0, F.col("change_due")))
 
 
-def payment_intake(L: Ledger, submissions: DataFrame) -> IntakeResult:
+def payment_intake(L: Ledger, submissions: DataFrame, last_payer: int = 0) -> IntakeResult:
     """Validate, price and book new payment submissions.
 
     Accepted rows become payments (id = largest payment id + seq, created_at =
     requested_at), one payer per array element with trimmed names in array
-    order, an automatic donation when change is positive, and an INSERT audit
+    order (numbered after the largest payer id, or after ``last_payer`` where
+    batches not yet in the ledger gave out higher ones), an automatic donation when change is positive, and an INSERT audit
     row. Rejected rows go to the quarantine table with their reason.
     """
     ev = evaluate_intake(L, submissions).persist()
@@ -158,14 +167,7 @@ def payment_intake(L: Ledger, submissions: DataFrame) -> IntakeResult:
         F.when(~is_blank(F.col("note")), F.col("note")).alias("note"), "staff_id",
         F.col("requested_at").alias("created_at"), F.col("requested_at").alias("updated_at"),
     )
-    exploded = acc.select("seq", pay_id.alias("payment_id"), F.posexplode("payers").alias("pos", "p"))
-    new_payers = exploded.select(
-        (_max_id(L.payer) + 1 + payer_id_offset(F.col("seq"), F.col("pos"))).alias("id"),
-        "payment_id",
-        trim_ws(F.col("p.name")).alias("name"),
-        F.when(~is_blank(F.col("p.lineage")), trim_ws(F.col("p.lineage"))).alias("lineage"),
-        F.when(~is_blank(F.col("p.parent_name")), trim_ws(F.col("p.parent_name"))).alias("parent_name"),
-    )
+    new_payers = _payer_rows(L, acc.select("seq", pay_id.alias("payment_id"), "payers"), last_payer)
     new_don = acc.filter(F.col("donation_amount").isNotNull()).select(
         (_max_id(L.donation) + F.col("seq")).alias("id"), pay_id.alias("payment_id"),
         F.col("donation_amount").alias("amount"), F.lit(AUTO_NOTE).alias("note"), F.lit("auto").alias("origin"),
@@ -258,13 +260,7 @@ def payment_amendment(L: Ledger, submissions: DataFrame) -> AmendResult:
     )
     ids = fin.select(F.col("id").alias("pid"))
     payment = L.payment.join(ids, L.payment["id"] == ids["pid"], "left_anti").unionByName(edited)
-    new_payers = fin.select("seq", "id", F.posexplode("payers").alias("pos", "p")).select(
-        (_max_id(L.payer) + 1 + payer_id_offset(F.col("seq"), F.col("pos"))).alias("id"),
-        F.col("id").alias("payment_id"),
-        trim_ws(F.col("p.name")).alias("name"),
-        F.when(~is_blank(F.col("p.lineage")), trim_ws(F.col("p.lineage"))).alias("lineage"),
-        F.when(~is_blank(F.col("p.parent_name")), trim_ws(F.col("p.parent_name"))).alias("parent_name"),
-    )
+    new_payers = _payer_rows(L, fin.select("seq", F.col("id").alias("payment_id"), "payers"), 0)
     payer = L.payer.join(ids, L.payer["payment_id"] == ids["pid"], "left_anti").unionByName(new_payers)
     donation = _resync_auto(L.donation, fin.select(F.col("id").alias("payment_id"), "auto_amount", "seq",
                                                    "requested_at"))

@@ -40,7 +40,7 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files: int | Non
 
 
 # Version of the state and output layout; a new layout starts in a new folder.
-STATE_LAYOUT = "v4"
+STATE_LAYOUT = "v5"
 
 
 def state_folder(spark: SparkSession, job: str, source: str) -> str:
@@ -71,12 +71,13 @@ def write_batch(df: DataFrame, folder: str, output: str, batch_id: int, partitio
     writer.parquet(path)
 
 
-def read_outputs(spark: SparkSession, folder: str, output: str, schema) -> DataFrame:
-    """Every batch's rows of ``output`` (an empty frame before the first batch)."""
+def read_outputs(spark: SparkSession, folder: str, output: str, schema, before: int | None = None) -> DataFrame:
+    """The rows of ``output`` of every batch, or of those ``before`` one (an empty frame if there are none)."""
     path = f"{folder}/{output}"
     if not exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop("batch_id")
+    rows = spark.read.parquet(path)
+    return (rows if before is None else rows.filter(F.col("batch_id") < before)).drop("batch_id")
 
 
 def latest_before(spark: SparkSession, folder: str, output: str, batch_id: int) -> DataFrame | None:

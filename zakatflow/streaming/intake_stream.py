@@ -5,6 +5,7 @@ state lives in the checkpoint, so a redelivered or replayed request is never
 booked twice. Each micro-batch runs the same validation and pricing as the
 batch intake against the stored tables; new ids are ``largest stored id +
 seq``, so the result does not depend on how the stream was cut into batches.
+Payers are numbered on from the batches before.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.intake import INTAKE_COLUMNS, audit_rows, payment_intake
+from ..schemas import TABLES as TABLE_SCHEMAS
 from ..sources.tables import load_ledger
 from .common import read_outputs, run_available, state_folder, stream_table, write_batch
 
@@ -30,7 +32,8 @@ def payment_intake_stream(spark: SparkSession, root: str, source: str | None = N
     subs = subs.filter(F.col("id").isNull()).dropDuplicates(["seq"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        res = payment_intake(L, batch)
+        payers = read_outputs(spark, folder, "payer", TABLE_SCHEMAS["payer"], before=batch_id)
+        res = payment_intake(L, batch, payers.agg(F.max("id")).first()[0] or 0)
         write_batch(res.outcomes, folder, "outcomes", batch_id)
         write_batch(res.new_payments, folder, "payment", batch_id)
         write_batch(res.new_payers, folder, "payer", batch_id)
