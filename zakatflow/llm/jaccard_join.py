@@ -1,18 +1,22 @@
 """Texts whose word shingles overlap by a Jaccard similarity of 0.75 or more.
 
 The similarities are a product of the sparse text-by-shingle matrix with itself,
-taken in blocks of columns. Columns are ordered from rare to frequent. Two similar
-texts always share one of their rarest quarter, so the product over those columns,
-dealt into blocks by shingle, finds every pair that can still reach the bound that
-their sizes set; the overlap over all columns is then counted for these pairs only.
+taken in blocks of columns. Each text's columns are ordered from rare to frequent.
+Two similar texts share several columns so early in both orders that enough others
+still follow to reach the overlap that their sizes set. Only such entries are
+multiplied; pairs with too few of them are dropped, and the overlap over all columns
+is then counted for the rest.
 
 Groups of copies never multiply out:
 
 * texts with the same shingles are one row of the matrix;
-* near copies first gather around centres found by shared minima of their shingles,
-  each with its exact distance from its centre. One minus the Jaccard similarity is
-  a metric, so the distance of two centres tells for most members at once that no
-  link is possible. Where it can't, the members take part in a product of their own.
+* near copies first gather around centres: of the texts that share a minimum of their
+  shingles, the one whose shingles are the most frequent, as an original's are among
+  its copies. Each keeps its exact distance from its centre. One minus the Jaccard
+  similarity is a metric, so the distance of two centres tells for most members at
+  once that no link is possible. Where it can't, the members take part in a product
+  of their own;
+* texts known to be in one component aren't multiplied with each other.
 """
 
 from __future__ import annotations
@@ -37,6 +41,8 @@ COUNTER_BITS, FILTER_BITS = 20, 24
 COUNTER_PARTS = 64
 #: Bytes of shingle sets that a task hands over at a time.
 SENT_BYTES = 4 << 20
+#: Early shared columns that a pair must have (or all that it needs to link, if fewer), and products formed at a time.
+SHARED, PRODUCTS = 4, 1 << 20
 #: Texts whose rare shingles are sorted together before they are dealt out.
 SORTED_ROWS = 2000
 
@@ -72,7 +78,7 @@ def _key(shingles: np.ndarray) -> int:
 
 
 def _classes(texts: DataFrame, counts: np.ndarray) -> DataFrame:
-    """Per row: doc_id, size and key of its shingle set, minima, and its rarest shingles (binary)."""
+    """Per row: doc_id, size and key of its shingle set, minima, its rarest shingles in order (binary), and how common all are."""
     levels = texts.sparkSession.sparkContext.broadcast(np.ceil(np.log2(counts + 1)).astype(np.uint8))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,17 +88,17 @@ def _classes(texts: DataFrame, counts: np.ndarray) -> DataFrame:
             rows = []
             for s in words.shingle_sets(as_bytes(batch["text"])):
                 if not len(s):
-                    rows.append((0, None, None, None))
+                    rows.append((0, None, None, None, None))
                     continue
-                most = len(s) - -(-SIMILAR * len(s) // 100) + 1
-                order = level[(s >> U(64 - COUNTER_BITS)).astype(np.int64)].astype(U) << U(58) | s >> U(6)
-                rare = s[np.argpartition(order, most - 1)[:most]] if most < len(s) else s
-                rows.append((len(s), _key(s), (s * seeds).min(1).view(np.int64).tolist(), rare.tobytes()))
+                most = min(len(s), len(s) - -(-SIMILAR * len(s) // 100) + SHARED)
+                levels_of = level[(s >> U(64 - COUNTER_BITS)).astype(np.int64)]
+                rare = s[np.argsort(levels_of.astype(U) << U(58) | s >> U(6), kind="stable")[:most]]
+                rows.append((len(s), _key(s), (s * seeds).min(1).view(np.int64).tolist(), rare.tobytes(), float(levels_of.mean())))
             columns = zip(*rows)
-            kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array(x, k) for x, k in zip(columns, kinds))], ["doc_id", "n", "key", "minima", "rare"])
+            kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.float64())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array(x, k) for x, k in zip(columns, kinds))], ["doc_id", "n", "key", "minima", "rare", "common"])
 
-    return texts.mapInArrow(describe, "doc_id long, n long, key long, minima array<long>, rare binary")
+    return texts.mapInArrow(describe, "doc_id long, n long, key long, minima array<long>, rare binary, common double")
 
 
 def _compare(texts: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -141,66 +147,91 @@ def _similar(compared: DataFrame) -> DataFrame:
 
 def _centres(texts: DataFrame, classes: DataFrame) -> DataFrame:
     """(key, centre, distance) for near copies of a centre; most texts have none."""
-    minima = classes.where("key IS NOT NULL").select("key", F.posexplode("minima").alias("k", "m"))
-    heads = minima.groupBy("k", "m").agg(F.min("key").alias("head"), F.max("key").alias("last")).where("head < last").drop("last")
+    minima = classes.where("key IS NOT NULL").select("key", "common", F.posexplode("minima").alias("k", "m"))
+    heads = minima.groupBy("k", "m").agg(F.max_by("key", F.struct("common", "key")).alias("head"), F.min("key").alias("first"), F.max("key").alias("last"))
+    heads = heads.where("first < last").select("k", "m", "head")
     votes = minima.join(heads, ["k", "m"]).where("key != head").groupBy("key", "head").agg(F.count("*").alias("n"))
     best = votes.groupBy("key").agg(F.max_by("head", F.struct("n", -F.col("head"))).alias("b")).withColumnRenamed("key", "a")
     return _similar(_compare(texts, store(best, "near_copies"))).where("linked").selectExpr("a key", "b centre", "distance")
 
 
-def _candidates(placed: DataFrame) -> DataFrame:
-    """Pairs of centres (a, b) of different components that may link, by the rare shingles they share.
+ENTRY = np.dtype([("shingle", "<u8"), ("centre", "<i8"), ("component", "<i8"), ("distance", "<f4"), ("n", "<u4"), ("left", "<u4")])
+
+
+def _combine(rows: np.ndarray) -> np.ndarray:
+    """One entry per shingle and centre, in order of shingle and component, that promises as much as any it stands for."""
+    rows = rows[np.lexsort((rows["centre"], rows["component"], rows["shingle"]))]
+    first = np.flatnonzero(np.append(True, (rows["shingle"][1:] != rows["shingle"][:-1]) | (rows["centre"][1:] != rows["centre"][:-1])))
+    found = rows[first]
+    for name, most in (("distance", np.maximum), ("n", np.minimum), ("left", np.maximum)):
+        found[name] = most.reduceat(rows[name], first)
+    return found
+
+
+def _needed(n, m):
+    """The smallest overlap with which sets of these sizes link."""
+    return -(-SIMILAR * (n + m) // (100 + SIMILAR))
+
 
-    ``placed``: rare, n, centre, distance, component. ``spread`` is the largest distance
-    of the members concerned. A task sends a shingle once per centre, however many copies
-    it has. Texts that link share 3/7 of the sum of their sizes or more, of which at most
-    the frequent three quarters of the larger one can lie outside the columns counted
-    here: pairs of single texts with a smaller count, or sizes too far apart, are dropped.
+def _products(placed: DataFrame) -> DataFrame:
+    """(a, b, spread, n, m) per early shared column of two centres of different components.
+
+    ``placed``: rare, n, centre, distance, component. ``left`` is how many of a text's
+    columns follow from an entry on, itself included.
     """
     blocks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    entry = np.dtype([("shingle", "<u8"), ("centre", "<i8"), ("component", "<i8"), ("distance", "<f4"), ("n", "<u4")])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(i, SORTED_ROWS) for b in batches for i in range(0, b.num_rows, SORTED_ROWS)):
             rare = [np.frombuffer(x.as_buffer(), U) for x in batch["rare"]]
-            rows = np.zeros(sum(map(len, rare)), entry)
+            rows = np.zeros(sum(map(len, rare)), ENTRY)
             rows["shingle"] = np.concatenate(rare)
             for name in ("centre", "component", "distance", "n"):
                 rows[name] = np.repeat(batch[name].to_numpy(), [len(x) for x in rare])
-            order = np.lexsort((-rows["distance"], rows["centre"], rows["shingle"]))
-            rows = rows[order]
-            first = np.ones(len(rows), bool)
-            first[1:] = (rows["shingle"][1:] != rows["shingle"][:-1]) | (rows["centre"][1:] != rows["centre"][:-1])
-            rows = rows[first]
+            rows["left"] = rows["n"] - np.concatenate([np.arange(len(x)) for x in rare])
+            rows = _combine(rows)
             block = mix(rows["shingle"]) % U(blocks)
             rows = rows[order := np.argsort(block, kind="stable")]
             names, starts = np.unique(block[order], return_index=True)
             yield pa.RecordBatch.from_arrays([pa.array(names.astype(np.int32)), pa.array([x.tobytes() for x in np.split(rows, starts[1:])], pa.binary())], ["block", "entries"])
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.frombuffer(x.as_buffer(), entry) for batch in batches for x in batch["entries"]]
+        held = [np.frombuffer(x.as_buffer(), ENTRY) for batch in batches for x in batch["entries"]]
         if not held:
             return
-        rows = np.concatenate(held)
-        rows = rows[np.argsort(rows["shingle"])]
-        step, at = 1, np.arange(len(rows) - 1)
-        while len(at := at[at + step < len(rows)]) and len(at := at[rows["shingle"][at] == rows["shingle"][at + step]]):
-            x, y = rows[at], rows[at + step]
-            close = 100 * np.minimum(x["n"], y["n"]).astype(np.int64) >= SIMILAR * np.maximum(x["n"], y["n"]).astype(np.int64)
-            other = (x["component"] != y["component"]) & (close | (x["distance"] + y["distance"] > 0))
-            x, y = x[other], y[other]
-            swap = x["centre"] > y["centre"]
-            pairs = [np.where(swap, y["centre"], x["centre"]), np.where(swap, x["centre"], y["centre"]), x["distance"] + y["distance"], x["n"], y["n"]]
+        rows = _combine(np.concatenate(held))
+        del held
+        new = np.append(True, rows["shingle"][1:] != rows["shingle"][:-1])
+        other = new | np.append(True, rows["component"][1:] != rows["component"][:-1])
+        end, begin = (np.append(np.flatnonzero(x), len(rows))[np.cumsum(x)] for x in (new, other))
+        # An entry meets those of its shingle that belong to later components.
+        who = np.flatnonzero(end > begin)
+        total = np.cumsum((end - begin)[who])
+        for some in np.split(who, np.flatnonzero(np.diff(total // PRODUCTS)) + 1):
+            count = (end - begin)[some]
+            x = np.repeat(some, count)
+            y = np.arange(len(x)) - np.repeat(np.cumsum(count) - count - begin[some], count)
+            n, m = rows["n"][x].astype(np.int64), rows["n"][y].astype(np.int64)
+            early = np.minimum(rows["left"][x], rows["left"][y]) > _needed(n, m) - SHARED
+            x, y = rows[x[early]], rows[y[early]]
             if len(x):
-                yield pa.RecordBatch.from_arrays([pa.array(v) for v in (*pairs[:2], pairs[2].astype(np.float64), *(v.astype(np.int64) for v in pairs[3:]))], ["a", "b", "spread", "n", "m"])
-            step += 1
+                swap = x["centre"] > y["centre"]
+                x, y = np.where(swap, y, x), np.where(swap, x, y)
+                columns = x["centre"], y["centre"], (x["distance"] + y["distance"]).astype(np.float64), x["n"].astype(np.int64), y["n"].astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(v) for v in columns], ["a", "b", "spread", "n", "m"])
 
     dealt = placed.select("rare", "n", "centre", "component", "distance").mapInArrow(deal, "block int, entries binary")
-    pairs = dealt.repartition(blocks, "block").mapInArrow(multiply, "a long, b long, spread double, n long, m long")
-    summed = pairs.groupBy("a", "b").agg(F.max("spread").alias("spread"), F.count("*").alias("columns"), F.max("n").alias("n"), F.max("m").alias("m"))
-    linked = F.ceil(SIMILAR * (F.col("n") + F.col("m")) / (100 + SIMILAR))
-    outside = F.ceil(SIMILAR * F.greatest("n", "m") / 100) - 1
-    return summed.where((F.col("spread") > 0) | (F.col("columns") >= linked - outside)).select("a", "b", "spread")
+    return dealt.repartition(blocks, "block").mapInArrow(multiply, "a long, b long, spread double, n long, m long")
+
+
+def _candidates(placed: DataFrame) -> DataFrame:
+    """Pairs of centres (a, b) of different components that may link, or whose members may.
+
+    ``spread`` is the largest distance of the members concerned from their centres.
+    """
+    summed = _products(placed).groupBy("a", "b").agg(F.max("spread").alias("spread"), F.count("*").alias("columns"), F.min("n").alias("n"), F.min("m").alias("m"))
+    needed = F.ceil(SIMILAR * (F.col("n") + F.col("m")) / (100 + SIMILAR))
+    return summed.where(F.col("columns") >= F.least(F.lit(SHARED), needed)).select("a", "b", "spread")
 
 
 def near_copies(docs: DataFrame, text_col: str = "text") -> DataFrame:
