@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from .components import components, store
 from .shingles import FACTORS, U, Words, mix
-from .text import as_bytes, text_or_empty
+from .text import text_or_empty
 
 #: Texts link when 100 * shared >= SIMILAR * all of their shingles.
 SIMILAR = 75
@@ -42,7 +42,7 @@ COUNTER_PARTS = 64
 #: Bytes of shingle sets that a task hands over at a time.
 SENT_BYTES = 4 << 20
 #: Early shared columns that a pair must have (or all that it needs to link, if fewer), and products formed at a time.
-SHARED, PRODUCTS = 4, 1 << 20
+SHARED, PRODUCTS = 4, 1 << 17
 #: Texts whose rare shingles are sorted together before they are dealt out.
 SORTED_ROWS = 2000
 
@@ -53,7 +53,7 @@ def _frequencies(texts: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, found = Words(), np.zeros(1 << COUNTER_BITS, "<u4")
         for batch in batches:
-            for shingles in words.shingle_sets(as_bytes(batch["text"])):
+            for shingles in words.of_column(batch["text"]):
                 np.add.at(found, (shingles >> U(64 - COUNTER_BITS)).astype(np.int64), 1)
         parts = found.reshape(COUNTER_PARTS, -1)
         yield pa.RecordBatch.from_arrays([pa.array(range(COUNTER_PARTS), pa.int32()), pa.array([x.tobytes() for x in parts], pa.binary())], ["part", "counts"])
@@ -86,7 +86,7 @@ def _classes(texts: DataFrame, counts: np.ndarray) -> DataFrame:
         seeds = mix(np.arange(1, MINIMA + 1, dtype=U) * U(FACTORS[0]))[:, None] | U(1)
         for batch in batches:
             rows = []
-            for s in words.shingle_sets(as_bytes(batch["text"])):
+            for s in words.of_column(batch["text"]):
                 if not len(s):
                     rows.append((0, None, None, None, None))
                     continue
@@ -117,7 +117,7 @@ def _compare(texts: DataFrame, pairs: DataFrame) -> DataFrame:
         words, filled = Words(), held.value
         for batch in batches:
             found, held_bytes = {}, 0
-            for s in words.shingle_sets(as_bytes(batch["text"])):
+            for s in words.of_column(batch["text"]):
                 if held_bytes > SENT_BYTES:
                     yield rows_of(found)
                     found, held_bytes = {}, 0
@@ -221,7 +221,7 @@ def _products(placed: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(v) for v in columns], ["a", "b", "spread", "n", "m"])
 
     dealt = placed.select("rare", "n", "centre", "component", "distance").mapInArrow(deal, "block int, entries binary")
-    return dealt.repartition(blocks, "block").mapInArrow(multiply, "a long, b long, spread double, n long, m long")
+    return dealt.repartitionById(blocks, "block").mapInArrow(multiply, "a long, b long, spread double, n long, m long")
 
 
 def _candidates(placed: DataFrame) -> DataFrame:

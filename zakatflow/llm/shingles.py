@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
-from .text import byte_groups
+from .text import as_bytes, byte_groups
 from .token_counts import slices
 
 SHINGLE_WORDS = 5
@@ -15,6 +16,8 @@ FACTORS = [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB
 BASE = 0x9E3779B97F4A7C13
 #: Bytes of text that are hashed together.
 BATCH_BYTES = 1 << 19
+#: Rows of a column that are held as Python objects at a time.
+ROWS = 512
 U = np.uint64
 
 
@@ -89,3 +92,8 @@ class Words:
                 else:
                     short = words[start:end] * np.array(FACTORS[:count], U)
                     yield mix(np.array([short.sum() + U(count)], U)) if count else np.zeros(0, U)
+
+    def of_column(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """``shingle_sets`` of an Arrow column of texts."""
+        for i in range(0, len(texts), ROWS):
+            yield from self.shingle_sets(as_bytes(texts.slice(i, ROWS)))
