@@ -28,6 +28,12 @@ def blank_to_null(c: Column) -> Column:
     return F.when(t != "", t)
 
 
+def person_key(c: Column) -> Column:
+    """Key for names of people: case, accents and the amount of white space don't count; NULL when blank."""
+    t = F.trim(F.regexp_replace(c, r"(?U)\s+", " "))
+    return F.collate(F.when(t != "", t), "UNICODE_CI_AI")
+
+
 def norm_lower(c: Column) -> Column:
     """Trimmed and lower-cased."""
     return F.lower(trim_ws(c))

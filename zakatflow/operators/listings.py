@@ -386,6 +386,18 @@ def list_units(L: Ledger) -> DataFrame:
     return out.select(F.col("id").alias("unit_id"), "rank", "code", "head", "district_code")
 
 
+def list_districts(L: Ledger) -> DataFrame:
+    """Districts by code as text ignoring case, then id."""
+    out = ranked(L.district.select("id", "code", "head"), [asc(F.lower(F.col("code"))), asc("id")], rank="rank")
+    return out.select(F.col("id").alias("district_id"), "rank", "code", "head")
+
+
+def list_staff(L: Ledger) -> DataFrame:
+    """Staff accounts, newest first."""
+    out = ranked(L.staff, _newest_first(), rank="rank")
+    return out.select(F.col("id").alias("staff_id"), "rank", "name", "phone", "role", "created_at", "updated_at")
+
+
 def list_tariffs(L: Ledger, order: str = "name") -> DataFrame:
     """Tariffs with derived kind, numbered by name ignoring case then id, or by id."""
     t = L.tariff.select(

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import area_code, category_key, is_blank, natural_key, phone_digits, phone_valid
+from ..functions.text import area_code, category_key, is_blank, natural_key, person_key, phone_digits, phone_valid
 from ..ledger import Ledger
 from ..schemas import CATEGORIES, KINDS, LEDGER_TABLES, REFERENCES, REQUIRED, ROLES, STATUSES, STORED_CATEGORIES
 
@@ -160,3 +160,36 @@ def normalize_phones(L: Ledger) -> DataFrame:
     """Staff phones as digits with a leading 0 or 62, flagged valid at 10–15 digits."""
     n = phone_digits(F.col("phone"))
     return L.staff.select(F.col("id").alias("staff_id"), "phone", n.alias("normalized"), phone_valid(n).alias("valid"))
+
+
+def duplicate_recipients(L: Ledger) -> DataFrame:
+    """People registered more than once as recipients of one unit, and what all their registrations received."""
+    live = L.disbursement.where("status != 'cancelled'").groupBy(F.col("recipient_id").alias("id")).agg(
+        *(F.sum(F.when(F.col("kind") == kind, F.col("amount"))).alias(kind) for kind in ("rice", "cash")), F.lit(1).alias("live")
+    )
+    named = L.recipient.select("id", "unit_id", person_key(F.col("name")).alias("person")).where("unit_id IS NOT NULL AND person IS NOT NULL")
+    people = named.join(live, "id", "left").groupBy("unit_id", "person").agg(
+        F.min("id").alias("first_id"), F.count(F.lit(1)).alias("registrations"),
+        F.array_join(F.array_sort(F.collect_list("id")).cast("array<string>"), ",").alias("recipient_ids"), F.count("live").alias("served"),
+        *(F.coalesce(F.sum(kind), F.lit(0)).cast("decimal(18,2)").alias(kind) for kind in ("rice", "cash")),
+    )
+    return people.where("registrations > 1").select("first_id", "unit_id", "registrations", "recipient_ids", "served", "rice", "cash")
+
+
+def repeated_payers(L: Ledger) -> DataFrame:
+    """People, told apart by name, lineage and parent, who are named on more than one payment.
+
+    Rows are first reduced to one per person and payment, so a common name costs no task more than its share.
+    """
+    keys = ["k_name", "k_lineage", "k_parent"]
+    parts = [person_key(F.col(c)).alias(k) for c, k in zip(("name", "lineage", "parent_name"), keys)]
+    known = L.payer.select("id", "payment_id", "name", *parts).dropna(subset=keys)
+    units = L.payment.select(F.col("id").alias("payment_id"), "unit_id")
+    once = known.join(units, "payment_id").groupBy(*keys, "payment_id", "unit_id").agg(F.min(F.struct("id", "name")).alias("first"))
+    people = once.groupBy(*keys).agg(
+        F.min("first").alias("first"), F.count(F.lit(1)).alias("payments"), F.countDistinct("unit_id").alias("units"),
+        F.min("payment_id").alias("first_payment_id"), F.max("payment_id").alias("last_payment_id"),
+    )
+    return people.where("payments > 1").select(
+        F.col("first.id").alias("first_payer_id"), F.col("first.name").alias("name"), "payments", "units", "first_payment_id", "last_payment_id"
+    )

@@ -91,6 +91,17 @@ def _payments_per_existing_unit(L: Ledger) -> DataFrame:
     )
 
 
+def unit_collection_progress(L: Ledger) -> DataFrame:
+    """Per unit: registered households, households that have paid, and the percentage
+    of the first that the second makes, rounded half up; NULL without a count to compare with."""
+    per = L.payment.groupBy("unit_id").agg(F.count(F.lit(1)).alias("paid"))
+    register = L.household_register.groupBy("unit_id").agg(F.max("households").alias("registered"))
+    u = L.unit.select(F.col("id").alias("unit_id"), "code").join(register, "unit_id", "left").join(per, "unit_id", "left")
+    u = u.select("unit_id", "code", "registered", F.coalesce("paid", F.lit(0)).cast("bigint").alias("paid"))
+    tenths = F.when(F.col("registered") > 0, F.expr("(2000 * paid + registered) div (2 * registered)"))
+    return u.withColumn("share", (tenths.cast("decimal(17,0)") / 10).cast("decimal(18,1)"))
+
+
 def unit_coverage(L: Ledger) -> DataFrame:
     """Units, units with payments, mean payments per unit (half up; 0 without
     units) and whether any payment belongs to an existing unit."""

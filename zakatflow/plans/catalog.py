@@ -14,6 +14,7 @@ JOBS = {
         "recipient_category_counts", "staff_role_counts", "monthly_disbursements", "disbursement_shares",
         "recipient_latest_status", "top_recipients", "recipient_profile", "unit_scorecard",
         "value_payments", "dashboard_units", "daily_stock_flow", "recipient_coverage", "staff_activity",
+        "unit_collection_progress",
     ]
 }
 JOBS.update(
@@ -24,7 +25,7 @@ JOBS.update(
             "filter_disbursements", "disbursement_summary", "payment_detail", "payment_roster",
             "donation_ledger", "recipient_directory", "disbursement_detail", "recipient_history",
             "donation_candidates", "recent_payments", "page_disbursements", "other_disbursements",
-            "list_units", "list_tariffs", "payer_name_preview",
+            "list_units", "list_tariffs", "payer_name_preview", "list_districts", "list_staff",
         ]
     }
 )
@@ -44,7 +45,7 @@ JOBS.update(
         name: getattr(quality, name)
         for name in [
             "ledger_integrity_check", "key_conflicts", "delete_blockers", "validate_dimensions",
-            "normalize_area_codes", "normalize_phones",
+            "normalize_area_codes", "normalize_phones", "duplicate_recipients", "repeated_payers",
         ]
     }
 )

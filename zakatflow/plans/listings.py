@@ -92,3 +92,11 @@ def list_tariffs(spark: SparkSession, root: str) -> DataFrame:
 
 def payer_name_preview(spark: SparkSession, root: str) -> DataFrame:
     return Q.payer_name_preview(_ledger(spark, root, "payment", "payer"))
+
+
+def list_districts(spark: SparkSession, root: str) -> DataFrame:
+    return Q.list_districts(_ledger(spark, root, "district"))
+
+
+def list_staff(spark: SparkSession, root: str) -> DataFrame:
+    return Q.list_staff(_ledger(spark, root, "staff"))

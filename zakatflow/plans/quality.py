@@ -32,3 +32,11 @@ def normalize_area_codes(spark: SparkSession, root: str) -> DataFrame:
 
 def normalize_phones(spark: SparkSession, root: str) -> DataFrame:
     return Q.normalize_phones(load_ledger(spark, root, ("staff",)))
+
+
+def duplicate_recipients(spark: SparkSession, root: str) -> DataFrame:
+    return Q.duplicate_recipients(load_ledger(spark, root, ("recipient", "disbursement")))
+
+
+def repeated_payers(spark: SparkSession, root: str) -> DataFrame:
+    return Q.repeated_payers(load_ledger(spark, root, ("payer", "payment")))

@@ -138,3 +138,7 @@ def recipient_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def staff_activity(spark: SparkSession, root: str) -> DataFrame:
     return R.staff_activity(_ledger(spark, root, "staff", "payment", "disbursement"))
+
+
+def unit_collection_progress(spark: SparkSession, root: str) -> DataFrame:
+    return R.unit_collection_progress(_ledger(spark, root, "unit", "payment", "household_register"))

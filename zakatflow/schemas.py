@@ -110,7 +110,10 @@ REQUESTS: dict[str, T.StructType] = {
     ),
 }
 
-ALL_SCHEMAS = {**TABLES, **REQUESTS}
+# Counts handed in by units, kept beside the ledger.
+REGISTERS = {"household_register": T.StructType([_f("unit_id", L), _f("households", L)])}
+
+ALL_SCHEMAS = {**TABLES, **REQUESTS, **REGISTERS}
 
 LEDGER_TABLES = [
     "district", "unit", "staff", "tariff", "payment", "payer", "donation", "recipient", "disbursement",
