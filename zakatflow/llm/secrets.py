@@ -25,7 +25,7 @@ STRONG = {
 }
 #: Weak kinds: a bare secret of 40 characters, and the address of a service.
 WEAK = {
-    "bare": r"(?<![A-Za-z0-9+/=])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])",
+    "bare": r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])",
     "endpoint": r"""https?://[^\s"'<>]+""",
 }
 #: For a weak kind, the kinds of which one each must be near.
