@@ -4,7 +4,8 @@ Strong forms (a labelled password, an access key id, a long hex string) are
 reported wherever they stand. A bare key-like string or a web address proves
 nothing alone: it is reported only if the parts that would complete a credential
 stand within ``SCOPE`` characters of it. Those neighbours are found by an interval
-join on blocks of text, so a part meets only parts of its own and the next blocks.
+join on blocks of text, so a part meets only parts of the blocks that it covers and
+of those within scope.
 Everything is column expressions and joins.
 """
 
@@ -60,12 +61,15 @@ def _linked(parts: DataFrame) -> DataFrame:
     block = lambda place: F.floor(place / SCOPE)
     found = None
     for kind, needs in COMPLEMENTS.items():
-        weak = spans.where(F.col("kind") == kind).withColumn("block", block(F.col("start")))
+        weak = spans.where(F.col("kind") == kind)
+        covered = F.explode(F.sequence(block(F.col("start")), block(F.col("end"))))
         for near in needs:
             reach = F.explode(F.sequence(block(F.greatest(F.col("start") - SCOPE, F.lit(0))), block(F.col("end") + SCOPE)))
             other = spans.where(F.col("kind").isin(*near)).select("_key", F.col("start").alias("from"), F.col("end").alias("to"), reach.alias("block"))
             close = (F.col("w.start") <= F.col("o.to") + SCOPE) & (F.col("w.end") >= F.col("o.from") - SCOPE)
-            weak = weak.alias("w").join(other.alias("o"), (F.col("w._key") == F.col("o._key")) & (F.col("w.block") == F.col("o.block")) & close, "left_semi")
+            blocks = weak.withColumn("block", covered).alias("w")
+            # A span may meet its company in several blocks, and each kind of company in another one.
+            weak = blocks.join(other.alias("o"), (F.col("w._key") == F.col("o._key")) & (F.col("w.block") == F.col("o.block")) & close, "left_semi").drop("block").distinct()
         found = weak if found is None else found.unionByName(weak)
     return found.groupBy("_key").agg(F.collect_list(F.struct("start", "rank", "kind", "end")).alias("_linked"))
 
