@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import components, store
@@ -78,7 +78,7 @@ def _key(shingles: np.ndarray) -> int:
 
 
 def _classes(texts: DataFrame, counts: np.ndarray) -> DataFrame:
-    """Per row: doc_id, size and key of its shingle set, minima, its rarest shingles in order (binary), and how common all are."""
+    """Per row: doc_id, text_hash, size and key of its shingle set, minima, its rarest shingles in order (binary), and how common all are."""
     levels = texts.sparkSession.sparkContext.broadcast(np.ceil(np.log2(counts + 1)).astype(np.uint8))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,9 +96,9 @@ def _classes(texts: DataFrame, counts: np.ndarray) -> DataFrame:
                 rows.append((len(s), _key(s), (s * seeds).min(1).view(np.int64).tolist(), rare.tobytes(), float(levels_of.mean())))
             columns = zip(*rows)
             kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.float64())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array(x, k) for x, k in zip(columns, kinds))], ["doc_id", "n", "key", "minima", "rare", "common"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_hash"], *(pa.array(x, k) for x, k in zip(columns, kinds))], ["doc_id", "text_hash", "n", "key", "minima", "rare", "common"])
 
-    return texts.mapInArrow(describe, "doc_id long, n long, key long, minima array<long>, rare binary, common double")
+    return texts.mapInArrow(describe, "doc_id long, text_hash long, n long, key long, minima array<long>, rare binary, common double")
 
 
 def _compare(texts: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -234,15 +234,14 @@ def _candidates(placed: DataFrame) -> DataFrame:
     return summed.where(F.col("columns") >= F.least(F.lit(SHARED), needed)).select("a", "b", "spread")
 
 
-def near_copies(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every row of ``docs``.
+def _text_hash(text_col: str) -> Column:
+    """Tells texts apart that share an id."""
+    return F.xxhash64(text_or_empty(text_col))
 
-    Rows whose texts link, directly or through others, share ``component_id``, the
-    smallest doc_id among them. Null texts and texts without words have no shingles
-    and stand alone. A repeated row is a copy like any other; null ids never name a
-    component unless all of its ids are null. Other columns are left out.
-    """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty(text_col).alias("text"))
+
+def _rooted(docs: DataFrame, text_col: str) -> DataFrame:
+    """(doc_id, text_hash, n, root) for every row of ``docs``; rows without shingles have no root."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty(text_col).alias("text"), _text_hash(text_col).alias("text_hash"))
     classes = store(_classes(texts, _frequencies(texts)), "near_copies")
     centres = store(_centres(texts, classes), "near_copies")
     links = centres.selectExpr("key a", "centre b")
@@ -261,7 +260,19 @@ def near_copies(docs: DataFrame, text_col: str = "text") -> DataFrame:
     if not (more := store(more, "near_copies")).isEmpty():
         roots = components(roots.select("node", "root").toDF("a", "b").union(more), "near_copies")
 
-    rows = classes.select("doc_id", "n", "key").join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
+    rows = classes.select("doc_id", "text_hash", "n", "key").join(roots.withColumnRenamed("node", "key"), "key", "left")
+    return rows.select("doc_id", "text_hash", "n", F.coalesce("root", "key").alias("root"))
+
+
+def near_copies(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """(doc_id, n_shingles, component_id) for every row of ``docs``.
+
+    Rows whose texts link, directly or through others, share ``component_id``, the
+    smallest doc_id among them. Null texts and texts without words have no shingles
+    and stand alone. A repeated row is a copy like any other; null ids never name a
+    component unless all of its ids are null. Other columns are left out.
+    """
+    rows = _rooted(docs, text_col)
     first = rows.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("first"))
     alone = rows.where("root IS NULL").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
     joined = rows.where("root IS NOT NULL").join(first, "root").select("doc_id", F.col("n").alias("n_shingles"), F.col("first").alias("component_id"))
@@ -271,12 +282,15 @@ def near_copies(docs: DataFrame, text_col: str = "text") -> DataFrame:
 def drop_near_copies(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each component: that of the smallest doc_id.
 
-    Of rows that repeat an id and its text, one stays. Rows without words stand alone
-    and stay, and so do rows with a null id, which can't be told apart.
+    Texts that share an id are told apart: each belongs to its own component, and one
+    of them stays if they are near copies. Of rows that repeat an id and its text, one
+    stays. Rows without words stand alone and stay, and so do rows with a null id.
     """
-    found = near_copies(docs, text_col)
-    later = found.where("n_shingles > 0 AND doc_id != component_id").select("doc_id").distinct()
+    found = _rooted(docs, text_col)
+    named = found.where("root IS NOT NULL AND doc_id IS NOT NULL").withColumn("row", F.struct("doc_id", "text_hash"))
+    later = named.join(named.groupBy("root").agg(F.min("row").alias("first")), "root").where("row != first").selectExpr("doc_id", "text_hash _text_hash").distinct()
     often = found.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 AND doc_id IS NOT NULL").select("doc_id")
-    kept = docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    known = docs.withColumn("_text_hash", _text_hash(text_col))
+    kept = known.join(later, ["doc_id", "_text_hash"], "left_anti").select(*docs.columns)
     once, again = kept.join(often, "doc_id", "left_anti"), kept.join(often, "doc_id", "left_semi")
     return once.select(*docs.columns).union(again.select(*docs.columns).dropDuplicates(["doc_id", text_col]))
