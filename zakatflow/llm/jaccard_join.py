@@ -16,7 +16,8 @@ Groups of copies never multiply out:
   similarity is a metric, so the distance of two centres tells for most members at
   once that no link is possible. Where it can't, the members take part in a product
   of their own;
-* texts known to be in one component aren't multiplied with each other.
+* texts known to be in one component aren't multiplied with each other, unless the
+  links themselves are asked for.
 """
 
 from __future__ import annotations
@@ -239,9 +240,13 @@ def _text_hash(text_col: str) -> Column:
     return F.xxhash64(text_or_empty(text_col))
 
 
+def _texts(docs: DataFrame, text_col: str) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty(text_col).alias("text"), _text_hash(text_col).alias("text_hash"))
+
+
 def _rooted(docs: DataFrame, text_col: str) -> DataFrame:
     """(doc_id, text_hash, n, root) for every row of ``docs``; rows without shingles have no root."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty(text_col).alias("text"), _text_hash(text_col).alias("text_hash"))
+    texts = _texts(docs, text_col)
     classes = store(_classes(texts, _frequencies(texts)), "near_copies")
     centres = store(_centres(texts, classes), "near_copies")
     links = centres.selectExpr("key a", "centre b")
@@ -279,6 +284,24 @@ def near_copies(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return joined.union(alone)
 
 
+def similar_sets(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame, DataFrame]:
+    """The shingle set of every row of ``docs``, and every link between two different sets.
+
+    The first table is (doc_id, n_shingles, set_id); rows with the same shingles share
+    ``set_id``, and it is null without shingles. The second is (a, b, size_a, size_b,
+    shared) with set ids a < b, each pair once. Unlike the groups of ``near_copies``,
+    the links of a large group grow with the square of its different sets.
+    """
+    texts = _texts(docs, text_col)
+    classes = store(_classes(texts, _frequencies(texts)), "near_copies")
+    # Every set is a centre and a component of its own, so that none is spared the product.
+    alone = [F.col("key").alias("centre"), F.col("key").alias("component"), F.lit(0.0).alias("distance")]
+    placed = classes.where("key IS NOT NULL").dropDuplicates(["key"]).select("rare", "n", *alone)
+    pairs = store(_candidates(placed), "near_copies").select("a", "b")
+    links = _similar(_compare(texts, pairs)).where("linked").select("a", "b", "size_a", "size_b", "shared")
+    return classes.selectExpr("doc_id", "n n_shingles", "key set_id"), links
+
+
 def drop_near_copies(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each component: that of the smallest doc_id.
 
