@@ -108,6 +108,14 @@ REQUESTS: dict[str, T.StructType] = {
             _f("note", S), _f("staff_id", L),
         ]
     ),
+    "dimension_request": T.StructType(
+        [
+            _f("seq", L), _f("requested_at", TS), _f("action", S), _f("table_name", S), _f("id", L),
+            _f("staff_id", L), _f("code", S), _f("head", S), _f("note", S), _f("district_id", L),
+            _f("name", S), _f("phone", S), _f("role", S), _f("unit_id", L), _f("category", S),
+            _f("price", T.DecimalType(18, 2)), _f("kg", T.DecimalType(18, 2)),
+        ]
+    ),
 }
 
 # Counts handed in by units, kept beside the ledger.
