@@ -23,8 +23,6 @@ SPACE = r"[ \t-\r]+"
 SYMBOLS = r"[#*$%&|<>]"
 #: Rows that rules are timed on, the longest text among them, and how often each row is judged in a timing.
 SAMPLE_ROWS, SAMPLE_CHARS, SAMPLE_PASSES = 500, 20_000, 4
-#: Low bits of a window's sort key, for its position; the others are of its hash.
-PLACE = (1 << 24) - 1
 
 Measures = dict[str, Column]
 
@@ -60,21 +58,19 @@ def words_of(text: Column) -> Column:
 def repeated_words(words: Column) -> Column:
     """How many words lie in a window of three words that occurs at least twice.
 
-    Windows are sorted by hash, position in the low bits, so equal ones become
-    neighbours; then the words under them are counted along their positions.
+    Windows are sorted by hash, then position, so equal ones become neighbours; then
+    the words under them are counted along their positions.
     """
     windows = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
     hashes = F.transform(windows, lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)))
-    place = lambda key: key.bitwiseAND(F.lit(PLACE)).cast("int")
 
     def covered(h: Column) -> Column:
-        keys = F.sort_array(F.transform(h, lambda x, i: x.bitwiseAND(F.lit(~PLACE)).bitwiseOR(i.cast("long"))))
-        return let(keys, lambda k: let(F.sort_array(repeated(h, k)), under))
+        keys = F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("hash"), i.alias("place"))))
+        return let(keys, lambda k: let(F.sort_array(repeated(k)), under))
 
-    def repeated(h: Column, k: Column) -> Column:
-        near = lambda x, other: x.bitwiseXOR(other).between(0, PLACE) & (F.get(h, place(x)) == F.get(h, place(other)))
-        same = lambda x, other: F.coalesce(near(x, other), F.lit(False))
-        return F.transform(F.filter(k, lambda x, j: same(x, F.get(k, j + 1)) | same(x, F.get(k, j - 1))), place)
+    def repeated(k: Column) -> Column:
+        same = lambda x, other: F.coalesce(x["hash"] == other["hash"], F.lit(False))
+        return F.transform(F.filter(k, lambda x, j: same(x, F.get(k, j + 1)) | same(x, F.get(k, j - 1))), lambda x: x["place"])
 
     def under(places: Column) -> Column:
         gaps = F.transform(places, lambda p, j: F.least(F.lit(3), F.coalesce(F.get(places, j + 1) - p, F.lit(3))))
