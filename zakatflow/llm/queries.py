@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_folder
-from . import byte_bpe, chat, decontaminate, jaccard_join, ngram_lm, quality, repeats, secrets, token_archive
+from . import byte_bpe, chat, decontaminate, hard_negatives, jaccard_join, ngram_lm, quality, repeats, secrets, token_archive, toxicity, whitening
 from .text import text_or_empty
 from .token_counts import token_counts
 
@@ -24,6 +24,9 @@ CONTEXT_TOKENS = 2048
 END_ID = 2
 #: Documents whose id has this remainder of its CRC-32 are kept from the language model's training.
 FOLDS, HELD_OUT = 7, 2
+#: The same for the toxicity model, and the score from which a text counts as toxic.
+LABEL_FOLDS, LABELS_HELD_OUT = 3, 1
+TOXIC_FROM = 0.7
 
 
 def vocabulary(name: str) -> str:
@@ -116,3 +119,34 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = ngram_lm.train(docs.where("NOT held_out"))
     scored = ngram_lm.score(docs, model)
     return scored.select("doc_id", "held_out", "lm.n_tokens", "lm.n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "lm.base_score", "lm.score")
+
+
+def toxic_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every document to be toxic, learned from the labels outside the held-out fold."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % LABEL_FOLDS == LABELS_HELD_OUT
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    labels = read(spark, folder, "labels").select("doc_id", "toxic").where(~held_out).where("toxic IS NOT NULL")
+    scored = toxicity.score(docs, toxicity.train(docs.join(labels, "doc_id")))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= TOXIC_FROM, 1).otherwise(0).alias("predicted"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding along the 32 leading components, in standard deviations, and how exact they are."""
+    x = whitening.quantised("embedding", 64, 1_000_000)
+    rows = read(spark, folder, "embeddings").select("vec_id", x.alias("x")).where("x IS NOT NULL")
+    model = whitening.fit(rows, "x", components=32)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    explained = F.array(*[F.lit(float(value / model.trace)) for value in model.values])
+    placed = whitening.whiten(rows, model, "x").select("vec_id", "whitened.deviation", F.posexplode("whitened.values").alias("place", "whitened"))
+    return placed.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.rows).cast("long").alias("n"), F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened", F.get(explained, F.col("place")).alias("explained"), F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every fiftieth embedding; every seventh gets a wrong label first, as noisy labels do."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read(spark, folder, "embeddings").select("vec_id", label.alias("label"), whitening.quantised("embedding", 256).alias("vector"))
+    return hard_negatives.hard_negatives(rows, F.col("vec_id") % 50 == 0)
