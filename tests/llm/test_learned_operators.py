@@ -113,8 +113,8 @@ def test_toxicity_finds_unseen_misspellings_and_long_texts(spark):
     text = lambda n, *bad: " ".join(random.permutation([*random.choice(clean, n), *bad]))
     insults = ["blockhead", "nincompoop"]
     rows = [(text(60, *insults) if i % 2 else text(60), i % 2) for i in range(300)] + [(None, 1), ("", 0), ("no label", None)]
-    table = spark.createDataFrame(rows, "text string, toxic int").repartition(4)
-    model = toxicity.train(table)
+    table = spark.createDataFrame(rows, "text string, toxic int").repartition(4).withColumn("doc_id", F.xxhash64("text"))
+    model = toxicity.train(table.drop("toxic"), table.drop("text"))
     asked = [("clean", text(60)), ("known", text(60, *insults)), ("misspelled", text(60, "blockheadz", "ninncompoop")),
              ("long", text(3000) + " " + " ".join(insults) + " " + text(3000)), ("null", None), ("empty", ""), ("marks", "!!! ... ?"), ("one", "x" * 100_000)]
     found = toxicity.score(spark.createDataFrame(asked, "name string, text string").withColumn("score", F.lit("old")), model).collect()
@@ -125,7 +125,7 @@ def test_toxicity_finds_unseen_misspellings_and_long_texts(spark):
 
 
 def test_toxicity_without_both_labels(spark):
-    table = spark.createDataFrame([("some words", 0)] * 3, "text string, toxic int")
+    table = spark.createDataFrame([(1, "some words", 0), (2, "some other words", 0)], "doc_id long, text string, toxic int")
     docs = spark.createDataFrame([("some words",), (None,)], "text string")
     assert all(r["score"] < 0.5 for r in toxicity.score(docs, toxicity.train(table)).collect())
-    assert all(r["score"] == 0.5 for r in toxicity.score(docs, toxicity.train(table.where("false"))).collect())
+    assert all(r["score"] == 0.5 for r in toxicity.score(docs, toxicity.train(table, table.where("false"))).collect())

@@ -125,8 +125,8 @@ def toxic_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of every document to be toxic, learned from the labels outside the held-out fold."""
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % LABEL_FOLDS == LABELS_HELD_OUT
     docs = read(spark, folder, "documents").select("doc_id", "text")
-    labels = read(spark, folder, "labels").select("doc_id", "toxic").where(~held_out).where("toxic IS NOT NULL")
-    scored = toxicity.score(docs, toxicity.train(docs.join(labels, "doc_id")))
+    labels = read(spark, folder, "labels").select("doc_id", "toxic").where(~held_out)
+    scored = toxicity.score(docs, toxicity.train(docs, labels))
     return scored.select("doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= TOXIC_FROM, 1).otherwise(0).alias("predicted"))
 
 

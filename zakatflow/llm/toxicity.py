@@ -137,17 +137,19 @@ class ToxicityModel:
     bias: float
 
 
-def train(rows: DataFrame, text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
-    """Learn from ``rows`` with a text and a label of 0 or 1; others are left out.
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
+    """Learn from the texts of ``docs`` whose id has a label of 0 or 1 in ``labels``.
 
     Up to SAMPLE_ROWS different texts of either class take part: those with the smallest
-    hashes, so copies count once and the choice doesn't depend on how rows are dealt.
+    hashes, so copies count once and the choice doesn't depend on how rows are dealt. Only
+    ids and hashes are joined with the labels. Null texts and labels are left out; copies
+    with different labels count as toxic.
     """
-    labelled = rows.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"), F.xxhash64(text_col).alias("key"))
-    labelled = labelled.where("text IS NOT NULL AND toxic IN (0, 1)")
-    keys = labelled.groupBy("key").agg(F.max("toxic").alias("toxic"))
+    texts = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("key"))
+    labelled = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).where("toxic IN (0, 1)")
+    keys = texts.select("id", "key").join(labelled, "id").groupBy("key").agg(F.max("toxic").alias("toxic"))
     chosen = [keys.where(F.col("toxic") == c).orderBy("key").limit(SAMPLE_ROWS) for c in (0, 1)]
-    sample = labelled.select("text", "key").join(F.broadcast(chosen[0].union(chosen[1])), "key").dropDuplicates(["key"])
+    sample = texts.select("key", "text").join(F.broadcast(chosen[0].union(chosen[1])), "key").dropDuplicates(["key"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
