@@ -127,5 +127,5 @@ def test_toxicity_finds_unseen_misspellings_and_long_texts(spark):
 def test_toxicity_without_both_labels(spark):
     table = spark.createDataFrame([(1, "some words", 0), (2, "some other words", 0)], "doc_id long, text string, toxic int")
     docs = spark.createDataFrame([("some words",), (None,)], "text string")
-    assert all(r["score"] < 0.5 for r in toxicity.score(docs, toxicity.train(table)).collect())
+    assert all(r["score"] < 0.5 for r in toxicity.score(docs, toxicity.train(table, table)).collect())
     assert all(r["score"] == 0.5 for r in toxicity.score(docs, toxicity.train(table, table.where("false"))).collect())
