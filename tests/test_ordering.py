@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from zakatflow.functions.ordering import asc, desc, even_bucket, running, sort_columns
+from zakatflow.functions.ordering import asc, desc, running, sort_columns
 
 
 @pytest.fixture(scope="module")
@@ -21,11 +21,22 @@ def skewed(spark):
     return spark.createDataFrame(rows, "id bigint, g bigint, t int, v decimal(18,2)")
 
 
-@pytest.mark.parametrize("buckets", [1, 7, 100])
+@pytest.fixture(params=[1, 8, 2000])
+def partitions(request, spark):
+    """Sessions with few and very many shuffle partitions, kept apart as large inputs would keep them."""
+    settings = {"spark.sql.shuffle.partitions": str(request.param), "spark.sql.adaptive.coalescePartitions.enabled": str(request.param > 100).lower()}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield request.param
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 @pytest.mark.parametrize("group", [[], ["g"]])
-def test_matches_plain_window(spark, skewed, buckets, group):
+def test_matches_plain_window(spark, skewed, partitions, group):
     order = [desc("t"), asc("id")]
-    got = running(skewed, group, order, rank="r", sums={"s": F.col("v")}, buckets=buckets)
+    got = running(skewed, group, order, rank="r", sums={"s": F.col("v")})
     w = Window.partitionBy(*group).orderBy(*sort_columns(order))
     want = skewed.select(
         "*", F.row_number().over(w).alias("r"),
@@ -41,10 +52,24 @@ def test_empty_input(spark, skewed):
     assert got.count() == 0
 
 
-def test_even_buckets_of_large_numbers(spark):
-    """Request numbers may be times in milliseconds: they still spread over all buckets."""
-    df = spark.range(1_700_000_000_000, 1_700_000_001_000).toDF("seq")
-    bucketed = df.select("seq", even_bucket(df, "seq").alias("b"))
-    assert bucketed.select("b").distinct().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
-    got = running(df, [], [asc("seq")], rank="r", bucket=even_bucket(df, "seq"))
-    assert got.filter("r != seq - 1700000000000 + 1").count() == 0
+def test_one_outlying_key_does_not_fill_a_partition(spark, skewed):
+    """Partitions hold equal counts, not equal ranges of keys."""
+    df = skewed.select(F.when(F.col("id") == 0, 10**15).otherwise(F.col("id")).alias("seq"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = running(df, [], [asc("seq")], rank="r").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sorted((r["seq"], r["r"]) for r in got) == [(r["seq"], i + 1) for i, r in enumerate(sorted(got))]
+
+
+def test_the_plan_does_not_grow_with_partitions(spark, skewed):
+    def size(n):
+        spark.conf.set("spark.sql.shuffle.partitions", str(n))
+        return len(running(skewed, ["g"], [asc("id")])._jdf.queryExecution().optimizedPlan().toString())
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        assert abs(size(500) - size(4)) < 100
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

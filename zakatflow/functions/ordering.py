@@ -1,28 +1,25 @@
 """Positions and running sums in a sort order, without funnelling a group into one task.
 
 A window partitioned by a hot key (one unit holding a third of all payments, or
-no key at all) sends the whole group to one task. Here the sort order is cut
-into buckets at boundary keys drawn from a bounded sample, so a large group
-spans many buckets. Each (group, bucket) is numbered and summed on its own;
-the bucket totals form a table of at most (groups + buckets) rows whose running
-totals are added back as offsets.
-
-The bucket of a row is a pure function of its key (a binary search over the
-boundaries), so every evaluation of the plan, including a recomputation after
-a lost executor, puts a row in the same bucket.
+no key at all) sends the whole group to one task. Here Spark's range partitioning
+cuts the sort order into partitions of about equal size, so a large group spans
+many of them. The sorted rows are stored once with their partition and their place
+in it. Counts and sums per (group, partition) form a table of at most (groups +
+partitions) rows, whose running totals are added back as offsets.
+
+Storing the rows fixes where each of them lies: a lost executor costs a read, and
+the plan stays the same size however many partitions there are.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import functools
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Sampled keys per bucket when choosing boundaries.
-SAMPLE_PER_BUCKET = 64
+from ..session import stored
+
+# monotonically_increasing_id() holds the partition above this bit, the place in it below.
+PLACE_BITS = 33
 
 
 def asc(c: Column | str) -> tuple[Column, bool]:
@@ -40,75 +37,12 @@ def sort_columns(order: list[tuple[Column, bool]]) -> list[Column]:
     return [c.desc_nulls_last() if d else c.asc_nulls_first() for c, d in order]
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _cmp(a, b, descending: bool) -> int:
-    if a is None or b is None:
-        if a is None and b is None:
-            return 0
-        first = -1 if a is None else 1
-        return -first if descending else first
-    r = (a > b) - (a < b)
-    return -r if descending else r
-
-
-def _literal(v, dtype) -> Column:
-    if isinstance(v, (dt.datetime, dt.date, decimal.Decimal)):
-        return F.lit(str(v)).cast(dtype)
-    return F.lit(v).cast(dtype)
-
-
-def _before(keys, boundary, types) -> Column:
-    """Row key strictly before ``boundary`` in the order (never NULL)."""
-    acc = F.lit(False)
-    for (name, descending), v, dtype in reversed(list(zip(keys, boundary, types))):
-        c = F.col(name)
-        if v is None:
-            lt = c.isNotNull() if descending else F.lit(False)
-            eq = c.isNull()
-        else:
-            lv = _literal(v, dtype)
-            lt = (c.isNotNull() & (c > lv)) if descending else (c.isNull() | (c < lv))
-            eq = c.isNotNull() & (c == lv)
-        acc = lt | (eq & acc)
-    return acc
-
-
-def _bucket(keys, boundaries, types) -> Column:
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(~_before(keys, boundaries[mid], types), search(mid + 1, hi)).otherwise(search(lo, mid))
-
-    return search(0, len(boundaries))
-
-
-def _boundaries(work: DataFrame, keys, buckets: int, seed: int) -> list[tuple]:
-    """At most ``buckets`` - 1 bucket boundaries for ``work`` in key order."""
-    names = [k for k, _ in keys]
-    if buckets <= 1:
-        return []
-    total = work.select(*names).count()
-    fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / max(total, 1))
-    sample = [tuple(r) for r in work.select(*names).sample(False, fraction, seed).collect()]
-
-    def compare(a, b):
-        for (_, d), x, y in zip(keys, a, b):
-            c = _cmp(x, y, d)
-            if c:
-                return c
-        return 0
-
-    sample.sort(key=functools.cmp_to_key(compare))
-    picked = []
-    for i in range(1, buckets):
-        b = sample[len(sample) * i // buckets] if sample else None
-        if b is not None and (not picked or compare(picked[-1], b) < 0):
-            picked.append(b)
-    return picked
+def place(df: DataFrame, order: list[Column]) -> DataFrame:
+    """The rows of ``df`` sorted by ``order`` and written to the shared checkpoint folder,
+    with the partition each lies in (``__b``) and its place there (``__i``)."""
+    at = F.monotonically_increasing_id()
+    placed = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    return stored(placed.select("*", F.shiftright(at, PLACE_BITS).alias("__b"), at.bitwiseAND((1 << PLACE_BITS) - 1).alias("__i")), "ordered")
 
 
 def running(
@@ -117,9 +51,6 @@ def running(
     order: list[tuple[Column, bool]],
     rank: str | None = "rank",
     sums: dict[str, Column] | None = None,
-    buckets: int | None = None,
-    seed: int = 17,
-    bucket: Column | None = None,
 ) -> DataFrame:
     """Add ``rank`` (1-based position of the row within its group in ``order``)
     and, for each ``name: expr`` in ``sums``, the inclusive running sum of
@@ -127,67 +58,43 @@ def running(
 
     ``order`` is a list of :func:`asc` / :func:`desc` items and must be a total
     order within the group (end it with a unique key). NULL group values form
-    their own group. Drawing the boundaries runs two small jobs (a count and a
-    bounded sample of the key columns). A caller that knows a balanced bucket
-    of its order (such as ``seq`` cut into equal ranges) passes it as
-    ``bucket``, an integer that never decreases along the order; then nothing
-    is sampled.
+    their own group.
     """
-    sums = sums or {}
-    parts = buckets or _partitions(df)
-    cols = df.columns
-    work = df
-    keys = [(g, False) for g in group]
-    for i, (c, d) in enumerate(order):
-        work = work.withColumn(f"__k{i}", c)
-        keys.append((f"__k{i}", d))
-    for i, (name, expr) in enumerate(sums.items()):
-        work = work.withColumn(f"__v{i}", expr)
-    local_order = sort_columns([(F.col(f"__k{i}"), d) for i, (_, d) in enumerate(order)])
-    if bucket is None:
-        types = [work.schema[k].dataType for k, _ in keys]
-        work = work.withColumn("__b", _bucket(keys, _boundaries(work, keys, parts, seed), types))
-    else:
-        work = work.withColumn("__b", bucket)
-
-    local = Window.partitionBy(*group, "__b").orderBy(*local_order)
-    upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = work.withColumn("__n", F.row_number().over(local))
-    for i in range(len(sums)):
-        numbered = numbered.withColumn(f"__c{i}", F.sum(f"__v{i}").over(upto))
-
-    blocks = work.groupBy(*group, "__b").agg(
-        F.count(F.lit(1)).alias("__bn"), *[F.sum(f"__v{i}").alias(f"__bs{i}") for i in range(len(sums))]
+    placed = place(df, [F.col(g).asc_nulls_first() for g in group] + sort_columns(order))
+    return along(placed, group, rank, sums or {}).drop("__b", "__i")
+
+
+def along(placed: DataFrame, group: list[str], rank: str | None, sums: dict[str, Column]) -> DataFrame:
+    """The rows of :func:`place`, or some of them, with running sums per group in their
+    order and, when all rows are there, their rank."""
+    values = [f"__v{i}" for i in range(len(sums))]
+    rows = placed.select("*", *[expr.alias(v) for v, expr in zip(values, sums.values())])
+    blocks = rows.groupBy(*group, "__b").agg(
+        F.count(F.lit(1)).alias("__bn"), F.min("__i").alias("__first"), *[F.sum(v).alias(f"__b{v}") for v in values]
     )
     before = Window.partitionBy(*group).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select(
         F.col("__b").alias("__ob"),
         *[F.col(g).alias(f"__g{j}") for j, g in enumerate(group)],
-        F.coalesce(F.sum("__bn").over(before), F.lit(0)).alias("__on"),
-        *[F.sum(f"__bs{i}").over(before).alias(f"__os{i}") for i in range(len(sums))],
+        (F.coalesce(F.sum("__bn").over(before), F.lit(0)) - F.col("__first") + 1).alias("__on"),
+        *[F.sum(f"__b{v}").over(before).alias(f"__o{v}") for v in values],
     )
-    cond = numbered["__b"] == offsets["__ob"]
+    if sums:
+        upto = Window.partitionBy(*group, "__b").orderBy("__i").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        rows = rows.select("*", *[F.sum(v).over(upto).alias(f"__c{v}") for v in values])
+    cond = rows["__b"] == offsets["__ob"]
     for j, g in enumerate(group):
-        cond = cond & numbered[g].eqNullSafe(offsets[f"__g{j}"])
-    joined = numbered.join(offsets, cond, "inner")
-    out = [F.col(c) for c in cols]
+        cond = cond & rows[g].eqNullSafe(offsets[f"__g{j}"])
+    out = [F.col(c) for c in placed.columns]
     if rank:
-        out.append((F.col("__on") + F.col("__n")).alias(rank))
-    for i, name in enumerate(sums):
+        out.append((F.col("__on") + F.col("__i")).alias(rank))
+    for name, v in zip(sums, values):
         out.append(
-            F.when(F.col(f"__os{i}").isNull(), F.col(f"__c{i}"))
-            .otherwise(F.col(f"__os{i}") + F.coalesce(F.col(f"__c{i}"), F.lit(0)))
+            F.when(F.col(f"__o{v}").isNull(), F.col(f"__c{v}"))
+            .otherwise(F.col(f"__o{v}") + F.coalesce(F.col(f"__c{v}"), F.lit(0)))
             .alias(name)
         )
-    return joined.select(*out)
-
-
-def even_bucket(df: DataFrame, name: str) -> Column:
-    """A ``bucket`` for :func:`running`: the range of the integer column ``name`` of
-    ``df``, cut into as many equal parts as there are shuffle partitions."""
-    low, high = df.select(F.min(name)).scalar(), df.select(F.max(name)).scalar()
-    width = F.ceil((high - low + 1) / F.lit(_partitions(df)))
-    return F.floor((F.col(name) - low) / width).cast("bigint")
+    return rows.join(offsets, cond, "inner").select(*out)
 
 
 def ranked(df: DataFrame, order: list[tuple[Column, bool]], rank: str = "rank",

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.money import money, rupiah_digits
-from ..functions.ordering import asc, even_bucket, running
+from ..functions.ordering import asc, running
 from ..functions.text import is_blank, trim_ws
 from ..ledger import Ledger
 from .common import dedupe_requests, scalar
@@ -115,7 +115,7 @@ def _payer_rows(L: Ledger, booked: DataFrame, last_payer: int) -> DataFrame:
     """One payer per element of ``payers`` of the requests ``booked`` (seq, payment_id,
     payers), numbered after the largest stored id and ``last_payer`` in ``seq`` and array order."""
     booked = booked.withColumn("n", F.greatest(F.size("payers"), F.lit(0)).cast("bigint"))
-    counted = running(booked, [], [asc("seq")], rank=None, sums={"upto": F.col("n")}, bucket=even_bucket(booked, "seq"))
+    counted = running(booked, [], [asc("seq")], rank=None, sums={"upto": F.col("n")})
     before = F.greatest(_max_id(L.payer), F.lit(last_payer)) + F.col("upto") - F.col("n")
     return counted.select("payment_id", before.alias("before"), F.posexplode("payers").alias("pos", "p")).select(
         (F.col("before") + F.col("pos") + 1).alias("id"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,12 +34,15 @@ def build_session(master: str = "local[*]", app: str = "zakatflow", shuffle_part
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Falls back to the SparkContext's checkpoint directory. Raises when neither is
-    set: a machine-local temporary folder would not survive a lost executor.
+    Falls back to the SparkContext's checkpoint directory, and to a new temporary
+    folder where one process runs everything. Raises on a cluster when neither is
+    set: a machine-local folder would not survive a lost executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.split("[")[0] == "local":
+        root = tempfile.mkdtemp(prefix="zakatflow-")
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     if spark.sparkContext.getCheckpointDir() is None:
@@ -56,6 +60,13 @@ def fresh_folder(spark: SparkSession, job: str) -> str:
     return job_folder(spark, job, uuid.uuid4().hex)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new shared folder and read it back: its rows stay as they are from then on."""
+    path = fresh_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return it with a
     short lineage, so a lost executor recomputes from there, not from the start."""
