@@ -19,6 +19,7 @@ from ..functions.money import money, rupiah_digits
 from ..functions.ordering import asc, running
 from ..functions.text import is_blank, trim_ws
 from ..ledger import Ledger
+from ..session import stored
 from .common import dedupe_requests, scalar
 
 NOTE_MAX = 255
@@ -157,7 +158,7 @@ def payment_intake(L: Ledger, submissions: DataFrame, last_payer: int = 0) -> In
     batches not yet in the ledger gave out higher ones), an automatic donation when change is positive, and an INSERT audit
     row. Rejected rows go to the quarantine table with their reason.
     """
-    ev = evaluate_intake(L, submissions).persist()
+    ev = stored(evaluate_intake(L, submissions), "intake")
     outcomes = ev.select(*INTAKE_COLUMNS)
     acc = ev.filter(F.col("outcome") == "accepted")
     pay_id = _max_id(L.payment) + F.col("seq")
@@ -207,12 +208,12 @@ def evaluate_amendments(L: Ledger, submissions: DataFrame) -> DataFrame:
     it implies (change less manual donations, when positive)."""
     subs = dedupe_requests(submissions.filter(F.col("id").isNotNull()))
     v = validate_submissions(L, subs)
-    stored = L.payment.select(
+    known = L.payment.select(
         F.col("id").alias("pid"), F.col("name").alias("stored_name"), F.col("staff_id").alias("stored_staff"),
         F.col("headcount").alias("stored_headcount"), F.col("kind").alias("stored_kind"),
         F.col("paid").alias("stored_paid"), F.col("created_at").alias("stored_created_at"),
     )
-    v = v.join(stored, v["id"] == stored["pid"], "left")
+    v = v.join(known, v["id"] == known["pid"], "left")
     reason = F.when(F.col("pid").isNull(), "unknown_payment").otherwise(F.col("reason"))
     v = v.withColumn("reason", reason)
     ok = F.col("reason").isNull()
@@ -245,7 +246,7 @@ def payment_amendment(L: Ledger, submissions: DataFrame) -> AmendResult:
     recorder, legacy name and created_at), its payers are replaced by that
     edit's payers, and its automatic donation is inserted, updated or deleted
     to match; manual donations stay. One UPDATE audit row per accepted edit."""
-    ev = evaluate_amendments(L, submissions).persist()
+    ev = stored(evaluate_amendments(L, submissions), "amendment")
     outcomes = ev.select(
         "seq", F.col("id").alias("payment_id"), "outcome", "reason", "kind", "rice_kg", "cash_due",
         F.col("new_paid").alias("paid"), "change_due", "final", "auto_amount",

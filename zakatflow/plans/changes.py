@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import intake as I
-from ..sources.tables import load_ledger
+from ..operators import request_logs as R
+from ..session import fresh_folder
+from ..sources import versions
+from ..sources.tables import load_ledger, read_table
 
 _INTAKE_TABLES = ("payment_submission", "tariff", "unit", "staff", "payment", "payer", "donation")
 
@@ -103,3 +106,28 @@ def proof_file_check(spark: SparkSession, root: str) -> DataFrame:
 
     L = load_ledger(spark, root, ("disbursement_request",))
     return D.proof_file_check(L.disbursement_request)
+
+
+def apply_request_logs(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Apply the request logs in ``root`` to the newest ledger of ``store`` and publish the next version.
+
+    ``store`` starts from the tables in ``root``; by default it is a new folder. Requests
+    that a published version has applied are skipped, so a stopped run is simply started
+    again. Next to the nine tables, a version holds the audit rows of payments, the rejected
+    requests of each log with their reason, and the seq values applied. Returns rows before
+    and after and the amounts held, per table.
+    """
+    store = store or fresh_folder(spark, "ledger_store")
+    before, number = versions.open_ledger(spark, store, root)
+    logs = {name: versions.not_applied(spark, store, name, read_table(spark, root, name)) for name in R.LOGS}
+    result = R.apply_logs(before, logs)
+    earlier = [versions.open_table(spark, m, "payment_audit") for m in versions.manifests(spark, store)[-1:]]
+    audit = I.audit_rows(result.audit, earlier[0] if earlier else None)
+    tables = {
+        **dict(result.ledger.items()),
+        "payment_audit": earlier[0].unionByName(audit) if earlier else audit,
+        "applied": result.outcomes.select("log", "seq"),
+        **{f"rejected_{name}": R.rejected(result.outcomes, name, df) for name, df in logs.items()},
+    }
+    versions.publish(spark, store, number + 1, tables)
+    return R.ledger_totals(before, versions.open_ledger(spark, store, root)[0])
