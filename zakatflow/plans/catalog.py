@@ -36,7 +36,7 @@ JOBS.update(
             "payment_intake", "payment_amendment", "payment_audit_log", "disbursement_intake",
             "stock_after_admission", "disbursement_amendment", "disbursement_status_update",
             "disbursement_deletion", "reconcile_auto_donations", "donate_change", "batch_change_donation",
-            "overbooked_donations", "clean_submissions", "proof_file_check",
+            "overbooked_donations", "clean_submissions", "proof_file_check", "apply_request_logs",
         ]
     }
 )
