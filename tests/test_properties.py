@@ -121,12 +121,16 @@ def test_deletes_equal_one_at_a_time(spark, odd):
     assert after.payer.filter(F.col("payment_id") == p["id"]).count() == 0
 
 
-def test_new_payer_ids_do_not_depend_on_batching(spark, sf001):
+def test_new_payer_ids_continue_across_batches(spark, sf001):
+    """Two batches in seq order number payers like one, once the second is told where the first ended."""
     L = ledger(spark, sf001)
     subs = L.payment_submission
-    whole = intake.payment_intake(L, subs).new_payers.select("id", "payment_id", "name")
-    halves = [intake.payment_intake(L, subs.filter(cond)).new_payers.select("id", "payment_id", "name")
-              for cond in (F.col("seq") % 2 == 0, F.col("seq") % 2 == 1)]
-    split = halves[0].unionByName(halves[1])
-    assert split.select("id").distinct().count() == split.count()
-    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, whole.collect()))
+    middle = subs.agg(F.percentile_approx("seq", 0.5)).first()[0]
+    numbered = lambda result: result.new_payers.select("id", "payment_id", "name")
+    whole = sorted(map(tuple, numbered(intake.payment_intake(L, subs)).collect()))
+    first = list(map(tuple, numbered(intake.payment_intake(L, subs.filter(F.col("seq") <= middle))).collect()))
+    last = max(i for i, _, _ in first)
+    second = list(map(tuple, numbered(intake.payment_intake(L, subs.filter(F.col("seq") > middle), last)).collect()))
+    assert sorted(first + second) == whole
+    ids = [i for i, _, _ in whole]
+    assert ids == list(range(ids[0], ids[0] + len(ids)))

@@ -103,12 +103,12 @@ def test_a_version_holds_every_request_once(spark, small, tmp_path):
     spark.range(5).write.parquet(f"{store}/data/000000000001-stopped/payment")
     totals = {r["table_name"]: r for r in apply_request_logs(spark, small, store).collect()}
     assert list(totals) == LEDGER_TABLES
-    (manifest,) = versions.manifests(spark, store)
+    (held,) = versions.manifests(spark, store)
     after, number = versions.open_ledger(spark, store, small)
     assert number == 1 and all(after[t].count() == totals[t]["rows_after"] for t in LEDGER_TABLES)
     for table in LEDGER_TABLES:
         assert after[table].select("id").distinct().count() == totals[table]["rows_after"]
-    applied = Counter(r["log"] for r in versions.open_table(spark, manifest, "applied").collect())
+    applied = Counter(r["log"] for r in versions.open_table(spark, held, "applied").collect())
     for log in R.LOGS:
         seqs = spark.read.parquet(f"{small}/{log}.parquet").select("seq").distinct().count()
         assert applied[log] == seqs

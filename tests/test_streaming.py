@@ -4,10 +4,12 @@ copies, end with the same result as the batch jobs over the whole table."""
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from zakatflow.operators import intake, reports
 from zakatflow.operators.disbursements import disbursement_intake
+from zakatflow.sources import versions
 from zakatflow.sources.tables import load_ledger, read_table
 from zakatflow.streaming.admission_stream import disbursement_admission_stream
 from zakatflow.streaming.intake_stream import payment_intake_stream
@@ -66,6 +68,40 @@ def test_admission_stream_carries_stock_across_batches(spark, sf001):
     assert rows(got) == rows(want)
 
 
+def test_late_requests_are_decided_in_their_order(spark, sf001):
+    """Files fed from the last to the first give the decisions of one batch."""
+    src, files = split(spark, sf001, "disbursement_request", 4)
+    state = tempfile.mkdtemp(prefix="zakatflow-state-")
+    for part in reversed(files):
+        feed(src, "disbursement_request", [part])
+        got = disbursement_admission_stream(spark, sf001, source=src, folder=state, max_files=1)
+    L = load_ledger(spark, sf001, ["disbursement_request", "recipient", "payment", "disbursement"])
+    assert rows(got) == rows(disbursement_intake(L, L.disbursement_request).outcomes)
+
+
+def test_files_of_a_dead_attempt_are_never_read(spark, sf001, monkeypatch):
+    """An attempt that dies after writing its tables, before its commit record, leaves no trace in the results."""
+    src, files = split(spark, sf001, "payment_submission", 2)
+    state = tempfile.mkdtemp(prefix="zakatflow-state-")
+    feed(src, "payment_submission", files)
+    name_record = versions._manifest
+    died = []
+
+    def die_once(store, number):
+        if not died:
+            died.append(number)
+            raise RuntimeError("stopped before the commit record")
+        return name_record(store, number)
+
+    monkeypatch.setattr(versions, "_manifest", die_once)
+    with pytest.raises(Exception, match="stopped before"):
+        payment_intake_stream(spark, sf001, source=src, folder=state)
+    assert died and os.listdir(os.path.join(state, "data")) and not versions.numbers(spark, state)
+    got = payment_intake_stream(spark, sf001, source=src, folder=state)
+    L = load_ledger(spark, sf001, ["payment_submission", "tariff", "unit", "staff", "payment", "payer", "donation"])
+    assert rows(got) == rows(intake.payment_intake(L, L.payment_submission).outcomes)
+
+
 def test_live_report_counts_a_resent_payment_once(spark, sf001):
     def resent(df):
         return df.filter(F.col("id") % 9 == 0).withColumn("paid", (F.col("paid") + 1000).cast("decimal(18,2)"))

@@ -30,13 +30,22 @@ def _manifest(store: str, number: int) -> str:
     return f"{store}/manifests/{number:012d}.json"
 
 
-def manifests(spark: SparkSession, store: str) -> list[dict]:
-    """The manifests of all published versions, oldest first."""
+def numbers(spark: SparkSession, store: str) -> list[int]:
+    """The numbers of all published versions, oldest first."""
     fs, folder = file_system(spark, f"{store}/manifests")
     if not fs.exists(folder):
         return []
-    names = sorted(f.getPath().toString() for f in fs.listStatus(folder) if f.getPath().getName().endswith(".json"))
-    return [json.loads(text) for name in names for text in [_read(spark, name)]]
+    names = [f.getPath().getName() for f in fs.listStatus(folder)]
+    return sorted(int(name[:-5]) for name in names if name.endswith(".json"))
+
+
+def manifests(spark: SparkSession, store: str) -> list[dict]:
+    """The manifests of all published versions, oldest first."""
+    return [manifest(spark, store, number) for number in numbers(spark, store)]
+
+
+def manifest(spark: SparkSession, store: str, number: int) -> dict:
+    return json.loads(_read(spark, _manifest(store, number)))
 
 
 def _read(spark: SparkSession, path: str) -> str:
@@ -48,44 +57,46 @@ def _read(spark: SparkSession, path: str) -> str:
         source.close()
 
 
-def publish(spark: SparkSession, store: str, number: int, tables: dict[str, DataFrame], facts: dict | None = None) -> dict:
-    """Write ``tables`` and publish them as version ``number``; returns its manifest."""
+def publish(spark: SparkSession, store: str, number: int, tables: dict[str, DataFrame], facts: dict | None = None) -> None:
+    """Write ``tables`` and publish them as version ``number``. Its manifest also holds
+    ``facts``: a few values that later versions start from."""
     attempt = f"{store}/data/{number:012d}-{uuid.uuid4().hex}"
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{attempt}/{name}")
-    manifest = {"version": number, "tables": {name: f"{attempt}/{name}" for name in tables}, **(facts or {})}
+    held = {"version": number, "tables": {name: f"{attempt}/{name}" for name in tables}, **(facts or {})}
     fs, place = file_system(spark, _manifest(store, number))
     _, draft = file_system(spark, f"{attempt}/manifest.json")
     out = fs.create(draft, False)
     try:
-        out.write(bytearray(json.dumps(manifest).encode()))
+        out.write(bytearray(json.dumps(held).encode()))
     finally:
         out.close()
     # A rename shows the manifest whole, and fails where the name is taken.
     fs.mkdirs(place.getParent())
     if fs.exists(place) or not fs.rename(draft, place):
         raise VersionConflict(f"version {number} of {store} is published already")
-    return manifest
 
 
-def open_table(spark: SparkSession, manifest: dict, name: str) -> DataFrame:
-    return spark.read.parquet(manifest["tables"][name])
+def open_table(spark: SparkSession, held: dict, name: str) -> DataFrame:
+    """Table ``name`` of the version with the manifest ``held``."""
+    return spark.read.parquet(held["tables"][name])
 
 
 def open_ledger(spark: SparkSession, store: str, first: str) -> tuple[Ledger, int]:
     """The newest published ledger of ``store`` and its number; before any, the tables of the folder ``first`` and 0."""
-    found = manifests(spark, store)
+    found = numbers(spark, store)
     if not found:
         return load_ledger(spark, first), 0
-    tables = {name: open_table(spark, found[-1], name) for name in LEDGER_TABLES}
+    newest = manifest(spark, store, found[-1])
+    tables = {name: open_table(spark, newest, name) for name in LEDGER_TABLES}
     for name, df in tables.items():
         check_schema(name, df.schema, ALL_SCHEMAS[name])
-    return Ledger(tables), found[-1]["version"]
+    return Ledger(tables), found[-1]
 
 
 def not_applied(spark: SparkSession, store: str, log: str, requests: DataFrame) -> DataFrame:
     """The ``requests`` of ``log`` that no published version has applied."""
-    for manifest in manifests(spark, store):
-        done = open_table(spark, manifest, "applied").filter(F.col("log") == log).select("seq")
+    for held in manifests(spark, store):
+        done = open_table(spark, held, "applied").filter(F.col("log") == log).select("seq")
         requests = requests.join(done, "seq", "left_anti")
     return requests

@@ -1,13 +1,12 @@
 """Shared pieces of the streaming jobs: table streams, per-batch outputs and
 the folders that hold their state.
 
-Every micro-batch writes its outputs to ``<folder>/<output>/batch_id=<n>``.
-A batch replayed after a restart finds its committed outputs (Spark's
-``_SUCCESS`` marker) and leaves them as they are, since the same input gives
-the same rows; an attempt that died before committing left only Spark's
-hidden temporary files, which readers skip, so the replay simply writes.
-Nothing is ever deleted. Spark's checkpoint under ``<folder>/checkpoint``
-records which input has been committed.
+Every micro-batch writes its outputs to a folder of its own attempt, then a commit
+record that names the attempt, both as :mod:`zakatflow.sources.versions` does for
+ledgers. Files of an attempt that died are never read, and a batch replayed after a
+restart is skipped if it has a record. The record also holds the few values that
+the next batch starts from. Spark's checkpoint under ``<folder>/checkpoint`` records
+which input has been committed.
 """
 
 from __future__ import annotations
@@ -16,10 +15,10 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..schemas import ALL_SCHEMAS
 from ..session import job_folder
+from ..sources import versions
 from ..sources.tables import file_system
 
 
@@ -40,7 +39,7 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files: int | Non
 
 
 # Version of the state and output layout; a new layout starts in a new folder.
-STATE_LAYOUT = "v5"
+STATE_LAYOUT = "v6"
 
 
 def state_folder(spark: SparkSession, job: str, source: str) -> str:
@@ -54,48 +53,33 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def committed(spark: SparkSession, folder: str, before: int | None = None) -> list[dict]:
+    """The commit records of all batches, or of those ``before`` one, oldest first."""
+    return [versions.manifest(spark, folder, n) for n in versions.numbers(spark, folder) if before is None or n < before]
 
 
-def write_batch(df: DataFrame, folder: str, output: str, batch_id: int, partition_by: str | None = None) -> None:
-    """Write one batch's output once; a replay of a committed batch writes nothing."""
-    path = f"{folder}/{output}/batch_id={batch_id}"
-    if exists(df.sparkSession, f"{path}/_SUCCESS"):
-        return
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+def last_committed(spark: SparkSession, folder: str, before: int | None = None) -> dict | None:
+    """The commit record of the latest batch, or of the latest ``before`` one."""
+    found = [n for n in versions.numbers(spark, folder) if before is None or n < before]
+    return versions.manifest(spark, folder, found[-1]) if found else None
 
 
-def read_outputs(spark: SparkSession, folder: str, output: str, schema, before: int | None = None) -> DataFrame:
-    """The rows of ``output`` of every batch, or of those ``before`` one (an empty frame if there are none)."""
-    path = f"{folder}/{output}"
-    if not exists(spark, path):
+def outputs(spark: SparkSession, records: list[dict], name: str, schema) -> DataFrame:
+    """The rows of output ``name`` that the batches of ``records`` committed."""
+    if not records:
         return spark.createDataFrame([], schema)
-    rows = spark.read.parquet(path)
-    return (rows if before is None else rows.filter(F.col("batch_id") < before)).drop("batch_id")
+    return spark.read.parquet(*[r["tables"][name] for r in records])
 
 
-def latest_before(spark: SparkSession, folder: str, output: str, batch_id: int) -> DataFrame | None:
-    """The rows written by the latest batch before ``batch_id``, or None."""
-    path = f"{folder}/{output}"
-    if not exists(spark, path):
-        return None
-    df = spark.read.parquet(path).filter(F.col("batch_id") < batch_id)
-    last = df.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return None
-    return df.filter(F.col("batch_id") == last).drop("batch_id")
+def run_available(stream: DataFrame, folder: str, handle) -> None:
+    """Process everything available now through ``handle(batch_df, batch_id)``, but for batches committed before."""
 
+    def once(batch: DataFrame, batch_id: int) -> None:
+        if batch_id not in versions.numbers(batch.sparkSession, folder):
+            handle(batch, batch_id)
 
-def run_available(stream: DataFrame, folder: str, handle) -> None:
-    """Process everything available now through ``handle(batch_df, batch_id)``."""
     q = (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.foreachBatch(once)
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(availableNow=True)
         .start()

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.intake import INTAKE_COLUMNS, audit_rows, payment_intake
-from ..schemas import TABLES as TABLE_SCHEMAS
+from ..session import stored
 from ..sources.tables import load_ledger
-from .common import read_outputs, run_available, state_folder, stream_table, write_batch
+from ..sources.versions import publish
+from .common import committed, last_committed, outputs, run_available, state_folder, stream_table
 
 TABLES = ("tariff", "unit", "staff", "payment", "payer", "donation")
 
@@ -32,15 +33,16 @@ def payment_intake_stream(spark: SparkSession, root: str, source: str | None = N
     subs = subs.filter(F.col("id").isNull()).dropDuplicates(["seq"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        payers = read_outputs(spark, folder, "payer", TABLE_SCHEMAS["payer"], before=batch_id)
-        res = payment_intake(L, batch, payers.agg(F.max("id")).first()[0] or 0)
-        write_batch(res.outcomes, folder, "outcomes", batch_id)
-        write_batch(res.new_payments, folder, "payment", batch_id)
-        write_batch(res.new_payers, folder, "payer", batch_id)
-        write_batch(res.new_donations, folder, "donation", batch_id)
-        write_batch(audit_rows(res.audit, None), folder, "payment_audit", batch_id)
-        write_batch(res.quarantine, folder, "quarantine", batch_id)
+        earlier = last_committed(spark, folder, batch_id)
+        res = payment_intake(L, batch, earlier["last_payer"] if earlier else 0)
+        payers = stored(res.new_payers, "payment_intake_stream")
+        last = payers.agg(F.max("id")).first()[0] or (earlier["last_payer"] if earlier else 0)
+        tables = {
+            "outcomes": res.outcomes, "payment": res.new_payments, "payer": payers, "donation": res.new_donations,
+            "payment_audit": audit_rows(res.audit, None), "quarantine": res.quarantine,
+        }
+        publish(spark, folder, batch_id, tables, {"last_payer": last})
 
     run_available(subs, folder, handle)
     schema = payment_intake(L, spark.createDataFrame([], subs.schema)).outcomes.schema
-    return read_outputs(spark, folder, "outcomes", schema).select(*INTAKE_COLUMNS)
+    return outputs(spark, committed(spark, folder), "outcomes", schema).select(*INTAKE_COLUMNS)

@@ -5,15 +5,15 @@ version must take back what the previous version added. Each micro-batch:
 
 1. keeps the last arrival per payment id in the batch (``max_by`` over the
    arrival position: file time, file, row);
-2. looks up the previous version of those ids in the version table, which is
-   partitioned by a hash bucket of the id so the look-up reads only the
-   buckets the batch touches;
+2. looks up the previous version of those ids. Versions are stored sorted by id, so
+   the scan skips all row groups outside the batch's range of ids; new payments,
+   whose ids follow those stored, cost no more than a look at file footers;
 3. sums ``new − old`` per unit (map-side partial aggregation, so a busy unit
    costs one row per task) and adds it to the unit totals of the previous
    batch, a table with one row per unit;
-4. appends its versions under its own batch id.
+4. commits its versions and the new totals together.
 
-Everything runs in the JVM; a replayed batch keeps the outputs it committed before.
+Everything runs in the JVM; a batch that is replayed after its commit is skipped.
 """
 
 from __future__ import annotations
@@ -24,12 +24,12 @@ from pyspark.sql import functions as F
 from ..functions.money import money, zero
 from ..operators.common import units_in_code_order
 from ..schemas import MONEY
+from ..session import stored
 from ..sources.tables import load_ledger
-from .common import exists, latest_before, run_available, state_folder, stream_table, write_batch
+from ..sources.versions import publish
+from .common import committed, outputs, run_available, state_folder, stream_table
 
 MEASURES = ["rice_kg", "cash_due", "paid", "change_due"]
-# Hash buckets of the version table; a batch reads only the buckets of its ids.
-VERSION_BUCKETS = 256
 
 
 def _contribution(prefix: str = "") -> list:
@@ -73,38 +73,30 @@ def live_collection_report(spark: SparkSession, root: str, source: str | None =
             F.col("_metadata.file_modification_time"), F.col("_metadata.file_path"), F.col("_metadata.row_index")
         ).alias("arrival"),
     )
-    versions_path = f"{folder}/versions"
+    versions_schema = "id bigint, unit_id bigint, kind string, rice_kg decimal(18,2), cash_due decimal(18,2), paid decimal(18,2), change_due decimal(18,2), batch bigint"
+    totals_schema = ("unit_id bigint, payments bigint, rice_kg decimal(18,2), cash_due decimal(18,2), "
+                     "paid decimal(18,2), change_due decimal(18,2), paid_n bigint, change_n bigint")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         latest = batch.groupBy("id").agg(
             F.max_by(F.struct("unit_id", "kind", "rice_kg", "cash_due", "paid", "change_due"), "arrival").alias("v")
-        ).select("id", "v.*").withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(VERSION_BUCKETS)))
-        new = _signed(latest.select(*_contribution()), 1)
-        deltas = new
-        if exists(spark, versions_path):
-            touched = [r[0] for r in latest.select("bucket").distinct().collect()]
-            history = spark.read.parquet(versions_path).filter(
-                (F.col("batch_id") < batch_id) & F.col("bucket").isin(touched)
-            )
+        ).select("id", "v.*", F.lit(batch_id).cast("bigint").alias("batch"))
+        latest = stored(latest, "live_collection_report")
+        deltas = _signed(latest.select(*_contribution()), 1)
+        records = committed(spark, folder, batch_id)
+        if records:
+            history = outputs(spark, records, "versions", versions_schema).filter(F.col("id").between(*latest.agg(F.min("id"), F.max("id")).first()))
             previous = history.join(latest.select("id"), "id", "left_semi").groupBy("id").agg(
-                F.max_by(F.struct("unit_id", "kind", "rice_kg", "cash_due", "paid", "change_due"), "batch_id").alias("v")
+                F.max_by(F.struct("unit_id", "kind", "rice_kg", "cash_due", "paid", "change_due"), "batch").alias("v")
             ).select("v.*")
             deltas = deltas.unionByName(_signed(previous.select(*_contribution()), -1))
         d = _sum_by_unit(deltas)
-        prev = latest_before(spark, folder, "totals", batch_id)
-        if prev is not None:
-            d = _sum_by_unit(d.unionByName(prev))
-        write_batch(d, folder, "totals", batch_id)
-        # One task per bucket writes it, so a batch adds at most one file per bucket.
-        write_batch(latest.repartition("bucket"), folder, "versions", batch_id, partition_by="bucket")
+        if records:
+            d = _sum_by_unit(d.unionByName(outputs(spark, records[-1:], "totals", totals_schema)))
+        publish(spark, folder, batch_id, {"totals": d, "versions": latest.repartitionByRange("id").sortWithinPartitions("id")})
 
     run_available(pay, folder, handle)
-    totals = latest_before(spark, folder, "totals", 1 << 62)
-    if totals is None:
-        totals = spark.createDataFrame(
-            [], "unit_id bigint, payments bigint, rice_kg decimal(18,2), cash_due decimal(18,2), "
-                "paid decimal(18,2), change_due decimal(18,2), paid_n bigint, change_n bigint"
-        )
+    totals = outputs(spark, committed(spark, folder)[-1:], "totals", totals_schema)
     units = units_in_code_order(L.unit.select("id", "code"))
     j = units.join(totals, units["id"] == totals["unit_id"], "left")
     return j.select(
