@@ -25,16 +25,21 @@ REMEMBERED = 1 << 18
 #: White space at which a text may be cut: ASCII only, a subset of what the vocabulary drops.
 SPACE = b" \t\n\r\x0b\x0c"
 #: Where a letter meets a mark that never joins it in a token.
-MARK = re.compile(rb"(?<=[a-z])(?=[!-/:-@\[-`{-~])")
+MARK = re.compile(rb"(?<=[A-Za-z])(?=[!-/:-@\[-`{-~])")
 
 
 def pieces_of(text: bytes) -> list[bytes]:
     """``text`` cut wherever no token can span the cut, in few distinct pieces.
 
-    The vocabulary has lower case only. Texts that may hold special strings, which
-    match as they are written, are cut at white space alone.
+    The vocabulary has lower case only, but composes letters with their marks before it
+    lowers them, so only ASCII pieces are lowered here. Texts that may hold special
+    strings, which match as they are written, are cut at white space alone.
     """
-    return text.split() if b"<|" in text else MARK.sub(b" ", text.lower()).split()
+    if b"<|" in text:
+        return text.split()
+    if text.isascii():
+        return MARK.sub(b" ", text.lower()).split()
+    return [piece.lower() if piece.isascii() else piece for piece in MARK.sub(b" ", text).split()]
 
 
 class PieceEncoder:
