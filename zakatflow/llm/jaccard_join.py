@@ -31,12 +31,14 @@ from pyspark.sql import functions as F
 
 from .components import components, store
 from .shingles import FACTORS, U, Words, mix
-from .text import text_or_empty
+from .text import free_name, text_or_empty
 
 #: Texts link when 100 * shared >= SIMILAR * all of their shingles.
 SIMILAR = 75
 #: Minima per text that lead it to a centre.
 MINIMA = 8
+#: Rows (id and hash of a text) that are broadcast to drop copies, about 50 MB; more are joined by shuffling.
+MARKS = 1 << 20
 #: Bits of the counters of shingle frequencies, and of the filter of wanted texts: 4 MB and 2 MB at any size of the table.
 COUNTER_BITS, FILTER_BITS = 20, 24
 COUNTER_PARTS = 64
@@ -309,11 +311,17 @@ def drop_near_copies(docs: DataFrame, text_col: str = "text") -> DataFrame:
     of them stays if they are near copies. Of rows that repeat an id and its text, one
     stays. Rows without words stand alone and stay, and so do rows with a null id.
     """
-    found = _rooted(docs, text_col)
+    found = store(_rooted(docs, text_col), "near_copies")
     named = found.where("root IS NOT NULL AND doc_id IS NOT NULL").withColumn("row", F.struct("doc_id", "text_hash"))
-    later = named.join(named.groupBy("root").agg(F.min("row").alias("first")), "root").where("row != first").selectExpr("doc_id", "text_hash _text_hash").distinct()
-    often = found.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 AND doc_id IS NOT NULL").select("doc_id")
-    known = docs.withColumn("_text_hash", _text_hash(text_col))
-    kept = known.join(later, ["doc_id", "_text_hash"], "left_anti").select(*docs.columns)
-    once, again = kept.join(often, "doc_id", "left_anti"), kept.join(often, "doc_id", "left_semi")
-    return once.select(*docs.columns).union(again.select(*docs.columns).dropDuplicates(["doc_id", text_col]))
+    later = named.join(named.groupBy("root").agg(F.min("row").alias("first")), "root").where("row != first").select("doc_id", "text_hash").distinct()
+    again = found.where("doc_id IS NOT NULL").groupBy("doc_id", "text_hash").count().where("count > 1").select("doc_id", "text_hash").join(later, ["doc_id", "text_hash"], "left_anti")
+    # Only these narrow rows are compared; texts move once, and not at all while the marks fit into every executor.
+    marks = store(later.withColumn("copies", F.lit(False)).union(again.withColumn("copies", F.lit(True))), "near_copies")
+    names = [free_name(docs, name) for name in ("marked_id", "marked_hash", "copies")]
+    known, some = marks.toDF(*names), marks.count()
+    known = F.broadcast(known) if some <= MARKS else known
+    joined = docs.join(known, (docs["doc_id"] == F.col(names[0])) & (_text_hash(text_col) == F.col(names[1])), "left")
+    kept = joined.where(F.col(names[2]).isNull()).select(*docs.columns)
+    if marks.where("copies").isEmpty():
+        return kept
+    return kept.union(joined.where(names[2]).select(*docs.columns).dropDuplicates(["doc_id", text_col]))

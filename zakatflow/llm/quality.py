@@ -139,5 +139,10 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "tex
 
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that no rule rejects."""
-    return docs.where(first_rejection(order_rules(docs, rules, text_col), measures(text_or_empty(text_col))).isNull())
+    """The rows of ``docs`` that no rule rejects.
+
+    A null text counts as empty; repeated rows are judged alike and stay or go together.
+    The text is cut into words once, and rules behind the first rejection aren't evaluated.
+    """
+    order, text = order_rules(docs, rules, text_col), text_or_empty(text_col)
+    return docs.where(let(words_of(text), lambda words: first_rejection(order, measures(text, words))).isNull())
