@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from zakatflow.operators import request_logs as R
 from zakatflow.operators.disbursements import disbursement_changes
-from zakatflow.plans.changes import apply_request_logs
+from zakatflow.plans import maintenance
+from zakatflow.plans.changes import apply_request_logs, donate_change, payment_intake
 from zakatflow.schemas import ALL_SCHEMAS, LEDGER_TABLES
 from zakatflow.sources import versions
 from zakatflow.sources.tables import load_ledger
@@ -120,3 +121,33 @@ def test_a_version_holds_every_request_once(spark, small, tmp_path):
     with pytest.raises(versions.VersionConflict):
         versions.publish(spark, store, 2, {"unit": after.unit})
     assert len(versions.manifests(spark, store)) == 2
+
+
+def test_single_jobs_commit_to_a_store(spark, small, tmp_path):
+    store = str(tmp_path / "store")
+    told, done = payment_intake(spark, small), payment_intake(spark, small, store)
+    assert sorted(map(str, told.collect())) == sorted(map(str, done.collect()))
+    accepted = done.filter("outcome = 'accepted'").count()
+    after, _ = versions.open_ledger(spark, store, small)
+    assert after.payment.count() == load_ledger(spark, small).payment.count() + accepted > accepted
+    # Handed in again, the log holds nothing new, and no table is written again.
+    assert payment_intake(spark, small, store).count() == 0
+    assert versions.open_ledger(spark, store, small)[0].payment.count() == after.payment.count()
+    donate_change(spark, small, store)
+    assert versions.open_ledger(spark, store, small)[0].payment.filter("change_due > 0").count() == 0
+    first, _, last = versions.manifests(spark, store)
+    assert first["tables"]["unit"] == last["tables"]["unit"] and first["tables"]["payment"] != last["tables"]["payment"]
+    audit = versions.open_table(spark, last, "payment_audit")
+    assert audit.count() == audit.select("id").distinct().count() == accepted
+
+
+def test_logged_forms_and_export(spark, small, tmp_path):
+    log = spark.read.parquet(f"{small}/dimension_request.parquet")
+    for job, action in ((maintenance.upsert_dimension, "save"), (maintenance.delete_rows, "delete")):
+        assert sorted(r["seq"] for r in job(spark, small).collect()) == sorted(r["seq"] for r in log.filter(F.col("action") == action).select("seq").distinct().collect())
+    out = str(tmp_path / "export")
+    manifest = {r["label"]: r["rows"] for r in maintenance.unit_export(spark, small, out).collect()}
+    # Names may hold line breaks, which the export keeps inside quotes.
+    written = spark.read.options(header="true", multiLine="true", escape='"').csv(f"{out}/units").groupBy("label").count().collect()
+    assert {r["label"]: r["count"] - 1 for r in written} == {label: n for label, n in manifest.items() if n}
+    assert spark.read.option("header", "true").csv(f"{out}/manifest").count() == len(manifest)

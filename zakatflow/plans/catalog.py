@@ -55,4 +55,4 @@ JOBS.update(
         for name in ["live_collection_report", "payment_intake_stream", "disbursement_admission_stream"]
     }
 )
-JOBS.update({name: getattr(maintenance, name) for name in ["backfill_tariffs", "unit_export", "format_report"]})
+JOBS.update({name: getattr(maintenance, name) for name in ["backfill_tariffs", "unit_export", "format_report", "upsert_dimension", "delete_rows"]})

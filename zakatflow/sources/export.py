@@ -16,6 +16,7 @@ from ..functions.ordering import asc, desc, running
 from ..functions.text import sanitize_text
 from ..ledger import Ledger
 from ..operators.common import payer_names
+from ..session import stored
 
 LABEL_MAX = 31
 LABEL_STEM = 28
@@ -58,7 +59,7 @@ def unit_titles(unit: DataFrame) -> DataFrame:
             "label", F.when(F.col("keep").isNotNull() & (F.col("position") > F.col("keep")), numbered(F.col("repeat") - 1))
             .otherwise(F.col("label"))
         ).drop("keep")
-    return u.select("id", "code", "head", "title", "label", "position")
+    return stored(u.select("id", "code", "head", "title", "label", "position"), "unit_titles")
 
 
 def _text(c: Column) -> Column:
@@ -131,9 +132,8 @@ def unit_export(L: Ledger) -> tuple[DataFrame, DataFrame]:
 def write_unit_export(manifest: DataFrame, rows: DataFrame, path: str) -> None:
     """Write one CSV folder per label under ``path/units`` and the manifest
     under ``path/manifest``; ``path`` must be new."""
-    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        rows.repartitionByRange(n, "label", "order")
+        rows.repartitionByRange("label", "order")
         .sortWithinPartitions("label", "order")
         .drop("order")
         .write.mode("errorifexists")

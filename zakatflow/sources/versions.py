@@ -57,13 +57,15 @@ def _read(spark: SparkSession, path: str) -> str:
         source.close()
 
 
-def publish(spark: SparkSession, store: str, number: int, tables: dict[str, DataFrame], facts: dict | None = None) -> None:
-    """Write ``tables`` and publish them as version ``number``. Its manifest also holds
-    ``facts``: a few values that later versions start from."""
+def publish(spark: SparkSession, store: str, number: int, tables: dict[str, DataFrame], facts: dict | None = None,
+            kept: dict[str, str] | None = None) -> None:
+    """Write ``tables`` and publish them as version ``number``. ``kept`` names the folders of
+    tables that stay as an earlier version wrote them. The manifest also holds ``facts``: a
+    few values that later versions start from."""
     attempt = f"{store}/data/{number:012d}-{uuid.uuid4().hex}"
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{attempt}/{name}")
-    held = {"version": number, "tables": {name: f"{attempt}/{name}" for name in tables}, **(facts or {})}
+    held = {"version": number, "tables": {**(kept or {}), **{name: f"{attempt}/{name}" for name in tables}}, **(facts or {})}
     fs, place = file_system(spark, _manifest(store, number))
     _, draft = file_system(spark, f"{attempt}/manifest.json")
     out = fs.create(draft, False)
@@ -97,6 +99,30 @@ def open_ledger(spark: SparkSession, store: str, first: str) -> tuple[Ledger, in
 def not_applied(spark: SparkSession, store: str, log: str, requests: DataFrame) -> DataFrame:
     """The ``requests`` of ``log`` that no published version has applied."""
     for held in manifests(spark, store):
+        if "applied" not in held["tables"]:
+            continue
         done = open_table(spark, held, "applied").filter(F.col("log") == log).select("seq")
         requests = requests.join(done, "seq", "left_anti")
     return requests
+
+
+def commit(spark: SparkSession, store: str, number: int, before: Ledger, after: Ledger, outputs: dict[str, DataFrame]) -> None:
+    """Publish ``after`` as the version behind ``number``, with ``outputs`` next to it.
+
+    Tables that ``after`` shares with ``before`` aren't copied, except into the first
+    version, which doesn't depend on the folder that it started from. Audit rows in
+    ``outputs`` are added to those of earlier versions.
+    """
+    earlier = manifest(spark, store, number)["tables"] if number else {}
+    changed = {t: after[t] for t in LEDGER_TABLES if not number or after[t] is not before[t]}
+    audit = outputs.get("payment_audit")
+    if audit is not None and "payment_audit" in earlier:
+        outputs = {**outputs, "payment_audit": spark.read.parquet(earlier["payment_audit"]).unionByName(audit)}
+    kept = {t: earlier[t] for t in (*LEDGER_TABLES, "payment_audit") if t in earlier}
+    publish(spark, store, number + 1, {**changed, **outputs}, kept=kept)
+
+
+def latest_audit(spark: SparkSession, store: str, number: int) -> DataFrame | None:
+    """The audit rows up to version ``number``, None if there are none yet."""
+    tables = manifest(spark, store, number)["tables"] if number else {}
+    return spark.read.parquet(tables["payment_audit"]) if "payment_audit" in tables else None
