@@ -44,6 +44,20 @@ def feed(src, name, frames):
         f.coalesce(1).write.mode("append").parquet(os.path.join(src, name))
 
 
+def in_folders(spark, root, name):
+    """A source whose table ``name`` is the folder ``name.parquet`` with two files."""
+    src = tempfile.mkdtemp(prefix="zakatflow-src-")
+    read_table(spark, root, name).repartition(2).write.parquet(os.path.join(src, f"{name}.parquet"))
+    return src
+
+
+def test_admission_stream_reads_a_table_folder_with_suffix(spark, sf001):
+    src = in_folders(spark, sf001, "disbursement_request")
+    got = disbursement_admission_stream(spark, sf001, source=src, folder=tempfile.mkdtemp(prefix="zakatflow-state-"))
+    L = load_ledger(spark, sf001, ["disbursement_request", "recipient", "payment", "disbursement"])
+    assert rows(got) == rows(disbursement_intake(L, L.disbursement_request).outcomes)
+
+
 def test_intake_stream_resumes_without_rebooking(spark, sf001):
     src, files = split(spark, sf001, "payment_submission", 3, extra=lambda df: df.filter(F.col("seq") % 7 == 0))
     state = tempfile.mkdtemp(prefix="zakatflow-state-")

@@ -12,30 +12,30 @@ which input has been committed.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ..schemas import ALL_SCHEMAS
 from ..session import job_folder
 from ..sources import versions
-from ..sources.tables import file_system
+from ..sources.tables import file_system, table_path
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
     """Read table ``name`` under ``root`` as a stream with its declared schema.
 
     A table stored as the single file ``root/name.parquet`` is read from its
-    folder with a file-name filter; a table stored as a folder is read as that
-    folder, so new files dropped into it arrive as new micro-batches.
+    folder with a file-name filter; a table stored as a folder, ``root/name.parquet``
+    or ``root/name``, is read as that folder, so new files dropped into it arrive as
+    new micro-batches.
     """
     reader = spark.readStream.schema(ALL_SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    single = os.path.join(root, f"{name}.parquet")
-    if is_file(spark, single):
+    path = table_path(spark, root, name)
+    if is_file(spark, path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
-    return reader.parquet(os.path.join(root, name))
+    return reader.parquet(path)
 
 
 # Version of the state and output layout; a new layout starts in a new folder.
