@@ -58,6 +58,13 @@ def test_admission_stream_reads_a_table_folder_with_suffix(spark, sf001):
     assert rows(got) == rows(disbursement_intake(L, L.disbursement_request).outcomes)
 
 
+def test_live_report_reads_a_table_folder_with_suffix(spark, sf001):
+    src = in_folders(spark, sf001, "payment")
+    got = live_collection_report(spark, sf001, source=src, folder=tempfile.mkdtemp(prefix="zakatflow-state-"))
+    want = reports.collection_report(load_ledger(spark, sf001, ["unit", "payment"])).drop("head", "sort_order")
+    assert rows(got) == rows(want)
+
+
 def test_intake_stream_resumes_without_rebooking(spark, sf001):
     src, files = split(spark, sf001, "payment_submission", 3, extra=lambda df: df.filter(F.col("seq") % 7 == 0))
     state = tempfile.mkdtemp(prefix="zakatflow-state-")
