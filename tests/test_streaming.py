@@ -65,6 +65,13 @@ def test_live_report_reads_a_table_folder_with_suffix(spark, sf001):
     assert rows(got) == rows(want)
 
 
+def test_intake_stream_reads_a_table_folder_with_suffix(spark, sf001):
+    src = in_folders(spark, sf001, "payment_submission")
+    got = payment_intake_stream(spark, sf001, source=src, folder=tempfile.mkdtemp(prefix="zakatflow-state-"))
+    L = load_ledger(spark, sf001, ["payment_submission", "tariff", "unit", "staff", "payment", "payer", "donation"])
+    assert rows(got) == rows(intake.payment_intake(L, L.payment_submission).outcomes)
+
+
 def test_intake_stream_resumes_without_rebooking(spark, sf001):
     src, files = split(spark, sf001, "payment_submission", 3, extra=lambda df: df.filter(F.col("seq") % 7 == 0))
     state = tempfile.mkdtemp(prefix="zakatflow-state-")
