@@ -69,6 +69,16 @@ def test_keys_count_as_held_at_the_time_of_the_request(spark):
         assert [r["outcome"] for r in out.orderBy("seq").collect()] == want
 
 
+def test_refusals_pass_along_a_long_chain(spark):
+    """Unit n asks for the code of unit n - 1, which only the first request could have set free."""
+    n, t = 16, T0 + dt.timedelta(days=1)
+    units = frame(spark, "unit", [(i, 1, f"RT {i:02d}", "Ketua", None, T0, T0) for i in range(n + 1)])
+    rows = [(i, t, 1, i, 1, f"RT {i - 1:02d}", "Ketua", None) for i in range(1, n + 1)]
+    out, after = upsert_dimension(base(spark).replace(unit=units), "unit", upsert_rows(spark, rows))
+    assert [r["outcome"] for r in out.orderBy("seq").collect()] == ["key_conflict"] * n
+    assert sorted(map(tuple, after.unit.collect())) == sorted(map(tuple, units.collect()))
+
+
 def test_upsert_tariff_keeps_its_author(spark):
     L = base(spark)
     t = T0 + dt.timedelta(days=2)

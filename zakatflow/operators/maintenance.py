@@ -4,13 +4,16 @@ dimension rows after validation and key checks."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import natural_key, phone_digits
 from ..ledger import Ledger
 from ..schemas import TABLES
-from ..session import cut_lineage
+from ..session import stored
 from .common import dedupe_requests, scalar
 from .quality import validate_rows
 
@@ -243,7 +246,7 @@ UPSERT_COLUMNS = {
 }
 
 
-def _refuse_held_keys(stored: DataFrame, r: DataFrame) -> DataFrame:
+def _refuse_held_keys(existing: DataFrame, r: DataFrame) -> DataFrame:
     """Requests ``r`` with ``key_conflict`` as the reason where another id holds the
     key ``__k`` when the request's turn comes.
 
@@ -252,7 +255,7 @@ def _refuse_held_keys(stored: DataFrame, r: DataFrame) -> DataFrame:
     nothing changes. The rounds needed are those of the longest chain of requests that
     turn on each other, not the number of requests.
     """
-    asked = cut_lineage(r.filter(F.col("reason").isNull()).select("seq", "target_id", "__k", F.lit(True).alias("ok")))
+    asked = stored(r.filter(F.col("reason").isNull()).select("seq", "target_id", "__k", F.lit(True).alias("ok")), "held_keys")
     later = Window.partitionBy("target_id").orderBy(F.desc("seq")).rowsBetween(Window.unboundedPreceding, -1)
     earlier = Window.partitionBy("__k").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     while True:
@@ -262,13 +265,13 @@ def _refuse_held_keys(stored: DataFrame, r: DataFrame) -> DataFrame:
         taken = F.last(F.when(F.col("ok"), F.struct("until", F.col("target_id").alias("id"))), ignorenulls=True).over(earlier)
         # Stored keys are held until the first grant to their id. Of several holders, the last two to let go matter.
         first = asked.filter("ok").groupBy(F.col("target_id").alias("id")).agg(F.min("seq").alias("until"))
-        holders = stored.join(first, "id", "left").select("__k", F.struct(F.coalesce("until", F.lit(NEVER)).alias("until"), "id").alias("h"))
+        holders = existing.join(first, "id", "left").select("__k", F.struct(F.coalesce("until", F.lit(NEVER)).alias("until"), "id").alias("h"))
         last = holders.groupBy("__k").agg(F.max("h").alias("h1"))
         second = holders.join(last, "__k").filter(F.col("h") != F.col("h1")).groupBy("__k").agg(F.max("h").alias("h2"))
         found = held.withColumn("h0", taken).join(last, "__k", "left").join(second, "__k", "left")
         by_other = [F.coalesce((F.col(h)["id"] != F.col("target_id")) & (F.col(h)["until"] > F.col("seq")), F.lit(False)) for h in ("h0", "h1", "h2")]
         decided = found.select("seq", "target_id", "__k", (~(by_other[0] | by_other[1] | by_other[2])).alias("ok"), F.col("ok").alias("was"))
-        decided = cut_lineage(decided)
+        decided = stored(decided, "held_keys")
         asked = decided.drop("was")
         if decided.filter("ok != was").isEmpty():
             break
@@ -313,3 +316,20 @@ def upsert_dimension(L: Ledger, table: str, rows: DataFrame) -> tuple[DataFrame,
     outcomes = r.select("seq", F.lit(table).alias("table_name"), F.col("target_id").alias("id"), "outcome")
     return outcomes, L.replace(**{table: kept.unionByName(new_rows)})
 
+
+def upsert_dimensions(L: Ledger, requests: DataFrame) -> tuple[DataFrame, Ledger]:
+    """Apply the save requests among ``requests`` to all dimension tables.
+
+    No table's saves depend on another's, so the tables are decided at the same time:
+    the rounds of each are short jobs that leave most of a cluster idle.
+    """
+    saves = requests.filter(F.col("action") == "save")
+
+    def save(table: str) -> tuple[DataFrame, Ledger]:
+        rows = saves.filter(F.col("table_name") == table)
+        return upsert_dimension(L, table, rows.select("seq", "requested_at", "staff_id", "id", *UPSERT_COLUMNS[table]))
+
+    with ThreadPoolExecutor(len(UPSERT_COLUMNS)) as pool:
+        done = dict(zip(UPSERT_COLUMNS, pool.map(save, UPSERT_COLUMNS)))
+    outcomes = reduce(DataFrame.unionByName, [found for found, _ in done.values()])
+    return outcomes, L.replace(**{table: after[table] for table, (_, after) in done.items()})

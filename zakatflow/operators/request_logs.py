@@ -22,7 +22,7 @@ from .common import dedupe_requests, not_cancelled
 from .disbursements import disbursement_changes, disbursement_intake
 from .donations import batch_change_donation
 from .intake import payment_amendment, payment_intake
-from .maintenance import DELETABLE, UPSERT_COLUMNS, delete_rows, upsert_dimension
+from .maintenance import DELETABLE, UPSERT_COLUMNS, delete_rows, upsert_dimensions
 
 LOGS = ("dimension_request", "payment_submission", "donation_request", "disbursement_request")
 # An id that no row has: new ids follow the largest stored one.
@@ -54,10 +54,8 @@ def apply_logs(L: Ledger, logs: dict[str, DataFrame]) -> AppliedLogs:
     def done(log: str, found: DataFrame) -> None:
         outcomes.append(found.select(F.lit(log).alias("log"), "seq", "outcome"))
 
-    for table, columns in UPSERT_COLUMNS.items():
-        saves = dimension.filter((F.col("action") == "save") & (F.col("table_name") == table))
-        found, L = upsert_dimension(L, table, saves.select("seq", "requested_at", "staff_id", "id", *columns))
-        done("dimension_request", found)
+    found, L = upsert_dimensions(L, dimension)
+    done("dimension_request", found)
     others = dimension.filter((F.col("action") == "save") & ~F.col("table_name").isin(list(UPSERT_COLUMNS)))
     done("dimension_request", others.withColumn("outcome", F.lit("unknown_table")))
     # The small tables are read by every later step.

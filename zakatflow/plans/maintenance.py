@@ -22,12 +22,7 @@ def upsert_dimension(spark: SparkSession, root: str, store: str | None = None) -
     """Apply the logged save requests of districts, units, recipients, tariffs and staff."""
 
     def change(L):
-        found = None
-        for table, columns in M.UPSERT_COLUMNS.items():
-            saves = L.dimension_request.filter((F.col("action") == "save") & (F.col("table_name") == table))
-            one, L = M.upsert_dimension(L, table, saves.select("seq", "requested_at", "staff_id", "id", *columns))
-            found = one if found is None else found.unionByName(one)
-        return found, L, {}
+        return *M.upsert_dimensions(L, L.dimension_request), {}
 
     return run_change(spark, root, store, (*M.UPSERT_COLUMNS, "dimension_request"), "dimension_request", change)
 
