@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from zakatflow.ledger import Ledger
 from zakatflow.operators.intake import payment_intake
-from zakatflow.operators.maintenance import backfill_tariffs, upgrade_legacy_tables, upsert_dimension
-from zakatflow.schemas import TABLES
+from zakatflow.operators.maintenance import backfill_tariffs, delete_rows, upgrade_legacy_tables, upsert_dimension
+from zakatflow.schemas import LEDGER_TABLES, TABLES
 from zakatflow.sources.tables import load_ledger
 
 T0 = dt.datetime(2025, 3, 1)
@@ -134,3 +134,12 @@ def test_payers_are_numbered_on_without_gaps(spark, sf001):
     late = L.payment_submission.withColumn("seq", F.col("seq") + 1_700_000_000_000)
     low, high, n, ids = payment_intake(L, late, last).new_payers.agg(F.min("id"), F.max("id"), F.count("*"), F.countDistinct("id")).first()
     assert (low, high, ids) == (last + 1, last + n, n) and n > 0
+
+
+def test_removal_times_are_decided_once(spark, sf001):
+    """The recipients left are read by the ids that go, not by deciding anew on the disbursements that hold them."""
+    L = load_ledger(spark, sf001, [*LEDGER_TABLES, "dimension_request"])
+    asked = L.dimension_request.filter("action = 'delete'").select("seq", "table_name", "id", "staff_id")
+    _, after = delete_rows(L, asked)
+    read = after.recipient.inputFiles()
+    assert any("recipient.parquet" in f for f in read) and not any("disbursement.parquet" in f for f in read)

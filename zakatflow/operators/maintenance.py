@@ -4,7 +4,6 @@ dimension rows after validation and key checks."""
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.text import natural_key, phone_digits
 from ..ledger import Ledger
 from ..schemas import TABLES
-from ..session import stored
+from ..session import stored, together
 from .common import dedupe_requests, scalar
 from .quality import validate_rows
 
@@ -180,8 +179,9 @@ def _removal_times(L: Ledger, r: DataFrame) -> tuple[DataFrame, dict[str, DataFr
         )
         outcomes.append(rt.select("seq", "table_name", "id", outcome.alias("outcome")))
         direct = first.select(F.col("__fid").alias("id"), F.col("__first").alias("__t"))
-        gone[table] = direct if earlier is None else earlier.unionByName(direct).groupBy("id").agg(
-            F.min("__t").alias("__t"))
+        times = direct if earlier is None else earlier.unionByName(direct).groupBy("id").agg(F.min("__t").alias("__t"))
+        # Stored, as the tables decided next and every table of the new ledger read them.
+        gone[table] = stored(times, "removal_times")
 
     def cascade(parent: str, child: str, col: str) -> None:
         via = L[child].select("id", F.col(col).alias("__p")).join(
@@ -329,7 +329,6 @@ def upsert_dimensions(L: Ledger, requests: DataFrame) -> tuple[DataFrame, Ledger
         rows = saves.filter(F.col("table_name") == table)
         return upsert_dimension(L, table, rows.select("seq", "requested_at", "staff_id", "id", *UPSERT_COLUMNS[table]))
 
-    with ThreadPoolExecutor(len(UPSERT_COLUMNS)) as pool:
-        done = dict(zip(UPSERT_COLUMNS, pool.map(save, UPSERT_COLUMNS)))
+    done = dict(zip(UPSERT_COLUMNS, together(save, UPSERT_COLUMNS, len(UPSERT_COLUMNS))))
     outcomes = reduce(DataFrame.unionByName, [found for found, _ in done.values()])
     return outcomes, L.replace(**{table: after[table] for table, (_, after) in done.items()})

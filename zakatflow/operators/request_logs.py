@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.money import money
 from ..ledger import Ledger
 from ..schemas import LEDGER_TABLES
-from ..session import stored
+from ..session import stored, together
 from .common import dedupe_requests, not_cancelled
 from .disbursements import disbursement_changes, disbursement_intake
 from .donations import batch_change_donation
@@ -44,6 +44,10 @@ def _known_before(before: dict[str, int], requests: DataFrame, references: dict[
     return requests.withColumns(masked)
 
 
+def _stored_tables(L: Ledger, names: tuple[str, ...]) -> Ledger:
+    return L.replace(**dict(zip(names, together(lambda t: stored(L[t], "request_logs"), names))))
+
+
 def apply_logs(L: Ledger, logs: dict[str, DataFrame]) -> AppliedLogs:
     """Apply all requests of ``logs`` (by log name) to ``L``; each ``seq`` of a log counts once."""
     logs = {name: dedupe_requests(df) for name, df in logs.items()}
@@ -59,7 +63,7 @@ def apply_logs(L: Ledger, logs: dict[str, DataFrame]) -> AppliedLogs:
     others = dimension.filter((F.col("action") == "save") & ~F.col("table_name").isin(list(UPSERT_COLUMNS)))
     done("dimension_request", others.withColumn("outcome", F.lit("unknown_table")))
     # The small tables are read by every later step.
-    L = L.replace(**{t: stored(L[t], "request_logs") for t in UPSERT_COLUMNS})
+    L = _stored_tables(L, tuple(UPSERT_COLUMNS))
 
     forms = _known_before(before, submissions, {"id": "payment", "unit_id": "unit", "tariff_id": "tariff", "staff_id": "staff"})
     taken = payment_intake(L, forms)
@@ -70,7 +74,7 @@ def apply_logs(L: Ledger, logs: dict[str, DataFrame]) -> AppliedLogs:
     donated = batch_change_donation(edited.ledger, _known_before(before, logs["donation_request"], {"payment_id": "payment", "unit_id": "unit"}))
     done("donation_request", donated.outcomes)
     L = donated.ledger
-    L = L.replace(**{t: stored(L[t], "request_logs") for t in ("payment", "payer", "donation")})
+    L = _stored_tables(L, ("payment", "payer", "donation"))
 
     requests = _known_before(before, logs["disbursement_request"], {"id": "disbursement", "recipient_id": "recipient"})
     admitted = disbursement_intake(L, requests)
