@@ -20,6 +20,7 @@ sent along only as a place, to any block, so no block fills with copies.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ LENGTH = 100
 #: Bytes under the rolling hash, and strings that are parsed at a time.
 TRIGGER = 40
 PARSED = 1 << 20
+#: Entries that a task holds before it deals them out, whatever the length of its texts.
+HELD = 1 << 21
 #: Bits of the filter of wanted documents: 2 MB at any size of the corpus.
 FILTER_BITS = 24
 #: A run of ``count`` strings from ``start``; ``known``: its earlier copy was seen by the same task.
@@ -67,7 +70,7 @@ def _known(rows: np.ndarray, order: np.ndarray) -> np.ndarray:
 
 
 def _deal(rows: np.ndarray, by: str, blocks: int) -> Iterator[pa.RecordBatch]:
-    """Entries of a batch of texts, dealt by hash; repeats within the batch by their place."""
+    """Entries dealt by hash; repeats among them by their place."""
     if not len(rows):
         return
     rows["known"] |= _known(rows, np.lexsort((rows["start"], rows["tie"], rows["doc"], rows["key"])))
@@ -78,6 +81,19 @@ def _deal(rows: np.ndarray, by: str, blocks: int) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(names), pa.array([x.tobytes() for x in np.split(rows[order], starts[1:])], pa.binary())], ["block", "entries"])
 
 
+def _deal_all(found: Iterator[np.ndarray], by: str, blocks: int) -> Iterator[pa.RecordBatch]:
+    """All entries, dealt whenever ``HELD`` of them have come together."""
+    held, count = [], 0
+    for rows in found:
+        held.append(rows)
+        count += len(rows)
+        if count >= HELD:
+            yield from _deal(np.concatenate(held), by, blocks)
+            held, count = [], 0
+    if held:
+        yield from _deal(np.concatenate(held), by, blocks)
+
+
 def _runs(rows: np.ndarray) -> dict[tuple[int, int], bytes]:
     """The runs of entries by document."""
     if not len(rows):
@@ -96,9 +112,12 @@ def _sort_blocks(dealt: DataFrame, blocks: int, phrases: bool) -> DataFrame:
     """
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.frombuffer(x.as_buffer(), ENTRY) for batch in batches for x in batch["entries"]]
-        if not held:
-            return
+        # Several blocks may share a partition; one at a time is held.
+        pieces = ((block, x) for batch in batches for block, x in zip(batch["block"].to_pylist(), batch["entries"]))
+        for _, same in groupby(pieces, lambda piece: piece[0]):
+            yield from sort_one([np.frombuffer(x.as_buffer(), ENTRY) for _, x in same])
+
+    def sort_one(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         rows = np.concatenate(held)
         fresh = rows[rows["known"] == 0]
         later = _known(fresh, np.lexsort((fresh["start"], fresh["tie"], fresh["doc"], fresh["key"])))
@@ -115,7 +134,7 @@ def _sort_blocks(dealt: DataFrame, blocks: int, phrases: bool) -> DataFrame:
                 ["doc", "tie", "repeats", "unsure"],
             )
 
-    return dealt.repartition(blocks, "block").mapInArrow(sort, "doc long, tie int, repeats binary, unsure binary")
+    return dealt.repartition(blocks, "block").sortWithinPartitions("block").mapInArrow(sort, "doc long, tie int, repeats binary, unsure binary")
 
 
 def _having(texts: DataFrame, found: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
@@ -149,21 +168,18 @@ def repeated_spans(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame,
             rows[name] = value
         return rows
 
-    def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         rolling = Rolling()
         for batch in batches:
-            found = [np.zeros(0, ENTRY)]
             for doc, tie, text in zip(batch["doc"].to_pylist(), batch["tie"].to_pylist(), as_bytes(batch["text"])):
                 data = np.frombuffer(text, np.uint8)
                 for at in range(0, len(data) - LENGTH + 1, PARSED):
                     start, count, key, trigger = parse(data[at : at + PARSED + LENGTH - 1], rolling)
-                    found.append(entries(doc, tie, start + at, count, key, trigger >> U(32)))
-            yield from _deal(np.concatenate(found), "trigger", blocks)
+                    yield entries(doc, tie, start + at, count, key, trigger >> U(32))
 
-    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         rolling = Rolling()
         for batch in batches:
-            found = [np.zeros(0, ENTRY)]
             for doc, tie, text, runs in zip(batch["doc"].to_pylist(), batch["tie"].to_pylist(), as_bytes(batch["text"]), batch["runs"].to_pylist()):
                 data, chosen = np.frombuffer(text, np.uint8), np.zeros(len(text) + 1, np.int64)
                 for run in (np.frombuffer(x, RUN) for x in runs):
@@ -175,13 +191,12 @@ def repeated_spans(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame,
                     if len(some):
                         rolling.read(data[at : at + PARSED + LENGTH - 1])
                         key = rolling.hashes(some - at, some - at + LENGTH)
-                        found.append(entries(doc, tie, some, 1, key, 0))
-            yield from _deal(np.concatenate(found), "key", blocks)
+                        yield entries(doc, tie, some, 1, key, 0)
 
     columns = texts.select("doc", "tie", "text")
-    whole = store(_sort_blocks(columns.mapInArrow(phrases, "block int, entries binary"), blocks, True), "repeats")
+    whole = store(_sort_blocks(columns.mapInArrow(lambda x: _deal_all(phrases(x), "trigger", blocks), "block int, entries binary"), blocks, True), "repeats")
     marked, runs = _having(columns, whole, "unsure")
-    cut = marked.where("wanted").join(runs, ["doc", "tie"]).select("doc", "tie", "text", "runs").mapInArrow(suffixes, "block int, entries binary")
+    cut = marked.where("wanted").join(runs, ["doc", "tie"]).select("doc", "tie", "text", "runs").mapInArrow(lambda x: _deal_all(suffixes(x), "key", blocks), "block int, entries binary")
     ends = store(_sort_blocks(cut, blocks, False).select("doc", "tie", "repeats"), "repeats")
     return texts, whole.select("doc", "tie", "repeats").union(ends).where("repeats IS NOT NULL")
 
