@@ -113,8 +113,10 @@ def _compare(texts: DataFrame, pairs: DataFrame) -> DataFrame:
         filled[word] = value
     held = texts.sparkSession.sparkContext.broadcast(filled)
 
-    def rows_of(found: dict[int, bytes]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.binary())], ["key", "shingles"])
+    def rows_of(found: dict[int, np.ndarray]) -> pa.RecordBatch:
+        ends = np.cumsum([0, *map(len, found.values())], dtype=np.int32)
+        shingles = np.concatenate([np.zeros(0, np.int64), *found.values()])
+        return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(shingles))], ["key", "shingles"])
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, filled = Words(), held.value
@@ -127,19 +129,14 @@ def _compare(texts: DataFrame, pairs: DataFrame) -> DataFrame:
                 if len(s):
                     place = (key := _key(s)) & ((1 << FILTER_BITS) - 1)
                     if filled[place >> 5] >> (place & 31) & 1:
-                        found[key] = s.tobytes()
+                        found[key] = s.view(np.int64)
                         held_bytes += s.nbytes
             yield rows_of(found)
 
-    @F.arrow_udf("long")
-    def shared(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for left, right in batches:
-            yield pa.array([len(np.intersect1d(np.frombuffer(a.as_buffer(), U), np.frombuffer(b.as_buffer(), U), True)) for a, b in zip(left, right)], pa.int64())
-
-    rows = texts.select("text").mapInArrow(sets, "key long, shingles binary").dropDuplicates(["key"])
+    rows = texts.select("text").mapInArrow(sets, "key long, shingles array<long>").dropDuplicates(["key"])
     both = pairs.join(rows.toDF("a", "x"), "a").join(rows.toDF("b", "y"), "b")
-    size = lambda c: (F.octet_length(c) / 8).cast("long")
-    return both.select(*pairs.columns, size("x").alias("size_a"), size("y").alias("size_b"), shared("x", "y").alias("shared"))
+    size = lambda c: F.size(c).cast("long")
+    return both.select(*pairs.columns, size("x").alias("size_a"), size("y").alias("size_b"), size(F.array_intersect("x", "y")).alias("shared"))
 
 
 def _similar(compared: DataFrame) -> DataFrame:
