@@ -9,7 +9,6 @@ the parts before it: one row a part.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -18,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .components import small_batches
 from .range_coder import decode_block, encode_block
 from .text import as_bytes, byte_groups, text_or_empty
 from .token_counts import BATCH_BYTES, PieceEncoder, pieces_of, slices
@@ -70,7 +70,8 @@ def write_archive(docs: DataFrame, tokenizer_file: str, path: str, end_id: int,
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty(text_col).alias("text"), F.xxhash64(text_col).alias("tie"))
     ordered = texts.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
     blocks = ordered.select("doc_id", "text", F.spark_partition_id().alias("part")).mapInArrow(pack, BLOCKS)
-    blocks.write.option("compression", "none").parquet(path)
+    with small_batches(docs.sparkSession):
+        blocks.write.option("compression", "none").parquet(path)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -97,10 +98,4 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 def checksums(documents: DataFrame) -> DataFrame:
     """``documents`` of an archive with the CRC-32 of each one's ids in place of the ids."""
-
-    @F.arrow_udf("long")
-    def crc(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.array([zlib.crc32(x.as_buffer()) for x in batch], pa.int64())
-
-    return documents.withColumn("ids_crc32", crc("ids")).drop("ids")
+    return documents.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
