@@ -36,7 +36,9 @@ LENGTH = 100
 TRIGGER = 40
 PARSED = 1 << 20
 #: Entries that a task holds before it deals them out, whatever the length of its texts.
-HELD = 1 << 21
+HELD = 1 << 20
+#: Blocks that a partition holds; one at a time is sorted.
+BLOCKS_EACH = 4
 #: Bits of the filter of wanted documents: 2 MB at any size of the corpus.
 FILTER_BITS = 24
 #: A run of ``count`` strings from ``start``; ``known``: its earlier copy was seen by the same task.
@@ -69,6 +71,15 @@ def _known(rows: np.ndarray, order: np.ndarray) -> np.ndarray:
     return found
 
 
+def _pack(rows: np.ndarray) -> bytes:
+    """Entries byte by byte: first bytes of all, then second ones. Places in order then compress to little more than their keys."""
+    return rows.view(np.uint8).reshape(len(rows), ENTRY.itemsize).T.tobytes()
+
+
+def _unpack(packed: pa.Scalar) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed.as_buffer(), np.uint8).reshape(ENTRY.itemsize, -1).T).view(ENTRY)[:, 0]
+
+
 def _deal(rows: np.ndarray, by: str, blocks: int) -> Iterator[pa.RecordBatch]:
     """Entries dealt by hash; repeats among them by their place."""
     if not len(rows):
@@ -78,7 +89,7 @@ def _deal(rows: np.ndarray, by: str, blocks: int) -> Iterator[pa.RecordBatch]:
     block = (mix(block) % U(blocks)).astype(np.int32)
     order = np.argsort(block, kind="stable")
     names, starts = np.unique(block[order], return_index=True)
-    yield pa.RecordBatch.from_arrays([pa.array(names), pa.array([x.tobytes() for x in np.split(rows[order], starts[1:])], pa.binary())], ["block", "entries"])
+    yield pa.RecordBatch.from_arrays([pa.array(names), pa.array([_pack(x) for x in np.split(rows[order], starts[1:])], pa.binary())], ["block", "entries"])
 
 
 def _deal_all(found: Iterator[np.ndarray], by: str, blocks: int) -> Iterator[pa.RecordBatch]:
@@ -115,7 +126,7 @@ def _sort_blocks(dealt: DataFrame, blocks: int, phrases: bool) -> DataFrame:
         # Several blocks may share a partition; one at a time is held.
         pieces = ((block, x) for batch in batches for block, x in zip(batch["block"].to_pylist(), batch["entries"]))
         for _, same in groupby(pieces, lambda piece: piece[0]):
-            yield from sort_one([np.frombuffer(x.as_buffer(), ENTRY) for _, x in same])
+            yield from sort_one([_unpack(x) for _, x in same])
 
     def sort_one(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         rows = np.concatenate(held)
@@ -194,9 +205,9 @@ def repeated_spans(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame,
                         yield entries(doc, tie, some, 1, key, 0)
 
     columns = texts.select("doc", "tie", "text")
-    whole = store(_sort_blocks(columns.mapInArrow(lambda x: _deal_all(phrases(x), "trigger", blocks), "block int, entries binary"), blocks, True), "repeats")
+    whole = store(_sort_blocks(columns.mapInArrow(lambda x: _deal_all(phrases(x), "trigger", blocks * BLOCKS_EACH), "block int, entries binary"), blocks, True), "repeats")
     marked, runs = _having(columns, whole, "unsure")
-    cut = marked.where("wanted").join(runs, ["doc", "tie"]).select("doc", "tie", "text", "runs").mapInArrow(lambda x: _deal_all(suffixes(x), "key", blocks), "block int, entries binary")
+    cut = marked.where("wanted").join(runs, ["doc", "tie"]).select("doc", "tie", "text", "runs").mapInArrow(lambda x: _deal_all(suffixes(x), "key", blocks * BLOCKS_EACH), "block int, entries binary")
     ends = store(_sort_blocks(cut, blocks, False).select("doc", "tie", "repeats"), "repeats")
     return texts, whole.select("doc", "tie", "repeats").union(ends).where("repeats IS NOT NULL")
 
