@@ -11,7 +11,9 @@ into phrases that are equal as a whole.
   order. All other phrases are repeats and need no closer look.
 * Only phrases with equal triggers can share strings. Where the dictionary holds
   several, as at the ends of repeats, their suffixes are cut to ``LENGTH`` bytes and
-  sorted: of equal ones, all but the first in corpus order are repeats too.
+  sorted: of equal ones, all but the first in corpus order are repeats too. The
+  phrases travel as text, which takes a fraction of the hashes of all their strings.
+  Only where very many share a trigger do single strings travel, to different blocks.
 
 Both sorts run in blocks dealt by hash. What a task already knows to be a repeat is
 sent along only as a place, to any block, so no block fills with copies.
@@ -37,6 +39,8 @@ TRIGGER = 40
 PARSED = 1 << 20
 #: Entries that a task holds before it deals them out, whatever the length of its texts.
 HELD = 1 << 20
+#: Phrases whose text is cut out at a time, and most phrases of one trigger that are sent to one block.
+PHRASES, CROWDED = 1 << 14, 1 << 12
 #: Blocks that a partition holds; one at a time is sorted.
 BLOCKS_EACH = 4
 #: Bits of the filter of wanted documents: 2 MB at any size of the corpus.
@@ -44,6 +48,8 @@ FILTER_BITS = 24
 #: A run of ``count`` strings from ``start``; ``known``: its earlier copy was seen by the same task.
 ENTRY = np.dtype([("key", "<u8"), ("trigger", "<u4"), ("doc", "<i8"), ("tie", "<i4"), ("start", "<u4"), ("count", "<u2"), ("known", "u1")])
 RUN = np.dtype([("start", "<u4"), ("count", "<u4")])
+#: A phrase whose strings must be compared; its trigger is 0 if more than ``CROWDED`` phrases share it.
+PHRASE = np.dtype([("start", "<u4"), ("count", "<u4"), ("trigger", "<u4")])
 
 
 def parse(text: np.ndarray, rolling: Rolling) -> tuple[np.ndarray, ...]:
@@ -105,13 +111,55 @@ def _deal_all(found: Iterator[np.ndarray], by: str, blocks: int) -> Iterator[pa.
         yield from _deal(np.concatenate(held), by, blocks)
 
 
-def _runs(rows: np.ndarray) -> dict[tuple[int, int], bytes]:
+def _windows(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Parts of ``data``, one after the other."""
+    return data[np.repeat(start - (np.cumsum(length) - length), length) + np.arange(length.sum())]
+
+
+def _deal_phrases(found: Iterator[tuple[np.ndarray, np.ndarray]], blocks: int) -> Iterator[pa.RecordBatch]:
+    """Phrases dealt by trigger, each with its text, whenever ``PHRASES`` of them have come together."""
+
+    def deal(rows: np.ndarray, text: np.ndarray) -> pa.RecordBatch:
+        block = (mix(rows["trigger"].astype(U)) % U(blocks)).astype(np.int32)
+        order = np.lexsort((rows["trigger"], block))
+        length = rows["count"].astype(np.int64) + LENGTH - 1
+        text = _windows(text, (np.cumsum(length) - length)[order], length[order])
+        names, starts = np.unique(block[order], return_index=True)
+        packed = [_pack(x) for x in np.split(rows[order], starts[1:])]
+        texts = [x.tobytes() for x in np.split(text, np.cumsum(length[order])[starts[1:] - 1])]
+        return pa.RecordBatch.from_arrays([pa.array(names), pa.array(packed, pa.binary()), pa.array(texts, pa.binary())], ["block", "entries", "text"])
+
+    held, count = [], 0
+    for rows, text in found:
+        held.append((rows, text))
+        count += len(rows)
+        if count >= PHRASES:
+            yield deal(*map(np.concatenate, zip(*held)))
+            held, count = [], 0
+    if count:
+        yield deal(*map(np.concatenate, zip(*held)))
+
+
+def _strings(rows: np.ndarray, text: np.ndarray, rolling: Rolling) -> np.ndarray:
+    """An entry for every string of the phrases ``rows``; ``text`` holds the text of each in turn."""
+    rolling.read(text)
+    count = rows["count"].astype(np.int64)
+    within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    at = np.repeat(np.cumsum(count + LENGTH - 1) - (count + LENGTH - 1), count) + within
+    found = np.repeat(rows, count)
+    found["key"], found["count"] = rolling.hashes(at, at + LENGTH), 1
+    found["start"] += within.astype(np.uint32)
+    return found
+
+
+def _runs(rows: np.ndarray, kind: np.dtype = RUN) -> dict[tuple[int, int], bytes]:
     """The runs of entries by document."""
     if not len(rows):
         return {}
     rows = rows[np.lexsort((rows["start"], rows["tie"], rows["doc"]))]
-    runs = np.zeros(len(rows), RUN)
-    runs["start"], runs["count"] = rows["start"], rows["count"]
+    runs = np.zeros(len(rows), kind)
+    for name in kind.names:
+        runs[name] = rows[name]
     new = np.flatnonzero((np.diff(rows["doc"], prepend=rows["doc"][0] - 1) != 0) | (np.diff(rows["tie"], prepend=rows["tie"][0]) != 0))
     return {(int(rows["doc"][a]), int(rows["tie"][a])): x.tobytes() for a, x in zip(new, np.split(runs, new[1:]))}
 
@@ -119,14 +167,21 @@ def _runs(rows: np.ndarray) -> dict[tuple[int, int], bytes]:
 def _sort_blocks(dealt: DataFrame, blocks: int, phrases: bool) -> DataFrame:
     """(doc, tie, repeats, unsure): runs that repeat earlier ones, and first phrases whose trigger others share.
 
-    Not for ``phrases``, entries are single strings and none is unsure.
+    Not for ``phrases``, entries are single strings, or phrases with their text, and none is unsure.
     """
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+        rolling = Rolling()
+        for batch in batches:
+            texts = [None] * batch.num_rows if phrases else batch["text"]
+            for block, packed, text in zip(batch["block"].to_pylist(), batch["entries"], texts):
+                rows = _unpack(packed)
+                yield block, _strings(rows, np.frombuffer(text.as_buffer(), np.uint8), rolling) if text is not None and text.is_valid else rows
+
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Several blocks may share a partition; one at a time is held.
-        pieces = ((block, x) for batch in batches for block, x in zip(batch["block"].to_pylist(), batch["entries"]))
-        for _, same in groupby(pieces, lambda piece: piece[0]):
-            yield from sort_one([_unpack(x) for _, x in same])
+        for _, same in groupby(read(batches), lambda piece: piece[0]):
+            yield from sort_one([x for _, x in same])
 
     def sort_one(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         rows = np.concatenate(held)
@@ -134,9 +189,9 @@ def _sort_blocks(dealt: DataFrame, blocks: int, phrases: bool) -> DataFrame:
         later = _known(fresh, np.lexsort((fresh["start"], fresh["tie"], fresh["doc"], fresh["key"])))
         repeats = _runs(np.concatenate([rows[rows["known"] > 0], fresh[later]]))
         first = fresh[~later & phrases]
-        first = first[np.argsort(first["trigger"], kind="stable")]
-        same = first["trigger"][1:] == first["trigger"][:-1]
-        unsure = _runs(first[np.append(same, False) | np.append(False, same)] if len(first) else first)
+        _, group, size = np.unique(first["trigger"], return_inverse=True, return_counts=True)
+        first["trigger"][size[group] > CROWDED] = 0
+        unsure = _runs(first[size[group] > 1], PHRASE)
         docs = list({**repeats, **unsure})
         for i in range(0, len(docs), 4096):
             some = docs[i : i + 4096]
@@ -188,26 +243,41 @@ def repeated_spans(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame,
                     start, count, key, trigger = parse(data[at : at + PARSED + LENGTH - 1], rolling)
                     yield entries(doc, tie, start + at, count, key, trigger >> U(32))
 
-    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    def windows(rows: list[tuple]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for doc, tie, data, found in rows:
+            found = found[found["trigger"] > 0]
+            for some in (found[i : i + PHRASES] for i in range(0, len(found), PHRASES)):
+                text = _windows(data, some["start"].astype(np.int64), some["count"].astype(np.int64) + LENGTH - 1)
+                yield entries(doc, tie, some["start"], some["count"], 0, some["trigger"]), text
+
+    def suffixes(rows: list[tuple]) -> Iterator[np.ndarray]:
         rolling = Rolling()
+        for doc, tie, data, found in rows:
+            if not len(found := found[found["trigger"] == 0]):
+                continue
+            change = np.zeros(len(data) + 1, np.int64)
+            np.add.at(change, found["start"], 1)
+            np.add.at(change, found["start"] + found["count"], -1)
+            places = np.flatnonzero(np.cumsum(change))
+            for at in range(0, len(data) - LENGTH + 1, PARSED):
+                some = places[np.searchsorted(places, at) : np.searchsorted(places, at + PARSED)]
+                if len(some):
+                    rolling.read(data[at : at + PARSED + LENGTH - 1])
+                    yield entries(doc, tie, some, 1, rolling.hashes(some - at, some - at + LENGTH), 0)
+
+    def deal_unsure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, tie, text, runs in zip(batch["doc"].to_pylist(), batch["tie"].to_pylist(), as_bytes(batch["text"]), batch["runs"].to_pylist()):
-                data, chosen = np.frombuffer(text, np.uint8), np.zeros(len(text) + 1, np.int64)
-                for run in (np.frombuffer(x, RUN) for x in runs):
-                    np.add.at(chosen, run["start"], 1)
-                    np.add.at(chosen, run["start"] + run["count"], -1)
-                places = np.flatnonzero(np.cumsum(chosen))
-                for at in range(0, len(data) - LENGTH + 1, PARSED):
-                    some = places[np.searchsorted(places, at) : np.searchsorted(places, at + PARSED)]
-                    if len(some):
-                        rolling.read(data[at : at + PARSED + LENGTH - 1])
-                        key = rolling.hashes(some - at, some - at + LENGTH)
-                        yield entries(doc, tie, some, 1, key, 0)
+            texts = [np.frombuffer(text, np.uint8) for text in as_bytes(batch["text"])]
+            found = [np.frombuffer(b"".join(runs), PHRASE) for runs in batch["runs"].to_pylist()]
+            rows = list(zip(batch["doc"].to_pylist(), batch["tie"].to_pylist(), texts, found))
+            yield from _deal_phrases(windows(rows), blocks * BLOCKS_EACH)
+            for single in _deal_all(suffixes(rows), "key", blocks * BLOCKS_EACH):
+                yield single.append_column("text", pa.nulls(single.num_rows, pa.binary()))
 
     columns = texts.select("doc", "tie", "text")
     whole = store(_sort_blocks(columns.mapInArrow(lambda x: _deal_all(phrases(x), "trigger", blocks * BLOCKS_EACH), "block int, entries binary"), blocks, True), "repeats")
     marked, runs = _having(columns, whole, "unsure")
-    cut = marked.where("wanted").join(runs, ["doc", "tie"]).select("doc", "tie", "text", "runs").mapInArrow(lambda x: _deal_all(suffixes(x), "key", blocks * BLOCKS_EACH), "block int, entries binary")
+    cut = marked.where("wanted").join(runs, ["doc", "tie"]).select("doc", "tie", "text", "runs").mapInArrow(deal_unsure, "block int, entries binary, text binary")
     ends = store(_sort_blocks(cut, blocks, False).select("doc", "tie", "repeats"), "repeats")
     return texts, whole.select("doc", "tie", "repeats").union(ends).where("repeats IS NOT NULL")
 
