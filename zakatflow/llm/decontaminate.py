@@ -16,6 +16,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -126,6 +127,37 @@ def _automata(items: list[tuple[int, bytes]], window: int) -> list[Automaton]:
     return [Automaton(group, window) for group in groups if group]
 
 
+def _items(docs: DataFrame, benchmark: DataFrame) -> Broadcast:
+    """The items of ``benchmark`` as (item_id, UTF-8 text), on every executor."""
+    known = benchmark.select("item_id", "text").where("item_id IS NOT NULL AND text IS NOT NULL")
+    size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    if size > BENCHMARK_BYTES:
+        raise ValueError(f"the benchmark has {size} bytes of text; pass it in parts of up to {BENCHMARK_BYTES}")
+    return docs.sparkSession.sparkContext.broadcast([(r[0], r[1].encode()) for r in known.collect()])
+
+
+def _hits(text: bytes, automata: list[Automaton]) -> dict:
+    """What ``benchmark_hits`` says of one text."""
+    words = WORD.findall(text.lower())
+    items: set[int] = set()
+    spans: list[tuple[int, int]] = []
+    for automaton in automata:
+        ranges, more = automaton.stream(words)
+        items |= more
+        spans += ranges
+    merged: list[list[int]] = []
+    for a, b in sorted(spans):
+        if merged and a <= merged[-1][1]:
+            merged[-1][1] = max(b, merged[-1][1])
+        else:
+            merged.append([a, b])
+    places = [m.span() for m in WORD.finditer(text.lower())] if merged else []
+    return {
+        "n_words": len(words), "n_hit": sum(b - a for a, b in merged), "items": sorted(items, key=str),
+        "spans": [{"start": places[a][0], "end": places[b - 1][1]} for a, b in merged],
+    }
+
+
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", out_col: str = "hits", window: int = WINDOW) -> DataFrame:
     """``docs`` with a struct ``out_col`` (n_words, n_hit, items, spans).
 
@@ -135,38 +167,13 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text_col: str = "text"
     null text has no words. An existing ``out_col`` is replaced; other columns and
     repeated rows stay as they are.
     """
-    known = benchmark.select("item_id", "text").where("item_id IS NOT NULL AND text IS NOT NULL")
-    size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes of text; pass it in parts of up to {BENCHMARK_BYTES}")
-    rows = known.collect()
-    held = docs.sparkSession.sparkContext.broadcast([(r[0], r[1].encode()) for r in rows])
+    held = _items(docs, benchmark)
 
     @F.arrow_udf("n_words long, n_hit long, items array<long>, spans array<struct<start: long, end: long>>")
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automata = _automata(held.value, window)
         for batch in batches:
-            found = []
-            for text in as_bytes(batch):
-                words = WORD.findall(text.lower())
-                items: set[int] = set()
-                spans: list[tuple[int, int]] = []
-                for automaton in automata:
-                    ranges, more = automaton.stream(words)
-                    items |= more
-                    spans += ranges
-                merged: list[list[int]] = []
-                for a, b in sorted(spans):
-                    if merged and a <= merged[-1][1]:
-                        merged[-1][1] = max(b, merged[-1][1])
-                    else:
-                        merged.append([a, b])
-                places = [m.span() for m in WORD.finditer(text.lower())] if merged else []
-                found.append({
-                    "n_words": len(words), "n_hit": sum(b - a for a, b in merged), "items": sorted(items, key=str),
-                    "spans": [{"start": places[a][0], "end": places[b - 1][1]} for a, b in merged],
-                })
-            yield pa.array(found, kind)
+            yield pa.array([_hits(text, automata) for text in as_bytes(batch)], kind)
 
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
     kind = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.int64())), ("spans", pa.list_(span))])
@@ -180,19 +187,24 @@ def contaminated(hits: str = "hits"):
 
 def remove_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", window: int = WINDOW) -> DataFrame:
     """``docs`` without contaminated rows; passages hit in the other rows are cut out of their texts."""
+    held = _items(docs, benchmark)
 
-    @F.arrow_udf("string")
-    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, spans in batches:
-            kept = []
-            for text, ranges in zip(as_bytes(texts), spans.to_pylist()):
+    @F.arrow_udf("n_words long, n_hit long, kept string")
+    def clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        automata = _automata(held.value, window)
+        for batch in batches:
+            found = []
+            for text in as_bytes(batch):
+                hits = _hits(text, automata)
                 parts, at = [], 0
-                for x in ranges or []:
+                for x in hits["spans"]:
                     parts.append(text[at : x["start"]])
                     at = x["end"]
-                kept.append(b"".join([*parts, text[at:]]).decode())
-            yield pa.array(kept, pa.string())
+                # Most texts have no hits and needn't travel back.
+                found.append({"n_words": hits["n_words"], "n_hit": hits["n_hit"], "kept": b"".join([*parts, text[at:]]).decode() if parts else None})
+            yield pa.array(found, kind)
 
-    found = benchmark_hits(docs, benchmark, text_col, "_hits", window).where(~contaminated("_hits"))
-    clean = F.when(F.col("_hits.n_hit") > 0, cut(text_or_empty(text_col), F.col("_hits.spans"))).otherwise(F.col(text_col))
-    return found.withColumn(text_col, clean).select(*docs.columns)
+    kind = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("kept", pa.string())])
+    # Spark would scan every text once for the filter and again for the result if it took the function for a deterministic one.
+    found = docs.withColumn("_hits", clean.asNondeterministic()(text_or_empty(text_col))).where(~contaminated("_hits"))
+    return found.withColumn(text_col, F.coalesce("_hits.kept", text_col)).select(*docs.columns)
