@@ -23,6 +23,13 @@ SURE = 3
 U = np.uint64
 HEADER = "<4sIIII"
 MAGIC = b"TIB1"
+#: By 16 * trust in order 1 + 4 * trust in order 2 + (order 1 right) + 2 * (order 2 right): how each trust
+#: changes, and whether its guess gives way to the id that came.
+CASES = np.arange(4 * (SURE + 1) ** 2)
+LEVELS, RIGHT = (CASES >> 4, CASES >> 2 & SURE), (CASES & 1, CASES >> 1 & 1)
+CHANGES = [np.where(right, np.minimum(level + 1, SURE), np.maximum(level - 1, 0)) - level for level, right in zip(LEVELS, RIGHT)]
+KINDS = np.array([[1, 0, 0], [1, 1, 0], [1, 0, 1], [1, 0, 1]])  # by the last two: seen, only order 1 right, order 2 right
+GIVES_WAY = [(level == 0) & (right == 0) for level, right in zip(LEVELS, RIGHT)]
 
 
 class Predictor:
@@ -31,8 +38,8 @@ class Predictor:
     def __init__(self, vocabulary: int) -> None:
         self.counts = np.zeros(vocabulary, np.int64)
         self.fresh: list[np.ndarray] = []
-        self.guess = [np.zeros(vocabulary, np.int32), np.zeros(1 << TABLE_BITS, np.int32)]
-        self.trust = [np.zeros(vocabulary, np.int8), np.zeros(1 << TABLE_BITS, np.int8)]
+        # Each entry is (SURE + 1) * the guessed id + the trust in it.
+        self.tables = [np.zeros(vocabulary, np.int64), np.zeros(1 << TABLE_BITS, np.int64)]
         self.judged = np.full((3, (SURE + 1) ** 2), [[16], [1], [1]], np.float64)  # seen, order 1 right, order 2 right
         self.step = 0
         self._refit()
@@ -43,7 +50,7 @@ class Predictor:
             self.counts += np.bincount(np.concatenate(self.fresh), minlength=len(self.counts))
             self.fresh.clear()
         spare, total = (1 << FREQUENCY_BITS) - len(self.counts), max(int(self.counts.sum()), 1)
-        self.frequency = 1 + self.counts * spare // total
+        self.frequency = 1 + (self.counts * spare / total).astype(np.int64)
         self.frequency[int(self.counts.argmax())] += (1 << FREQUENCY_BITS) - int(self.frequency.sum())
         self.below = np.concatenate([[0], np.cumsum(self.frequency)])
         self.at = None
@@ -51,51 +58,43 @@ class Predictor:
     def predict(self, last: np.ndarray, before: np.ndarray) -> None:
         """Set the guesses of orders 1 and 2 and the weight of every order."""
         self.keys = last, (last * 40503 + before * 30011) & ((1 << TABLE_BITS) - 1)
-        self.guesses = [guess[key] for guess, key in zip(self.guess, self.keys)]
-        self.levels = [trust[key] for trust, key in zip(self.trust, self.keys)]
-        self.context = self.levels[0].astype(np.int64) * (SURE + 1) + self.levels[1]
+        self.entries = [table[key] for table, key in zip(self.tables, self.keys)]
+        self.guesses = [entry >> 2 for entry in self.entries]
+        self.context = (self.entries[0] & SURE) * (SURE + 1) + (self.entries[1] & SURE)
         room = (1 << WEIGHT_BITS) - 8
         first, second = (self.judged[1:] / self.judged[0] * (room / 2)).astype(np.int64) * 2
         second = np.minimum(second, room)
         first = np.minimum(first, room - second)
-        self.weights = [first[self.context] << FREQUENCY_BITS, second[self.context] << FREQUENCY_BITS]
+        self.weights = [(first << FREQUENCY_BITS)[self.context], (second << FREQUENCY_BITS)[self.context]]
         self.rest = ((1 << WEIGHT_BITS) - first - second)[self.context]
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and width of the ids in the mixed distribution."""
         start, width = self.rest * self.below[ids], self.rest * self.frequency[ids]
-        for guess, weight in zip(self.guesses, self.weights):
-            start += np.where(ids > guess, weight, 0)
-            width += np.where(ids == guess, weight, 0)
+        self.hits = [guess == ids for guess in self.guesses]
+        for guess, hit, weight in zip(self.guesses, self.hits, self.weights):
+            start += (ids > guess) * weight
+            width += hit * weight
         return start, width
 
     def find(self, value: np.ndarray) -> np.ndarray:
         """The ids whose intervals hold the values."""
         if self.at is None:
-            self.at = np.repeat(np.arange(len(self.frequency)), self.frequency)
-        swap = self.guesses[0] > self.guesses[1]
-        low, high = np.where(swap, self.guesses[1], self.guesses[0]), np.where(swap, self.guesses[0], self.guesses[1])
-        bonus = np.where(swap, self.weights[1], self.weights[0]), np.where(swap, self.weights[0], self.weights[1])
-        found, value = np.full(len(value), -1), value.copy()
-        for guess, weight in ((low, bonus[0]), (high, bonus[1])):
-            start = self.rest * self.below[guess]
-            inside = (found < 0) & (value >= start)
-            here = inside & (value < start + self.rest * self.frequency[guess] + weight)
-            found[here] = guess[here]
-            value -= np.where(inside & ~here, weight, 0)
-        left = found < 0
-        found[left] = self.at[value[left] // self.rest[left]]
-        return found
+            self.at = np.repeat(np.arange(len(self.frequency), dtype=np.int32), self.frequency)
+        # Take out the weight that each guess adds to its interval; what is left lies in order 0.
+        (first, second), (weight, other) = self.guesses, self.weights
+        for start, extra in ((self.rest * self.below[first] + (second < first) * other, weight), (self.rest * self.below[second], other)):
+            value = np.maximum(np.minimum(value, start), value - extra)
+        return self.at[(value / self.rest).astype(np.int64)].astype(np.int64)  # exact: both are far below 2**53
 
     def learn(self, ids: np.ndarray) -> None:
-        """Take in the ids that were predicted."""
+        """Take in the ids whose intervals were asked for last."""
         self.fresh.append(ids)
-        hits = [guess == ids for guess in self.guesses]
-        size = self.judged.shape[1]
-        self.judged += [np.bincount(self.context, minlength=size), np.bincount(self.context, hits[0] & ~hits[1], size), np.bincount(self.context, hits[1], size)]
-        for guess, trust, key, level, hit, old in zip(self.guess, self.trust, self.keys, self.levels, hits, self.guesses):
-            guess[key] = np.where(hit | (level > 0), old, ids)
-            trust[key] = np.where(hit, np.minimum(level + 1, SURE), np.maximum(level - 1, 0))
+        case = self.context * 4 + self.hits[0] + 2 * self.hits[1]
+        self.judged += (np.bincount(case, minlength=len(CASES)).reshape(-1, 4) @ KINDS).T
+        new = ids * (SURE + 1)
+        for table, key, entry, change, gives_way in zip(self.tables, self.keys, self.entries, CHANGES, GIVES_WAY):
+            table[key] = np.where(gives_way[case], new, entry + change[case])
         self.step += 1
         if self.step < 8 or self.step % 16 == 0:
             self._refit()
@@ -109,12 +108,13 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
     table = np.ascontiguousarray(table.reshape(lanes, STEPS).T)
     model, each = Predictor(vocabulary), np.arange(lanes)
     low, span = np.zeros(lanes, U), np.full(lanes, ~U(0))
-    words, used = np.zeros((lanes, 2 * STEPS + 5), np.int32), np.ones(lanes, np.int64)  # word 0 takes no carry
+    words, used = np.zeros((2 * STEPS + 5, lanes), np.int32), np.ones(lanes, np.int64)  # word 0 takes no carry
     last = before = np.zeros(lanes, np.int64)
 
     def emit(who: np.ndarray) -> None:
-        words[who, used[who]] = low[who] >> U(48)
-        low[who] <<= U(16)
+        out = low[who]
+        words[used[who], who] = out >> U(48)
+        low[who] = out << U(16)
         used[who] += 1
 
     for now in table if len(ids) else ():
@@ -122,21 +122,23 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
         start, width = model.interval(now)
         unit = span >> U(FREQUENCY_BITS + WEIGHT_BITS)
         moved = low + unit * start.astype(U)
-        carry = moved < low
-        words[each[carry], used[carry] - 1] += 1
+        carry = np.flatnonzero(moved < low)
+        words[used[carry] - 1, carry] += 1
         low, span = moved, unit * width.astype(U)
-        while len(who := np.flatnonzero(span < U(1 << 48))):
+        who = np.flatnonzero(span < U(1 << 48))
+        while len(who):
             emit(who)
-            span[who] <<= U(16)
+            span[who] = left = span[who] << U(16)
+            who = who[left < U(1 << 48)]
         model.learn(now)
         last, before = now, last
     for _ in range(4):
         emit(each)
-    for i in range(words.shape[1] - 1, 0, -1):
-        words[:, i - 1] += words[:, i] >> 16
-    words &= 0xFFFF
-    places = np.arange(words.shape[1])
-    body = used.astype("<u2").tobytes() + words[(places > 0) & (places < used[:, None])].astype("<u2").tobytes()
+    words = words[: used.max()]
+    for i in range(len(words) - 1, 0, -1):
+        words[i - 1] += words[i] >> 16
+    words, places = (words & 0xFFFF).astype("<u2").T, np.arange(len(words))
+    body = used.astype("<u2").tobytes() + words[(places > 0) & (places < used[:, None])].tobytes()
     return struct.pack(HEADER, MAGIC, len(ids), vocabulary, zlib.crc32(np.asarray(ids, "<u4").tobytes()), zlib.crc32(body)) + body
 
 
@@ -163,10 +165,12 @@ def decode_block(block: bytes) -> np.ndarray:
         ids = model.find((code // unit).astype(np.int64))
         start, width = model.interval(ids)
         code, span = code - unit * start.astype(U), unit * width.astype(U)
-        while len(who := np.flatnonzero(span < U(1 << 48))):
+        who = np.flatnonzero(span < U(1 << 48))
+        while len(who):
             code[who] = code[who] << U(16) | words[at[who]]
             at[who] += 1
-            span[who] <<= U(16)
+            span[who] = left = span[who] << U(16)
+            who = who[left < U(1 << 48)]
         model.learn(ids)
         last, before, table[now] = ids, last, ids
     ids = table.T.reshape(-1)[:n].astype("<u4")

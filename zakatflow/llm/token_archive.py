@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from .components import small_batches
 from .range_coder import decode_block, encode_block
-from .text import as_bytes, byte_groups, text_or_empty
-from .token_counts import BATCH_BYTES, PieceEncoder, pieces_of, slices
+from .text import text_or_empty
+from .word_ids import WordIds
 
 #: Ids after which a block is closed, at the next end of a document.
 BLOCK_IDS = 1 << 19
@@ -36,36 +36,28 @@ def write_archive(docs: DataFrame, tokenizer_file: str, path: str, end_id: int,
     shared = docs.sparkSession.sparkContext.broadcast({"model": Path(tokenizer_file).read_text(encoding="utf-8")})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder.of_worker(shared.value, lambda x: np.array(x.ids, "<u4").tobytes())
+        encoder = WordIds.of_worker(shared.value)
         vocabulary = encoder.tokenizer.get_vocab_size()
-        end = np.array([end_id], "<u4").tobytes()
-        doc_ids, ids, held, before, block, part = [], [], 0, 0, 0, 0
+        doc_ids, sizes, ids, held, before, block, part = [], [], [], 0, 0, 0, 0
 
         def close() -> pa.RecordBatch:
-            payload = encode_block(np.frombuffer(b"".join(ids), "<u4"), vocabulary)
-            row = {"part": part, "block": block, "start_in_part": before, "doc_ids": doc_ids, "sizes": [len(x) // 4 for x in ids], "payload": payload}
+            row = {"part": part, "block": block, "start_in_part": before, "doc_ids": doc_ids, "sizes": sizes, "payload": encode_block(np.concatenate(ids), vocabulary)}
             return pa.RecordBatch.from_pylist([row], schema=schema)
 
         for batch in batches:
             part = batch["part"][0].as_py() if batch.num_rows else part
-            names, texts = batch["doc_id"].to_pylist(), as_bytes(batch["text"])
-            for a, b in byte_groups(texts, BATCH_BYTES):
-                found: list[list[bytes]] = [[] for _ in range(a, b)]
-                for group in [texts[a:b]] if b - a > 1 else ([x] for x in slices(texts[a], BATCH_BYTES)):
-                    pieces = [pieces_of(x) for x in group]
-                    encoder.learn(set().union(*pieces))
-                    for i, words in enumerate(pieces):
-                        found[i].append(b"".join(map(encoder.known.__getitem__, words)))
-                for doc_id, parts in zip(names[a:b], found):
-                    ids.append(b"".join([*parts, end]))
-                    doc_ids.append(doc_id)
-                    held += len(ids[-1]) // 4
-                    if held >= BLOCK_IDS:
-                        yield close()
-                        doc_ids, ids, held, before, block = [], [], 0, before + held, block + 1
+            for doc_id, found in zip(batch["doc_id"].to_pylist(), encoder.each(batch["text"])):
+                doc_ids.append(doc_id)
+                sizes.append(len(found) + 1)
+                ids += [found, end]
+                held += sizes[-1]
+                if held >= BLOCK_IDS:
+                    yield close()
+                    doc_ids, sizes, ids, held, before, block = [], [], [], 0, before + held, block + 1
         if ids:
             yield close()
 
+    end = np.array([end_id], np.uint32)
     schema = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("start_in_part", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("payload", pa.binary())])
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty(text_col).alias("text"), F.xxhash64(text_col).alias("tie"))
     ordered = texts.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
